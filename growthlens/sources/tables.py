@@ -76,7 +76,14 @@ def write_table(
     dynamic: bool = False,
 ) -> None:
     """Write ``df`` as Parquet, replacing the table (or, when ``dynamic``, only
-    the partitions present in ``df``), so reruns are idempotent."""
+    the partitions present in ``df``), so reruns are idempotent.
+
+    Partitioned writes are preceded by a rebalance on the partition columns:
+    adaptive execution then gives each task a few partitions' rows (few,
+    large files) and splits a partition too large for one task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
