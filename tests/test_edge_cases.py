@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.operators import activity as A
+from growthlens.operators.campaign import banner_performance
 from growthlens.operators import events as E
 from growthlens.operators import funnel as FN
 from growthlens.operators import orders as O
@@ -236,3 +237,26 @@ def test_sessions_gap_boundaries_and_interleaving(spark):
             expected_per_user, key=_nulls_first)
     glob = SS.sessionize_global_counter(df, 20, bucket_micros=3_000_000)
     assert sorted(r["custom_session_id"] for r in glob.collect()) == [1, 2, 2, 2, 3, 4, 5, 5]
+
+
+def test_banner_conversion_window_edges(spark):
+    day = 86_400_000_000
+    t0 = UTC_MICROS(2024, 3, 1, 12)
+    banner = [("banner_id", None, 5)]
+    data = [
+        _event("a", t0, "click_banner", banner),
+        _event("a", t0 + 7 * day, "click_payment", []),  # exactly seven days later: converts
+        _event("b", t0, "click_banner", banner),
+        _event("b", t0 + 7 * day + 1, "click_payment", []),  # one microsecond too late
+        _event("c", t0, "click_banner", banner),
+        _event("c", t0, "click_payment", []),  # same instant: not after the click
+        _event("d", t0, "click_banner", banner),
+        _event("d", t0 + 3 * day, "click_payment", []),
+        _event("d", t0 + 10, "click_banner", banner),
+        _event("e", t0, "click_banner", []),  # no banner id: not a banner click
+    ]
+    out = banner_performance(spark.createDataFrame(data, SCHEMAS["app_logs"])).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["banner_id"], r["clicks"], r["clickers"], r["converted_devices"]) == (5, 5, 4, 2)
+    assert r["conversion_rate"] == pytest.approx(0.5)

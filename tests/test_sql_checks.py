@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from growthlens.plans import activity, events, funnel, identity, ingest, orders, retention, sessions, stores, visits
+from growthlens.plans import activity, campaign, events, funnel, identity, ingest, orders, retention, sessions, stores, visits
 from growthlens.streaming import jobs as streaming
 from tests.compare import assert_same
 
@@ -76,6 +76,7 @@ CHECKS = [
     (streaming.hourly_event_counts_stream, streaming.HOURLY_EVENT_COUNTS_SQL),
     (streaming.sessionize_stream, sessions.SESSION_SUMMARY_SQL),
     (identity.identity_stitching, identity.IDENTITY_STITCHING_SQL),
+    (campaign.banner_campaign_performance, campaign.BANNER_PERFORMANCE_SQL),
 ]
 
 IDS = [f"{job.__module__.split('.')[-1]}.{job.__name__}" for job, _ in CHECKS]
