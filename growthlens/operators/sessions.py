@@ -36,6 +36,9 @@ def session_starts(
     ev = ev.withColumn("_sec", whole_seconds(TS)).withColumn(
         "_b", F.floor(F.col(TS) / bucket_micros)
     )
+    # Spelled out so that the detail and summary branches plan identically
+    # and share one shuffle (the join would otherwise add them to one side).
+    ev = ev.where(F.col(USER).isNotNull() & F.col("_b").isNotNull())
     w = Window.partitionBy(USER, "_b").orderBy(TS)
     rn = F.row_number().over(w)
     prev_sec = F.lag("_sec").over(w)
