@@ -143,3 +143,16 @@ def trailing_mean(
         .where(~F.col("_copy"))
         .drop("_block", "_copy")
     )
+
+
+def with_grand_total(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataFrame:
+    """Add the sum of ``value`` over the whole table to every row.
+
+    Rows are spread over ``buckets`` hash buckets; the per-bucket sums (at most
+    ``buckets`` rows) are totalled and broadcast back, so neither a
+    single-partition window nor a cross join is needed.
+    """
+    d = df.withColumn("_gb", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+    sums = d.groupBy("_gb").agg(F.sum(value).alias("_s"))
+    total = sums.select("_gb", F.sum("_s").over(Window.partitionBy()).alias(out))
+    return d.join(F.broadcast(total), "_gb").drop("_gb")

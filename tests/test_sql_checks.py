@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from growthlens.plans import activity, campaign, events, funnel, identity, ingest, orders, retention, sessions, stores, visits
+from growthlens.plans import activity, campaign, cookbook, events, funnel, identity, ingest, orders, retention, sessions, stores, visits
 from growthlens.streaming import jobs as streaming
 from tests.compare import assert_same
 
@@ -77,6 +77,52 @@ CHECKS = [
     (streaming.sessionize_stream, sessions.SESSION_SUMMARY_SQL),
     (identity.identity_stitching, identity.IDENTITY_STITCHING_SQL),
     (campaign.banner_campaign_performance, campaign.BANNER_PERFORMANCE_SQL),
+    (cookbook.scan_table, cookbook.SCAN_TABLE_SQL),
+    (cookbook.project_alias, cookbook.PROJECT_ALIAS_SQL),
+    (cookbook.project_star_append, cookbook.PROJECT_STAR_APPEND_SQL),
+    (cookbook.project_star_except, cookbook.PROJECT_STAR_EXCEPT_SQL),
+    (cookbook.filter_equal_and, cookbook.FILTER_EQUAL_AND_SQL),
+    (cookbook.filter_in, cookbook.FILTER_IN_SQL),
+    (cookbook.filter_between, cookbook.FILTER_BETWEEN_SQL),
+    (cookbook.predicate_compare, cookbook.PREDICATE_COMPARE_SQL),
+    (cookbook.predicate_null, cookbook.PREDICATE_NULL_SQL),
+    (cookbook.filter_having, cookbook.FILTER_HAVING_SQL),
+    (cookbook.filter_qualify, cookbook.FILTER_QUALIFY_SQL),
+    (cookbook.lateral_unnest, cookbook.LATERAL_UNNEST_SQL),
+    (cookbook.group_by_keys, cookbook.GROUP_BY_KEYS_SQL),
+    (cookbook.group_by_all, cookbook.GROUP_BY_ALL_SQL),
+    (cookbook.distinct_rows, cookbook.DISTINCT_ROWS_SQL),
+    (cookbook.distinct_then_window, cookbook.DISTINCT_THEN_WINDOW_SQL),
+    (cookbook.agg_conditional_sum, cookbook.AGG_CONDITIONAL_SUM_SQL),
+    (cookbook.agg_conditional_max, cookbook.AGG_CONDITIONAL_MAX_SQL),
+    (cookbook.agg_count, cookbook.AGG_COUNT_SQL),
+    (cookbook.agg_count_distinct, cookbook.AGG_COUNT_DISTINCT_SQL),
+    (cookbook.window_lead, cookbook.WINDOW_LEAD_SQL),
+    (cookbook.window_lag, cookbook.WINDOW_LAG_SQL),
+    (cookbook.window_rank, cookbook.WINDOW_RANK_SQL),
+    (cookbook.window_first_value, cookbook.WINDOW_FIRST_VALUE_SQL),
+    (cookbook.window_last_non_null, cookbook.WINDOW_LAST_NON_NULL_SQL),
+    (cookbook.window_partition_min, cookbook.WINDOW_PARTITION_MIN_SQL),
+    (cookbook.window_grand_total, cookbook.WINDOW_GRAND_TOTAL_SQL),
+    (cookbook.window_running_sum, cookbook.WINDOW_RUNNING_SUM_SQL),
+    (cookbook.window_running_sum_by_key, cookbook.WINDOW_RUNNING_SUM_BY_KEY_SQL),
+    (cookbook.window_avg_trailing, cookbook.WINDOW_AVG_TRAILING_SQL),
+    (cookbook.sort_by_keys, cookbook.SORT_BY_KEYS_SQL),
+    (cookbook.union_all, cookbook.UNION_ALL_SQL),
+    (cookbook.fn_if, cookbook.FN_IF_SQL),
+    (cookbook.fn_case, cookbook.FN_CASE_SQL),
+    (cookbook.fn_concat, cookbook.FN_CONCAT_SQL),
+    (cookbook.fn_struct_field, cookbook.FN_STRUCT_FIELD_SQL),
+    (cookbook.fn_date_literal, cookbook.FN_DATE_LITERAL_SQL),
+    (cookbook.fn_timestamp_micros, cookbook.FN_TIMESTAMP_MICROS_SQL),
+    (cookbook.fn_local_datetime, cookbook.FN_LOCAL_DATETIME_SQL),
+    (cookbook.fn_to_date, cookbook.FN_TO_DATE_SQL),
+    (cookbook.fn_week_number, cookbook.FN_WEEK_NUMBER_SQL),
+    (cookbook.fn_date_diff, cookbook.FN_DATE_DIFF_SQL),
+    (cookbook.fn_second_diff, cookbook.FN_SECOND_DIFF_SQL),
+    (cookbook.fn_safe_divide, cookbook.FN_SAFE_DIVIDE_SQL),
+    (cookbook.fn_subtract, cookbook.FN_SUBTRACT_SQL),
+    (cookbook.sort_by_ordinal, cookbook.SORT_BY_ORDINAL_SQL),
 ]
 
 IDS = [f"{job.__module__.split('.')[-1]}.{job.__name__}" for job, _ in CHECKS]
