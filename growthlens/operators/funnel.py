@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.functions import has_params, param_string, safe_divide
+from growthlens.sources.tables import storage_root
 
 # The six steps of the food-ordering funnel, in order: (event_name, screen).
 DEFAULT_STEPS: tuple[tuple[str, str], ...] = (
@@ -151,11 +152,15 @@ def ordered_session_funnel(
 ) -> DataFrame:
     """Sessions that pass the steps in order (non-decreasing time) within one session.
 
-    A session is ``(user_pseudo_id, session_id)``. The earliest time a session
-    can complete step k is found step by step: the first time of step 1, then
-    the first step-k time not before the step k-1 time. Each round is an
-    aggregate and a join on the session key, so no session is ever collected
-    into one row, and a long session is split by the skew-aware join.
+    A session is ``(user_pseudo_id, session_id)``. A session reaches step k
+    at the first step-k time not before the time it reached step k - 1;
+    taking the earliest time at every step is optimal, so the count is exact.
+
+    Each round joins the step-k rows with the sessions that reached step
+    k - 1 (the many step rows are the side adaptive execution can split when
+    one session is huge) and keeps each session's earliest match. No session
+    is collected into one row. The narrow hits are checkpointed once to the
+    cluster's checkpoint folder; rounds share the earlier rounds' shuffles.
     """
     spark = app_logs.sparkSession
     rows = app_logs.where(
@@ -170,25 +175,25 @@ def ordered_session_funnel(
             steps,
         ).alias("step_number"),
     ).where(F.col("session_id").isNotNull() & F.col("step_number").isNotNull())
-    # One row per session, step and time: repeated rows change nothing.
-    hits = rows.distinct()
+    # One row per session, step and time: repeated rows change nothing. The
+    # narrow hits are materialised once and read by every round.
+    storage_root(spark)  # makes sure a checkpoint folder is set
+    hits = rows.distinct().checkpoint()
     session = ["user_pseudo_id", "session_id"]
-    reached = (
-        hits.where(F.col("step_number") == 1).groupBy(*session).agg(F.min("ts").alias("t"))
-    )
-    counts = [reached.select(F.lit(1).cast("bigint").alias("step_number"), F.lit(1).alias("one"))]
+    reached = hits.where(F.col("step_number") == 1).groupBy(*session).agg(F.min("ts").alias("t"))
+    tagged = [reached.select(F.lit(1).cast("bigint").alias("step_number"))]
     for k in range(2, len(steps) + 1):
-        step_k = hits.where(F.col("step_number") == k).select(*session, F.col("ts").alias("tk"))
+        step_k = hits.where(F.col("step_number") == k).select(*session, "ts")
         reached = (
             step_k.join(reached, session)
-            .where(F.col("tk") >= F.col("t"))
+            .where(F.col("ts") >= F.col("t"))
             .groupBy(*session)
-            .agg(F.min("tk").alias("t"))
+            .agg(F.min("ts").alias("t"))
         )
-        counts.append(reached.select(F.lit(k).cast("bigint").alias("step_number"), F.lit(1).alias("one")))
-    per_step = counts[0]
-    for c in counts[1:]:
-        per_step = per_step.unionByName(c)
+        tagged.append(reached.select(F.lit(k).cast("bigint").alias("step_number")))
+    per_step = tagged[0]
+    for t in tagged[1:]:
+        per_step = per_step.unionByName(t)
     per_step = per_step.groupBy("step_number").agg(F.count(F.lit(1)).alias("sessions"))
     return (
         F.broadcast(steps_frame(spark, steps))

@@ -45,25 +45,22 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100)
             .agg(F.min("label").alias("nlabel"))
         )
         hop = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
         )
         jumped = (
             hop.alias("h")
             .join(hop.alias("p"), F.col("h.label") == F.col("p.node"), "left")
             .select(
                 F.col("h.node").alias("node"),
+                F.col("h.old").alias("old"),
                 F.least(F.col("h.label"), F.coalesce(F.col("p.label"), F.col("h.label"))).alias("label"),
             )
             .checkpoint()
         )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels

@@ -25,22 +25,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"file"``, ``"dir"`` or ``None`` for a path on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return "dir" if fs.getFileStatus(hpath).isDirectory() else "file"
+
+
 def read_stream(
     spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read a growth table as a stream of arriving Parquet files.
 
-    ``source`` is either a folder that receives files of the table, or a data
-    folder holding ``<name>.parquet`` next to other tables (then only that file
-    is picked up).
+    ``source`` is a data folder holding ``<name>.parquet``: a folder that
+    receives the table's files, or a single file next to other tables (then
+    only that file is picked up). Any other ``source`` is read as a folder of
+    the table's files.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     single = table_path(source, name)
-    if os.path.isfile(single.replace("file:", "", 1)):
+    kind = path_kind(spark, single)
+    if kind == "file":
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
-    if os.path.isdir(single.replace("file:", "", 1)):
+    if kind == "dir":
         return reader.parquet(single)
     return reader.parquet(source)
 
@@ -65,7 +77,8 @@ def storage_root(spark: SparkSession) -> str:
 
 def job_output_dir(spark: SparkSession, job: str, source: str) -> str:
     """Output folder of ``job`` for one input folder, stable across reruns."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    where = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(where.encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/growthlens/{job}/{tag}"
 
 

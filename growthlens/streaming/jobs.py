@@ -29,15 +29,13 @@ from growthlens.operators.cleaning import new_rows, split_invalid
 from growthlens.plans.funnel import END, START
 from growthlens.plans.ingest import APP_LOG_COLUMNS
 from growthlens.sources import SCHEMAS, job_output_dir, read_stream, write_table
+from growthlens.sources.tables import path_kind
 
 SESSION_BUCKETS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return path_kind(spark, path) is not None
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
