@@ -94,8 +94,9 @@ def open_funnel(
 ) -> DataFrame:
     """Distinct devices per step (and per ``by`` columns); steps counted independently.
 
-    With ``approx_rsd`` the count is a HyperLogLog++ estimate (column
-    ``cnt_estimate``) instead of an exact distinct count (``cnt``).
+    With ``approx_rsd`` the count is an estimate (column ``cnt_estimate``:
+    exact below 1,000 devices, HyperLogLog++ above) instead of an exact
+    distinct count (``cnt``).
     """
     ev = funnel_events(app_logs, start, end, steps)
     group = [*by, "screen_view", "step_number"]
@@ -106,9 +107,9 @@ def open_funnel(
             ev.select(*group, "user_pseudo_id").distinct()
             .groupBy(*group).agg(F.count(F.lit(1)).alias("cnt"))
         )
-    return ev.groupBy(*group).agg(
-        F.approx_count_distinct("user_pseudo_id", approx_rsd).cast("double").alias("cnt_estimate")
-    )
+    from growthlens.operators.sketches import approx_distinct
+
+    return approx_distinct(ev, group, "user_pseudo_id", "cnt_estimate", approx_rsd)
 
 
 def step_conversion(

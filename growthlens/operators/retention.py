@@ -199,11 +199,12 @@ def new_vs_returning(days: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active(days_or_logs: DataFrame, rsd: float = 0.01, tz: str = DEFAULT_TZ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per local date (no dedup shuffle)."""
-    return (
-        days_or_logs.where(F.col("event_timestamp").isNotNull())
-        .select(local_date("event_timestamp", tz).alias("local_date"), "user_pseudo_id")
-        .groupBy("local_date")
-        .agg(F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("active_users_estimate"))
+def approx_daily_active(app_logs: DataFrame, rsd: float = 0.01, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Estimated distinct devices per local date: exact below 1,000 devices,
+    HyperLogLog++ with relative standard deviation ``rsd`` above."""
+    from growthlens.operators.sketches import approx_distinct
+
+    rows = app_logs.where(F.col("event_timestamp").isNotNull()).select(
+        local_date("event_timestamp", tz).alias("local_date"), "user_pseudo_id"
     )
+    return approx_distinct(rows, ["local_date"], "user_pseudo_id", "active_users_estimate", rsd)

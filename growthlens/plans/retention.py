@@ -137,5 +137,5 @@ def new_vs_returning_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of daily active devices (about 1% error)."""
+    """Estimated daily active devices (exact below 1,000 devices, about 1% error above)."""
     return R.approx_daily_active(read_table(spark, data_dir, "app_logs"))

@@ -127,3 +127,17 @@ def test_identity_matches_union_find_on_chains(spark):
     df = spark.createDataFrame(rows * 2, SCHEMAS["app_logs"])
     got = {r["user_pseudo_id"]: (r["person_id"], r["devices"], r["accounts"]) for r in stitch_identities(df).collect()}
     assert got == _union_find(pairs, devices)
+
+
+def test_approx_distinct_exact_small_and_close_large(spark):
+    from growthlens.operators.sketches import approx_distinct
+
+    # Group 0 has 50,000 distinct values, group 1 has 999 (counted exactly).
+    big = spark.range(0, 100_000).select(F.lit(0).alias("g"), (F.col("id") % 50_000).alias("v"))
+    small = spark.range(0, 5_000).select(F.lit(1).alias("g"), (F.col("id") % 999).alias("v"))
+    df = big.unionByName(small)
+    est = {r["g"]: r["n"] for r in approx_distinct(df, ["g"], "v", "n").collect()}
+    assert est[1] == 999.0
+    assert abs(est[0] - 50_000) <= 0.05 * 50_000
+    plan = approx_distinct(df, ["g"], "v", "n")._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
