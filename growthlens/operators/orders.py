@@ -41,12 +41,12 @@ def running_metrics(
     (copies of one order count together). NULL amounts are skipped.
     """
     base = orders.select(order, "order_date", by, value)
-    bucketed = quantile_buckets(base, order, "_b", rows_per_bucket=rows_per_bucket)
+    bucketed, nb = quantile_buckets(base, order, "_b", rows_per_bucket=rows_per_bucket)
     cum = running_sum(
-        bucketed, value, "cumulative_sum", [F.col(order)], "_b", total_out="amount_total"
+        bucketed, value, "cumulative_sum", [F.col(order)], "_b", total_out="amount_total", buckets=nb
     )
-    cum = running_sum(cum, value, "cumulative_sum_by_user", [F.col(order)], "_b", keys=[by])
-    positioned = global_positions(cum, "_pos", [F.col(order)], "_b")
+    cum = running_sum(cum, value, "cumulative_sum_by_user", [F.col(order)], "_b", keys=[by], buckets=nb)
+    positioned = global_positions(cum, "_pos", [F.col(order)], "_b", buckets=nb)
     avg = trailing_mean(positioned, value, "last_5_orders_avg_amount", "_pos", trailing)
     return avg.select(
         order,

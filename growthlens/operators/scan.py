@@ -33,8 +33,9 @@ def quantile_buckets(
     out: str = "_bucket",
     rows_per_bucket: int = 1 << 20,
     max_buckets: int = MAX_BUCKETS,
-) -> DataFrame:
-    """Add a bucket column: ranges of ``order_col`` holding about equal row counts.
+) -> tuple[DataFrame, int]:
+    """Add a bucket column: ranges of ``order_col`` holding about equal row
+    counts. Returns the frame and the number of buckets.
 
     The boundaries come from an approximate quantile pass, so the bucket is a
     non-decreasing step function of ``order_col`` and equal values share a
@@ -45,7 +46,7 @@ def quantile_buckets(
     n = df.count()
     nb = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
     if nb == 1:
-        return df.withColumn(out, F.lit(0).cast("int"))
+        return df.withColumn(out, F.lit(0).cast("int")), 1
     probs = [i / nb for i in range(1, nb)]
     bounds = sorted({float(q) for q in df.approxQuantile(order_col, probs, 0.25 / nb)})
     splits = [-math.inf, *bounds, math.inf]
@@ -53,7 +54,7 @@ def quantile_buckets(
     bucketed = Bucketizer(
         splits=splits, inputCol=tmp_in, outputCol=tmp_out, handleInvalid="keep"
     ).transform(df.withColumn(tmp_in, F.col(order_col).cast("double")))
-    return bucketed.withColumn(out, F.col(tmp_out).cast("int")).drop(tmp_in, tmp_out)
+    return bucketed.withColumn(out, F.col(tmp_out).cast("int")).drop(tmp_in, tmp_out), len(splits) - 1
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: Sequence[str]) -> DataFrame:
@@ -75,15 +76,22 @@ def running_sum(
     bucket: str,
     keys: Sequence[str] = (),
     total_out: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per ``keys`` in ``order``, peers (equal order keys) included.
 
     NULL values are skipped; the result is NULL until the first non-NULL value.
     ``bucket`` must be a non-decreasing function of the leading order key.
     With ``total_out`` the sum over all rows of the key is added as well.
+    With ``buckets=1`` (all rows in one bucket, so at most one bucket's rows)
+    the carry is empty and only the in-bucket scan runs.
     """
     part = [*keys, bucket]
     local = df.withColumn("_local_sum", F.sum(value).over(Window.partitionBy(*part).orderBy(*order)))
+    if buckets == 1:
+        if total_out:
+            local = local.withColumn(total_out, F.sum(value).over(Window.partitionBy(*part)))
+        return local.withColumnRenamed("_local_sum", out)
     summary = df.groupBy(*part).agg(F.sum(value).alias("_bucket_sum"))
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [*part, F.sum("_bucket_sum").over(earlier).alias("_carry_sum")]
@@ -100,9 +108,13 @@ def running_sum(
     return joined.withColumn(out, total).drop("_local_sum", "_carry_sum")
 
 
-def global_positions(df: DataFrame, out: str, order: Sequence[Column], bucket: str) -> DataFrame:
+def global_positions(
+    df: DataFrame, out: str, order: Sequence[Column], bucket: str, buckets: int | None = None
+) -> DataFrame:
     """1-based position of each row in the global ``order`` (ties in any order)."""
     local = df.withColumn("_local_rn", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
+    if buckets == 1:
+        return local.withColumn(out, F.col("_local_rn").cast("bigint")).drop("_local_rn")
     summary = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = F.broadcast(

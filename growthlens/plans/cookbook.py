@@ -343,8 +343,8 @@ SELECT order_id, amount, CAST(sum(amount) OVER (ORDER BY order_id) AS BIGINT) AS
 
 def window_running_sum(spark, data_dir):
     """Global running total in key order, peers included (two-level prefix scan)."""
-    o = quantile_buckets(_t(spark, data_dir, "food_orders").select("order_id", "amount"), "order_id", "_b")
-    return running_sum(o, "amount", "cumulative_sum", [F.col("order_id")], "_b").select(
+    o, nb = quantile_buckets(_t(spark, data_dir, "food_orders").select("order_id", "amount"), "order_id", "_b")
+    return running_sum(o, "amount", "cumulative_sum", [F.col("order_id")], "_b", buckets=nb).select(
         "order_id", "amount", F.col("cumulative_sum").cast("bigint"))
 
 
@@ -356,8 +356,11 @@ FROM food_orders
 
 
 def window_running_sum_by_key(spark, data_dir):
-    o = quantile_buckets(_t(spark, data_dir, "food_orders").select("order_id", "user_id", "amount"), "order_id", "_b")
-    return running_sum(o, "amount", "cumulative_sum_by_user", [F.col("order_id")], "_b", keys=["user_id"]).select(
+    o, nb = quantile_buckets(
+        _t(spark, data_dir, "food_orders").select("order_id", "user_id", "amount"), "order_id", "_b"
+    )
+    return running_sum(o, "amount", "cumulative_sum_by_user", [F.col("order_id")], "_b", keys=["user_id"],
+                       buckets=nb).select(
         "order_id", "user_id", "amount", F.col("cumulative_sum_by_user").cast("bigint"))
 
 

@@ -19,7 +19,10 @@ from growthlens.operators.pivot import pivot
 from growthlens.sources import SCHEMAS
 
 D = dt.date
-UTC_MICROS = lambda *a: int(dt.datetime(*a, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+
+def utc_micros(*parts: int) -> int:
+    return int(dt.datetime(*parts, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
 
 
 def _nulls_first(row):
@@ -174,7 +177,7 @@ def test_ordered_session_funnel(spark):
 
 
 def test_retention_uses_seoul_days(spark):
-    t = UTC_MICROS
+    t = utc_micros
     data = [
         _event("a", t(2024, 1, 1, 14, 59, 59), "x", []), _event("a", t(2024, 1, 1, 15), "x", []),
         _event("a", t(2024, 1, 4), "x", []), _event("b", t(2024, 1, 2), "x", []),
@@ -188,7 +191,7 @@ def test_retention_uses_seoul_days(spark):
 
 
 def test_weekly_retention_across_new_year(spark):
-    t = UTC_MICROS
+    t = utc_micros
     data = [_event("a", t(2022, 12, 31, 3), "x", []), _event("a", t(2023, 1, 1, 3), "x", [])]
     days = R.active_days(spark.createDataFrame(data, SCHEMAS["app_logs"]))
     assert rows(R.weekly_retention(days, "week_number"), "diff_of_week") == [(0,), (51,)]
@@ -224,7 +227,7 @@ def test_team_activity(team_logs):
 
 
 def test_sessions_gap_boundaries_and_interleaving(spark):
-    base = UTC_MICROS(2024, 1, 1)
+    base = utc_micros(2024, 1, 1)
     pts = [("a", 0.0), ("b", 5.0), ("a", 10.0), ("b", 24.0), ("a", 30.0), ("c", 100.9), ("c", 120.1),
            ("c", 120.1)]
     data = [_event(u, base + int(s * 1_000_000), "x", []) for u, s in pts]
@@ -241,7 +244,7 @@ def test_sessions_gap_boundaries_and_interleaving(spark):
 
 def test_banner_conversion_window_edges(spark):
     day = 86_400_000_000
-    t0 = UTC_MICROS(2024, 3, 1, 12)
+    t0 = utc_micros(2024, 3, 1, 12)
     banner = [("banner_id", None, 5)]
     data = [
         _event("a", t0, "click_banner", banner),
