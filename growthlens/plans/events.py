@@ -164,8 +164,15 @@ def app_logs_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_logs_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows failing each data-quality check of the event log (one row per check)."""
+    """Rows failing each data-quality check of the event log (one row per check).
+
+    Every check depends only on a row's content, so the log is grouped once by
+    all its columns: each distinct row carries its number of copies, the
+    checks count distinct rows weighted by copies, and the copies beyond the
+    first are the repeated rows. One scan and one shuffle serve all checks.
+    """
     logs = read_table(spark, data_dir, "app_logs")
+    distinct_rows = logs.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("_copies"))
     keys = F.filter(F.transform("event_params", lambda e: e["key"]), lambda k: k.isNotNull())
     unknown = F.exists(
         "event_params",
@@ -173,28 +180,25 @@ def app_logs_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         & (e["value"]["string_value"].isNull() | ~e["value"]["string_value"].isin(*KNOWN_SCREENS)),
     )
     ts, d = F.col("event_timestamp"), F.col("event_date")
-    counts = logs.agg(
-        F.count_if(ts.isNull()).alias("null_timestamp"),
-        F.count_if(d.isNull()).alias("null_event_date"),
-        F.count_if(ts.isNotNull() & d.isNotNull() & (d != local_date(ts))).alias("date_mismatch"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user"),
-        F.count_if(~has_params("event_params")).alias("empty_params"),
-        F.count_if(F.size(keys) > F.size(F.array_distinct(keys))).alias("repeated_param_key"),
-        F.count_if(unknown).alias("unknown_screen"),
-    )
-    per_check = counts.select(
-        F.expr(
-            "stack(7, 'null_timestamp', null_timestamp, 'null_event_date', null_event_date, "
-            "'date_mismatch', date_mismatch, 'null_user', null_user, 'empty_params', empty_params, "
-            "'repeated_param_key', repeated_param_key, 'unknown_screen', unknown_screen) AS (`check`, `rows`)"
-        )
+    checks = {
+        "null_timestamp": ts.isNull(),
+        "null_event_date": d.isNull(),
+        "date_mismatch": ts.isNotNull() & d.isNotNull() & (d != local_date(ts)),
+        "null_user": F.col("user_id").isNull(),
+        "empty_params": ~has_params("event_params"),
+        "repeated_param_key": F.size(keys) > F.size(F.array_distinct(keys)),
+        "unknown_screen": F.coalesce(unknown, F.lit(False)),
+    }
+    copies = F.col("_copies")
+    counts = distinct_rows.agg(
+        *[F.sum(F.when(cond, copies).otherwise(0)).alias(name) for name, cond in checks.items()],
+        F.sum(copies - 1).alias("repeated_row"),
     )
-    copies = (
-        logs.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("c"))
-        .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("rows"))
-        .select(F.lit("repeated_row").alias("check"), "rows")
+    names = [*checks, "repeated_row"]
+    pairs = ", ".join(f"'{n}', {n}" for n in names)
+    return counts.select(F.expr(f"stack({len(names)}, {pairs}) AS (`check`, `rows`)")).select(
+        "check", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
-    return per_check.unionByName(copies).select("check", F.col("rows").cast("bigint").alias("rows"))
 
 
 def top_cart_foods_daily(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

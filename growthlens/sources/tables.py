@@ -76,10 +76,16 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def job_output_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Output folder of ``job`` for one input folder, stable across reruns."""
+    """Output folder of ``job`` for one input folder, stable across reruns.
+
+    The library version is part of the path: a streaming query whose logic
+    changed must not resume from a checkpoint written by the old logic.
+    """
+    from growthlens import __version__
+
     where = source if "://" in source else os.path.abspath(source)
     tag = hashlib.sha1(where.encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/growthlens/{job}/{tag}"
+    return f"{storage_root(spark)}/growthlens-{__version__}/{job}/{tag}"
 
 
 def write_table(
