@@ -4,13 +4,17 @@ A device's events are ordered by time; an event starts a session when it is
 the device's first or when the number of whole-second boundaries since the
 previous event is at least the gap. Sessions do not break at midnight.
 
-The scan is two-level so that a test device holding a large share of all
-events is spread over many tasks: the gap test and the session counter run
-inside ``(device, time bucket)`` window partitions, and a per-bucket summary
-(first and last second, starts inside the bucket) carries the previous event
-time and the number of earlier sessions across bucket edges. Both joins are on
-the keys the detail rows are already partitioned by, so only the small
-summary is shuffled for them.
+Copies of one event (same device and time) are first collapsed into one
+pair with a copy count by a partial aggregate, so a group of copies, however
+large, is a single row in the scan; results go back to the event rows by a
+join on (device, time), where the first copy keeps the gap and the others are
+0 seconds after it.
+
+The scan over pairs is two-level so that a test device holding a large share
+of all events is spread over many tasks: the gap test and the session counter
+run inside ``(device, time bucket)`` window partitions, and a per-bucket
+summary (first and last second, starts inside the bucket) carries the
+previous event time and the number of earlier sessions across bucket edges.
 """
 
 from __future__ import annotations
@@ -25,35 +29,53 @@ USER = "user_pseudo_id"
 TS = "event_timestamp"
 
 
-def session_starts(
-    app_logs: DataFrame,
-    gap_seconds: int = 20,
-    bucket_micros: int = MICROS_PER_DAY,
-) -> DataFrame:
-    """Every event with a timestamp, with ``diff_second``, ``is_start`` (0/1) and
-    ``session_number`` (sessions numbered 1, 2, 3 within each device)."""
-    ev = app_logs.where(F.col(TS).isNotNull()).select(USER, TS)
-    ev = ev.withColumn("_sec", whole_seconds(TS)).withColumn(
-        "_b", F.floor(F.col(TS) / bucket_micros)
+def _event_rows(app_logs: DataFrame) -> DataFrame:
+    """Rows with a device and a timestamp, each with a row id.
+
+    The id is used only to pick one row among copies of an event; both uses
+    read this same DataFrame, so they see the same ids (the scan is
+    deterministic for a given input).
+    """
+    return app_logs.where(F.col(TS).isNotNull() & F.col(USER).isNotNull()).select(
+        USER, TS, F.monotonically_increasing_id().alias("_rid")
     )
-    # Spelled out so that the detail and summary branches plan identically
-    # and share one shuffle (the join would otherwise add them to one side).
-    ev = ev.where(F.col(USER).isNotNull() & F.col("_b").isNotNull())
+
+
+def _pair_sessions(rows: DataFrame, gap_seconds: int, bucket_micros: int) -> DataFrame:
+    """Session scan over distinct ``(device, timestamp)`` pairs.
+
+    Returns one row per pair with ``_copies`` (rows of that pair), ``_first``
+    (the smallest row id among them, when ``rows`` carries ``_rid``), ``diff_second`` (from the device's
+    previous distinct time), ``is_start`` and ``session_number``. Copies of
+    one event are collapsed by a partial aggregate first, so even a group of
+    copies holding a large share of all rows is one row here.
+    """
+    first = [F.min("_rid").alias("_first")] if "_rid" in rows.columns else []
+    ev = rows.groupBy(USER, TS).agg(F.count(F.lit(1)).alias("_copies"), *first)
+    ev = ev.withColumn("_sec", whole_seconds(TS)).withColumn("_b", F.floor(F.col(TS) / bucket_micros))
+    # Spelled out so the join below adds no filter to one branch only.
+    ev = ev.where(F.col("_b").isNotNull())
     w = Window.partitionBy(USER, "_b").orderBy(TS)
-    rn = F.row_number().over(w)
-    prev_sec = F.lag("_sec").over(w)
-    local = ev.select("*", rn.alias("_rn"), prev_sec.alias("_prev_sec"))
+    local = ev.select(
+        "*", F.row_number().over(w).alias("_rn"), F.lag("_sec").over(w).alias("_prev_sec")
+    )
     inner_start = (
         (F.col("_rn") > 1) & (F.col("_sec") - F.col("_prev_sec") >= gap_seconds)
     ).cast("int")
     local = local.withColumn("_inner", inner_start).withColumn(
-        # Default (RANGE) frame: tied timestamps share the count.
-        "_local_starts", F.sum("_inner").over(w)
+        "_local_starts",
+        F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
+    # The summary reads the same pair columns as the detail rows (the
+    # condition is always true), so column pruning leaves both branches with
+    # one plan and they share a single scan and shuffle.
+    same_columns = F.col("_copies") > 0
+    if first:
+        same_columns = same_columns & F.col("_first").isNotNull()
     summary = local.groupBy(USER, "_b").agg(
         F.min("_sec").alias("_first_sec"),
         F.max("_sec").alias("_last_sec"),
-        F.sum("_inner").alias("_inner_starts"),
+        F.sum(F.when(same_columns, F.col("_inner"))).alias("_inner_starts"),
     )
     sw = Window.partitionBy(USER).orderBy("_b")
     prev_last = F.lag("_last_sec").over(sw)
@@ -83,6 +105,8 @@ def session_starts(
     return joined.select(
         USER,
         TS,
+        "_copies",
+        *(["_first"] if first else []),
         diff.cast("bigint").alias("diff_second"),
         F.when(is_first, F.col("_first_start")).otherwise(F.col("_inner")).alias("is_start"),
         (F.col("_carry_starts") + F.col("_first_start") + F.col("_local_starts"))
@@ -91,6 +115,39 @@ def session_starts(
     )
 
 
+def _to_rows(rows: DataFrame, pairs: DataFrame, extra: list[str]) -> DataFrame:
+    """One row per event row: the pair's values, with only the first copy keeping
+    the gap and the start flag (later copies are 0 seconds after it).
+
+    The join keeps the event rows distributed; adaptive execution splits a
+    pair with very many copies.
+    """
+    p = pairs.select(
+        F.col(USER).alias("_pu"), F.col(TS).alias("_pt"), "_first", "diff_second", "is_start", *extra
+    )
+    joined = rows.join(p, (rows[USER] == p["_pu"]) & (rows[TS] == p["_pt"]), "inner")
+    first = F.col("_rid") == F.col("_first")
+    return joined.select(
+        USER,
+        TS,
+        F.when(first, F.col("diff_second")).otherwise(F.lit(0).cast("bigint")).alias("diff_second"),
+        F.when(first, F.col("is_start")).otherwise(F.lit(0)).alias("is_start"),
+        *extra,
+    )
+
+
+def session_starts(
+    app_logs: DataFrame,
+    gap_seconds: int = 20,
+    bucket_micros: int = MICROS_PER_DAY,
+) -> DataFrame:
+    """Every event with a timestamp, with ``diff_second``, ``is_start`` (0/1) and
+    ``session_number`` (sessions numbered 1, 2, 3 within each device)."""
+    rows = _event_rows(app_logs)
+    pairs = _pair_sessions(rows, gap_seconds, bucket_micros)
+    return _to_rows(rows, pairs, ["session_number"])
+
+
 def sessionize_per_user(app_logs: DataFrame, gap_seconds: int = 20, tz: str = DEFAULT_TZ) -> DataFrame:
     """Session ids numbered within each device: ``(user_pseudo_id, custom_session_id)`` is a session."""
     s = session_starts(app_logs, gap_seconds)
@@ -111,19 +168,19 @@ def sessionize_global_counter(
     """Session-start flags counted by one running count over all devices.
 
     The id of a row is the number of session starts among all rows ordered by
-    (time, device) up to and including it, starts first among tied rows. The
-    ids are shared across devices, so they do not identify sessions; this is
-    the classic global-counter form. It is a global prefix count, computed per
-    time bucket with the carry of earlier buckets.
+    (time, device) up to and including it, starts first among tied rows, so
+    copies of one event share an id. The ids are shared across devices and do
+    not identify sessions; this is the classic global-counter form. It is a
+    global prefix count over distinct (device, time) pairs, computed per time
+    bucket with the carry of earlier buckets, then joined back to the rows.
     """
-    s = session_starts(app_logs, gap_seconds).withColumn("_hb", F.floor(F.col(TS) / bucket_micros))
-    w = (
-        Window.partitionBy("_hb")
-        .orderBy(TS, USER, F.desc("is_start"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = s.withColumn("_local", F.sum("is_start").over(w))
-    summary = s.groupBy("_hb").agg(F.sum("is_start").alias("_n"))
+    rows = _event_rows(app_logs)
+    pairs = _pair_sessions(rows, gap_seconds, MICROS_PER_DAY).withColumn(
+        "_hb", F.floor(F.col(TS) / bucket_micros)
+    )
+    w = Window.partitionBy("_hb").orderBy(TS, USER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = pairs.withColumn("_local", F.sum("is_start").over(w))
+    summary = pairs.groupBy("_hb").agg(F.sum("is_start").alias("_n"))
     carry = summary.select(
         F.col("_hb").alias("_chb"),
         F.coalesce(
@@ -131,29 +188,34 @@ def sessionize_global_counter(
             F.lit(0),
         ).alias("_carry"),
     )
-    joined = local.join(carry, local["_hb"] == carry["_chb"], "inner")
-    return joined.select(
-        USER,
-        local_datetime(TS, tz).alias("event_datetime"),
-        "diff_second",
-        (F.col("_carry") + F.col("_local")).cast("bigint").alias("custom_session_id"),
+    numbered = local.join(carry, local["_hb"] == carry["_chb"], "inner").withColumn(
+        "custom_session_id", (F.col("_carry") + F.col("_local")).cast("bigint")
+    )
+    out = _to_rows(rows, numbered, ["custom_session_id"])
+    return out.select(
+        USER, local_datetime(TS, tz).alias("event_datetime"), "diff_second", "custom_session_id"
     )
 
 
 def session_summary(app_logs: DataFrame, gap_seconds: int = 20, tz: str = DEFAULT_TZ) -> DataFrame:
-    """One row per device session: start, end, events, duration and local start date."""
-    s = session_starts(app_logs, gap_seconds)
-    per = s.groupBy(USER, F.col("session_number")).agg(
+    """One row per device session: start, end, events and local start date.
+
+    Computed from the distinct (device, time) pairs and their copy counts, so
+    the event rows are never joined back.
+    """
+    rows = app_logs.where(F.col(TS).isNotNull() & F.col(USER).isNotNull()).select(USER, TS)
+    pairs = _pair_sessions(rows, gap_seconds, MICROS_PER_DAY)
+    per = pairs.groupBy(USER, "session_number").agg(
         F.min(TS).alias("session_start"),
         F.max(TS).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("_copies").alias("events"),
     )
     return per.select(
         USER,
         "session_number",
         "session_start",
         "session_end",
-        "events",
+        F.col("events").cast("bigint").alias("events"),
         ((F.col("session_end") - F.col("session_start")) / 1_000_000).alias("duration_seconds"),
         local_date("session_start", tz).alias("start_date"),
     )
