@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions import local_date, local_datetime, param_string, safe_divide, sunday_week_number
+from growthlens.operators.visits import neighbors
 from growthlens.operators.scan import quantile_buckets, running_sum, with_grand_total
 from growthlens.sources import read_table
 
@@ -251,9 +252,6 @@ def agg_count_distinct(spark, data_dir):
 
 # --- window functions and frames ---------------------------------------------
 
-def _visit_order() -> Window:
-    return Window.partitionBy("user_id").orderBy(F.asc_nulls_first("visit_month"))
-
 
 WINDOW_LEAD_SQL = """
 SELECT user_id, visit_month, lead(visit_month, 3) OVER (PARTITION BY user_id ORDER BY visit_month NULLS FIRST) AS next_3month
@@ -262,7 +260,8 @@ FROM monthly_visits
 
 
 def window_lead(spark, data_dir):
-    return _t(spark, data_dir, "monthly_visits").select("user_id", "visit_month", F.lead("visit_month", 3).over(_visit_order()).alias("next_3month"))
+    """Visit month three rows later within each account (copies handled without skew)."""
+    return neighbors(_t(spark, data_dir, "monthly_visits"), leads=(3,))
 
 
 WINDOW_LAG_SQL = """
@@ -273,9 +272,8 @@ FROM monthly_visits
 
 
 def window_lag(spark, data_dir):
-    v = _t(spark, data_dir, "monthly_visits")
-    return v.select("user_id", "visit_month", F.lag("visit_month").over(_visit_order()).alias("last_1month"),
-                    F.lag("visit_month", 2).over(_visit_order()).alias("last_2month"))
+    """Visit months one and two rows earlier within each account."""
+    return neighbors(_t(spark, data_dir, "monthly_visits"), leads=(), lags=(1, 2))
 
 
 WINDOW_RANK_SQL = """

@@ -141,3 +141,26 @@ def test_approx_distinct_exact_small_and_close_large(spark):
     assert abs(est[0] - 50_000) <= 0.05 * 50_000
     plan = approx_distinct(df, ["g"], "v", "n")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_neighbors_with_large_copy_groups(spark):
+    from growthlens.operators.visits import neighbors
+
+    rows = [(1, 202201)] * 7 + [(1, 202203)] + [(1, 202205)] * 3 + [(1, None)] * 2
+    rows += [(2, 202212)] * 2 + [(2, 202301)] + [(3, None)]
+    df = spark.createDataFrame(rows, "user_id bigint, visit_month bigint")
+    w = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("visit_month"))
+    plain = df.select(
+        "user_id", "visit_month",
+        F.lead("visit_month", 1).over(w).alias("next_1month"),
+        F.lead("visit_month", 2).over(w).alias("next_2month"),
+        F.lead("visit_month", 3).over(w).alias("next_3month"),
+        F.lag("visit_month", 1).over(w).alias("last_1month"),
+        F.lag("visit_month", 2).over(w).alias("last_2month"),
+    )
+    got = neighbors(df, leads=(1, 2, 3), lags=(1, 2))
+
+    def key(r):
+        return tuple((x is not None, x) for x in r)
+
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
