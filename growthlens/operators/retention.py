@@ -128,25 +128,17 @@ def weekly_active(days: DataFrame) -> DataFrame:
 
 
 def monthly_active(app_logs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Distinct devices and distinct logged-in accounts per local month."""
-    base = (
-        app_logs.where(F.col("event_timestamp").isNotNull())
-        .select(
-            month_key(local_date("event_timestamp", tz)).alias("month"),
-            "user_pseudo_id",
-            "user_id",
-        )
-        .distinct()
-    )
-    devices = base.select("month", "user_pseudo_id").distinct().groupBy("month").agg(
-        F.count(F.lit(1)).alias("active_devices")
-    )
-    accounts = (
-        base.where(F.col("user_id").isNotNull()).select("month", "user_id").distinct()
-        .groupBy("month").agg(F.count(F.lit(1)).alias("active_accounts"))
+    """Distinct devices and distinct logged-in accounts per local month.
+
+    One grouping with two exact distinct counts: Spark expands each row once
+    per counted column and deduplicates map-side before the shuffle.
+    """
+    base = app_logs.where(F.col("event_timestamp").isNotNull()).select(
+        month_key(local_date("event_timestamp", tz)).alias("month"), "user_pseudo_id", "user_id"
     )
-    return devices.join(accounts, "month", "left").select(
-        "month", "active_devices", F.coalesce("active_accounts", F.lit(0)).alias("active_accounts")
+    return base.groupBy("month").agg(
+        F.count_distinct("user_pseudo_id").alias("active_devices"),
+        F.count_distinct("user_id").alias("active_accounts"),
     )
 
 
