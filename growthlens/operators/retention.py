@@ -200,3 +200,31 @@ def approx_daily_active(app_logs: DataFrame, rsd: float = 0.01, tz: str = DEFAUL
         local_date("event_timestamp", tz).alias("local_date"), "user_pseudo_id"
     )
     return approx_distinct(rows, ["local_date"], "user_pseudo_id", "active_users_estimate", rsd)
+
+
+def day_n_retention_by_platform(app_logs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Day-N retention split by each device's first platform.
+
+    A device's first platform is the platform of its earliest event that
+    carries one (the smallest platform text among events at that instant);
+    devices that never report a platform form the NULL group. Per platform
+    and offset: devices active that many local days after their first day,
+    the platform's day-0 devices and their ratio.
+    """
+    rows = app_logs.where(F.col("event_timestamp").isNotNull())
+    first = (
+        rows.where(F.col("platform").isNotNull())
+        .groupBy(F.col("user_pseudo_id").alias("user"))
+        .agg(F.min(F.struct("event_timestamp", "platform")).alias("_f"))
+        .select("user", F.col("_f.platform").alias("first_platform"))
+    )
+    days = with_first(active_days(rows), "local_date")
+    cells = (
+        days.join(first, "user", "left")
+        .groupBy("first_platform", F.datediff("local_date", "first").cast("bigint").alias("diff_of_day"))
+        .agg(F.count(F.lit(1)).alias("user_cnt"))
+    )
+    total = F.max(F.when(F.col("diff_of_day") == 0, F.col("user_cnt"))).over(Window.partitionBy("first_platform"))
+    return cells.withColumn("total_cnt", total).withColumn(
+        "cvr", safe_divide(F.col("user_cnt"), F.col("total_cnt"))
+    )

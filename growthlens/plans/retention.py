@@ -87,6 +87,20 @@ FROM f GROUP BY d
 """
 
 
+RETENTION_BY_PLATFORM_SQL = f"""
+WITH r AS (SELECT user_pseudo_id AS u, platform,
+                  row_number() OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp, platform) AS k
+           FROM app_logs WHERE event_timestamp IS NOT NULL AND platform IS NOT NULL),
+f AS (SELECT u, platform AS first_platform FROM r WHERE k = 1),
+d AS (SELECT u, d, min(d) OVER (PARTITION BY u) AS first FROM ({ACTIVE_DAYS_SQL})),
+c AS (SELECT first_platform, CAST(d - first AS BIGINT) AS diff_of_day, CAST(count(*) AS BIGINT) AS user_cnt
+      FROM d LEFT JOIN f USING (u) GROUP BY 1, 2)
+SELECT *, max(CASE WHEN diff_of_day = 0 THEN user_cnt END) OVER (PARTITION BY first_platform) AS total_cnt,
+       user_cnt / max(CASE WHEN diff_of_day = 0 THEN user_cnt END) OVER (PARTITION BY first_platform) AS cvr
+FROM c
+"""
+
+
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.active_days(read_table(spark, data_dir, "app_logs"))
 
@@ -139,3 +153,8 @@ def new_vs_returning_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily active devices (exact below 1,000 devices, about 1% error above)."""
     return R.approx_daily_active(read_table(spark, data_dir, "app_logs"))
+
+
+def retention_by_first_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-N retention of devices split by the platform they were first seen on."""
+    return R.day_n_retention_by_platform(read_table(spark, data_dir, "app_logs"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from growthlens.operators import activity as A
 from growthlens.operators.campaign import banner_performance
+from growthlens.operators.search import weekly_top_terms
 from growthlens.operators import events as E
 from growthlens.operators import funnel as FN
 from growthlens.operators import orders as O
@@ -263,3 +264,15 @@ def test_banner_conversion_window_edges(spark):
     r = out[0]
     assert (r["banner_id"], r["clicks"], r["clickers"], r["converted_devices"]) == (5, 5, 4, 2)
     assert r["conversion_rate"] == pytest.approx(0.5)
+
+
+def test_search_terms_are_normalised_whole(spark):
+    t0 = utc_micros(2024, 3, 5, 3)
+    long_term = "pizza " * 300  # made up: a search text far longer than usual
+    terms = ["  Tteok\tBokki ", "tteok bokki", "TTEOK  BOKKI\n", "   ", long_term, long_term]
+    data = [_event(f"d{i}", t0 + i, "click_search", [("search_term", t, None)]) for i, t in enumerate(terms)]
+    data.append(_event("d0", t0, "click_search", [("search_term", terms[0], None)]))  # repeated delivery
+    out = {r["term"]: r for r in weekly_top_terms(spark.createDataFrame(data, SCHEMAS["app_logs"])).collect()}
+    assert set(out) == {"tteok bokki", long_term.strip()}
+    assert (out["tteok bokki"]["searches"], out["tteok bokki"]["searchers"]) == (3, 3)
+    assert len(out[long_term.strip()]["term"]) == len(long_term.strip())

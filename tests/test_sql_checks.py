@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from growthlens.plans import activity, campaign, cookbook, events, funnel, identity, ingest, orders, retention, sessions, stores, visits
+from growthlens.plans import activity, campaign, cookbook, events, search, funnel, identity, ingest, orders, retention, sessions, stores, visits
 from growthlens.streaming import jobs as streaming
 from tests.compare import assert_same
 
@@ -77,6 +77,8 @@ CHECKS = [
     (streaming.sessionize_stream, sessions.SESSION_SUMMARY_SQL),
     (identity.identity_stitching, identity.IDENTITY_STITCHING_SQL),
     (campaign.banner_campaign_performance, campaign.BANNER_PERFORMANCE_SQL),
+    (search.search_terms_weekly_top, search.SEARCH_TERMS_WEEKLY_TOP_SQL),
+    (retention.retention_by_first_platform, retention.RETENTION_BY_PLATFORM_SQL),
     (cookbook.scan_table, cookbook.SCAN_TABLE_SQL),
     (cookbook.project_alias, cookbook.PROJECT_ALIAS_SQL),
     (cookbook.project_star_append, cookbook.PROJECT_STAR_APPEND_SQL),
