@@ -18,8 +18,10 @@ def _col(c: Column | str) -> Column:
 
 
 def _slot_max(params: Column | str, key: str, slot: str) -> Column:
-    matching = F.filter(_col(params), lambda e: e["key"] == F.lit(key))
-    return F.array_max(F.transform(matching, lambda e: e["value"][slot]))
+    # One pass over the array: other keys map to NULL, which array_max skips.
+    return F.array_max(
+        F.transform(_col(params), lambda e: F.when(e["key"] == F.lit(key), e["value"][slot]))
+    )
 
 
 def param_string(params: Column | str, key: str) -> Column:
