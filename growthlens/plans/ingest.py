@@ -17,7 +17,6 @@ from growthlens.operators.orders import distinct_orders
 from growthlens.operators.retention import active_days
 from growthlens.operators.series import dedup_reports
 from growthlens.sources import SCHEMAS, job_output_dir, read_table, write_table
-from growthlens.sources.schemas import EVENT_PARAMS_TYPE
 
 APP_LOG_COLUMNS = [f.name for f in SCHEMAS["app_logs"].fields]
 
@@ -199,13 +198,3 @@ def daily_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(report, table)
     return spark.read.parquet(table)
 
-
-__all__ = [
-    "EVENT_PARAMS_TYPE",
-    "ingest_app_logs",
-    "ingest_food_orders",
-    "build_daily_orders",
-    "build_monthly_visits",
-    "ingest_store_daily_orders",
-    "daily_kpi_report",
-]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from growthlens.operators import sessions as S
 from growthlens.operators.sketches import relative_quantiles

@@ -209,15 +209,6 @@ def sessionize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(f"{out}/result").select(*cols)
 
 
-__all__ = [
-    "stream_ingest_app_logs",
-    "funnel_daily_stream",
-    "daily_active_users_stream",
-    "hourly_event_counts_stream",
-    "sessionize_stream",
-]
-
-
 
 HOURLY_EVENT_COUNTS_SQL = """
 SELECT date_trunc('hour', make_timestamp(event_timestamp) + INTERVAL 9 HOUR) AS hour_start, event_name,
