@@ -46,7 +46,11 @@ def running_metrics(
         bucketed, value, "cumulative_sum", [F.col(order)], "_b", total_out="amount_total", buckets=nb
     )
     cum = running_sum(cum, value, "cumulative_sum_by_user", [F.col(order)], "_b", keys=[by], buckets=nb)
-    positioned = global_positions(cum, "_pos", [F.col(order)], "_b", buckets=nb)
+    # Ties on the order key are broken by the other columns, so positions
+    # depend only on row content (fully equal rows are interchangeable) and
+    # every branch of the plan sees the same positions.
+    tie_break = [F.col(order), F.col(value), F.col(by), F.col("order_date")]
+    positioned = global_positions(cum, "_pos", tie_break, "_b", buckets=nb)
     avg = trailing_mean(positioned, value, "last_5_orders_avg_amount", "_pos", trailing)
     return avg.select(
         order,

@@ -111,7 +111,12 @@ def running_sum(
 def global_positions(
     df: DataFrame, out: str, order: Sequence[Column], bucket: str, buckets: int | None = None
 ) -> DataFrame:
-    """1-based position of each row in the global ``order`` (ties in any order)."""
+    """1-based position of each row in the global ``order``.
+
+    Rows tied on ``order`` get positions in no fixed order; callers that use
+    the positions in more than one place pass a total order (for example all
+    columns) so that every evaluation agrees.
+    """
     local = df.withColumn("_local_rn", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
     if buckets == 1:
         return local.withColumn(out, F.col("_local_rn").cast("bigint")).drop("_local_rn")

@@ -164,3 +164,46 @@ def test_neighbors_with_large_copy_groups(spark):
         return tuple((x is not None, x) for x in r)
 
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_prefix_scan_matches_plain_windows(spark, seed):
+    rng = random.Random(seed)
+    rows = []
+    for _ in range(400):
+        key = rng.choice([None, 1, 2, 3])
+        order = rng.randint(0, 60)  # many ties, with different values
+        value = None if rng.random() < 0.15 else rng.randint(-50, 100)
+        rows.append((key, order, value))
+    df = spark.createDataFrame(rows, "k bigint, o bigint, v bigint")
+    bucketed, nb = scan.quantile_buckets(df, "o", "_b", rows_per_bucket=37)
+    assert nb > 1
+    got = scan.running_sum(bucketed, "v", "total", [F.col("o")], "_b", total_out="grand", buckets=nb)
+    got = scan.running_sum(got, "v", "by_key", [F.col("o")], "_b", keys=["k"], buckets=nb)
+    got = scan.global_positions(got, "pos", [F.col("o"), F.col("v"), F.col("k")], "_b", buckets=nb)
+    plain = (
+        df.withColumn("total", F.sum("v").over(Window.orderBy("o")))
+        .withColumn("grand", F.sum("v").over(Window.partitionBy()))
+        .withColumn("by_key", F.sum("v").over(Window.partitionBy("k").orderBy("o")))
+    )
+    cols = ["k", "o", "v", "total", "grand", "by_key"]
+
+    def key(r):
+        return tuple((x is not None, x) for x in r)
+
+    assert sorted(map(tuple, got.select(*cols).collect()), key=key) == sorted(
+        map(tuple, plain.select(*cols).collect()), key=key
+    )
+    # Positions are a permutation of 1..n that respects the order key.
+    pos = sorted((r["o"], r["pos"]) for r in got.select("o", "pos").collect())
+    assert sorted(p for _, p in pos) == list(range(1, len(rows) + 1))
+    assert [p for _, p in sorted(pos, key=lambda t: t[1])] == sorted(p for _, p in pos)
+    assert [o for o, _ in sorted(pos, key=lambda t: t[1])] == sorted(o for o, _ in pos)
+    # Trailing mean over positions equals the plain five-row frame (ties in position order).
+    tm = scan.trailing_mean(got, "v", "avg5", "pos", 5, block_rows=11)
+    ref = got.withColumn("ref", F.avg("v").over(Window.orderBy("pos").rowsBetween(-5, -1)))
+    a = sorted((r["pos"], r["avg5"]) for r in tm.select("pos", "avg5").collect())
+    b = sorted((r["pos"], r["ref"]) for r in ref.select("pos", "ref").collect())
+    assert len(a) == len(b)
+    for (p1, x), (p2, y) in zip(a, b):
+        assert p1 == p2 and (x == y or (x is not None and y is not None and abs(x - y) < 1e-9))
