@@ -38,14 +38,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_kind(spark, path) is not None
 
 
-def _run(query_builder, checkpoint: str, trigger_once: bool = True):
-    """Start a stream, run it to the end of the available input and wait."""
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    if trigger_once:
+def _start(writer, checkpoint: str, processing_time: str | None):
+    """Start a stream: until the available input is drained when
+    ``processing_time`` is None, else continuously every ``processing_time``."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time is None:
         writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    q.awaitTermination()
-    return q
+    else:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
 
 
 # --- ingestion -------------------------------------------------------------
@@ -66,17 +71,24 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     fresh.write.mode("append").partitionBy("event_date").parquet(clean)
 
 
-def stream_ingest(source: str, out_dir: str, spark: SparkSession, max_files_per_trigger: int | None = None):
-    """Ingest arriving event files into ``<out_dir>/clean`` until the input is drained."""
+def start_stream_ingest(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Start ingesting arriving event files into ``<out_dir>/clean`` (quarantine
+    in ``<out_dir>/quarantine``); returns the StreamingQuery."""
     events = read_stream(spark, source, "app_logs", max_files_per_trigger)
     writer = events.writeStream.foreachBatch(lambda df, i: ingest_batch(df, i, out_dir))
-    return _run(writer, f"{out_dir}/_checkpoint")
+    return _start(writer, f"{out_dir}/_checkpoint", processing_time)
 
 
 def stream_ingest_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuously ingest app events into the clean event table (drains the input, then returns it)."""
+    """Ingest app events into the clean event table (drains the input, then returns the table)."""
     out = job_output_dir(spark, "stream_ingest_app_logs", data_dir)
-    stream_ingest(data_dir, out, spark)
+    _drain(start_stream_ingest(spark, data_dir, out))
     return spark.read.schema(SCHEMAS["app_logs"]).parquet(f"{out}/clean").select(*APP_LOG_COLUMNS)
 
 
@@ -114,11 +126,19 @@ def funnel_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     write_table(counts, f"{out_dir}/result", partition_by=["event_date"], dynamic=True)
 
 
+def start_funnel_daily_stream(
+    spark: SparkSession, source: str, out_dir: str, processing_time: str | None = None
+):
+    """Start keeping the daily open funnel in ``<out_dir>/result``; returns the StreamingQuery."""
+    events = read_stream(spark, source, "app_logs")
+    writer = events.writeStream.foreachBatch(lambda df, i: funnel_batch(df, i, out_dir))
+    return _start(writer, f"{out_dir}/_checkpoint", processing_time)
+
+
 def funnel_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open funnel kept current as events arrive (drains the input, then returns it)."""
     out = job_output_dir(spark, "funnel_daily_stream", data_dir)
-    events = read_stream(spark, data_dir, "app_logs")
-    _run(events.writeStream.foreachBatch(lambda df, i: funnel_batch(df, i, out)), f"{out}/_checkpoint")
+    _drain(start_funnel_daily_stream(spark, data_dir, out))
     if not _exists(spark, f"{out}/result"):
         return FN.open_funnel(spark.createDataFrame([], SCHEMAS["app_logs"]), START, END)
     return spark.read.schema(
@@ -129,15 +149,18 @@ def funnel_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- daily active users and hourly volume (state store) ---------------------
 
 
-def daily_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily active devices kept current as events arrive, late ones on their own day.
+def start_daily_active_users_stream(
+    spark: SparkSession, source: str, out_dir: str, processing_time: str | None = None
+):
+    """Start keeping daily active devices in ``<out_dir>/result``; returns the StreamingQuery.
 
     The stream keeps the distinct (date, device) pairs in the state store and
     the per-date counts in a streaming aggregate; each micro-batch rewrites
-    the result table (one row per date).
+    the result table (one row per date). Late rows count on their own date
+    however late, so the state keeps every pair (use a RocksDB state store
+    for large volumes).
     """
-    out = job_output_dir(spark, "daily_active_users_stream", data_dir)
-    events = read_stream(spark, data_dir, "app_logs")
+    events = read_stream(spark, source, "app_logs")
     counts = (
         events.where(F.col("event_timestamp").isNotNull())
         .select(local_date("event_timestamp").alias("local_date"), "user_pseudo_id")
@@ -145,18 +168,23 @@ def daily_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("local_date")
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
-    table = f"{out}/result"
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
-        lambda df, i: write_table(df, table)
-    )
-    _run(writer, f"{out}/_checkpoint")
-    return spark.read.schema("local_date date, active_users bigint").parquet(table)
+    table = f"{out_dir}/result"
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, i: write_table(df, table))
+    return _start(writer, f"{out_dir}/_checkpoint", processing_time)
 
 
-def hourly_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per Seoul hour and event name from the stream, every delivery counted."""
-    out = job_output_dir(spark, "hourly_event_counts_stream", data_dir)
-    events = read_stream(spark, data_dir, "app_logs")
+def daily_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active devices kept current as events stream in (drains the input, then returns it)."""
+    out = job_output_dir(spark, "daily_active_users_stream", data_dir)
+    _drain(start_daily_active_users_stream(spark, data_dir, out))
+    return spark.read.schema("local_date date, active_users bigint").parquet(f"{out}/result")
+
+
+def start_hourly_event_counts_stream(
+    spark: SparkSession, source: str, out_dir: str, processing_time: str | None = None
+):
+    """Start counting events per Seoul hour and event name into ``<out_dir>/result``."""
+    events = read_stream(spark, source, "app_logs")
     counts = (
         events.where(F.col("event_timestamp").isNotNull())
         .select(
@@ -166,12 +194,16 @@ def hourly_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("hour_start", "event_name")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    table = f"{out}/result"
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
-        lambda df, i: write_table(df, table)
-    )
-    _run(writer, f"{out}/_checkpoint")
-    return spark.read.schema("hour_start timestamp_ntz, event_name string, events bigint").parquet(table)
+    table = f"{out_dir}/result"
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, i: write_table(df, table))
+    return _start(writer, f"{out_dir}/_checkpoint", processing_time)
+
+
+def hourly_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per Seoul hour and event name, every delivery counted (drains the input, then returns it)."""
+    out = job_output_dir(spark, "hourly_event_counts_stream", data_dir)
+    _drain(start_hourly_event_counts_stream(spark, data_dir, out))
+    return spark.read.schema("hour_start timestamp_ntz, event_name string, events bigint").parquet(f"{out}/result")
 
 
 # --- sessions ---------------------------------------------------------------
@@ -197,11 +229,19 @@ def sessions_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     write_table(summary, f"{out_dir}/result", partition_by=["bucket"], dynamic=True)
 
 
+def start_sessionize_stream(
+    spark: SparkSession, source: str, out_dir: str, processing_time: str | None = None
+):
+    """Start maintaining app sessions in ``<out_dir>/result``; returns the StreamingQuery."""
+    events = read_stream(spark, source, "app_logs")
+    writer = events.writeStream.foreachBatch(lambda df, i: sessions_batch(df, i, out_dir))
+    return _start(writer, f"{out_dir}/_checkpoint", processing_time)
+
+
 def sessionize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """App sessions maintained from the event stream, revised when late events arrive."""
     out = job_output_dir(spark, "sessionize_stream", data_dir)
-    events = read_stream(spark, data_dir, "app_logs")
-    _run(events.writeStream.foreachBatch(lambda df, i: sessions_batch(df, i, out)), f"{out}/_checkpoint")
+    _drain(start_sessionize_stream(spark, data_dir, out))
     cols = ["user_pseudo_id", "session_number", "session_start", "session_end", "events", "duration_seconds", "start_date"]
     return spark.read.schema(
         "user_pseudo_id string, session_number bigint, session_start bigint, session_end bigint, "
@@ -209,7 +249,6 @@ def sessionize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(f"{out}/result").select(*cols)
 
 
-
 HOURLY_EVENT_COUNTS_SQL = """
 SELECT date_trunc('hour', make_timestamp(event_timestamp) + INTERVAL 9 HOUR) AS hour_start, event_name,
        CAST(count(*) AS BIGINT) AS events

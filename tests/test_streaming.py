@@ -53,3 +53,23 @@ def test_restart_gives_batch_result(spark, odd_dir, job, sql):
     assert_same(job(spark, f"{root}/data"), sql, f"{root}/data")
     # Running again with nothing new changes nothing.
     assert_same(job(spark, f"{root}/data"), sql, f"{root}/data")
+
+
+def test_continuous_funnel_stream_follows_arriving_files(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="stream-continuous-")
+    incoming = f"{root}/incoming"
+    os.makedirs(incoming)
+    parts = _split(f"{odd_dir}/app_logs.parquet", incoming, 2)
+    table_dir = f"{root}/data/app_logs.parquet"
+    os.makedirs(table_dir)
+    os.rename(parts[0], f"{table_dir}/part-0.parquet")
+    query = jobs.start_funnel_daily_stream(spark, f"{root}/data", f"{root}/out", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        os.rename(parts[1], f"{table_dir}/part-1.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = spark.read.schema("screen_view string, step_number bigint, cnt bigint, event_date date").parquet(
+        f"{root}/out/result").select("event_date", "screen_view", "step_number", "cnt")
+    assert_same(result, funnel.FUNNEL_DAILY_SQL, f"{root}/data")
