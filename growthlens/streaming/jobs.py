@@ -209,15 +209,20 @@ def hourly_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sessions ---------------------------------------------------------------
 
 
-def _session_bucket(user) -> F.Column:
-    return F.pmod(F.xxhash64(user), F.lit(SESSION_BUCKETS)).cast("int")
+def _session_bucket(user, buckets: int = SESSION_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
 
 
-def sessions_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Stage the batch's events and recompute sessions of the device buckets it touched."""
+def sessions_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int = SESSION_BUCKETS) -> None:
+    """Stage the batch's events and recompute sessions of the device buckets it touched.
+
+    Staged events and sessions are partitioned by a hash bucket of the
+    device, so a micro-batch reads and rewrites only the buckets of the
+    devices it carries (more buckets: less work per micro-batch, more files).
+    """
     spark = batch.sparkSession
     rows = batch.where(F.col("event_timestamp").isNotNull()).select(
-        "user_pseudo_id", "event_timestamp", _session_bucket(F.col("user_pseudo_id")).alias("bucket")
+        "user_pseudo_id", "event_timestamp", _session_bucket(F.col("user_pseudo_id"), buckets).alias("bucket")
     )
     staging = f"{out_dir}/staging"
     write_table(rows, f"{staging}/batch_id={batch_id}", partition_by=["bucket"])
@@ -225,16 +230,23 @@ def sessions_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     staged = spark.read.schema("user_pseudo_id string, event_timestamp bigint, bucket int, batch_id bigint").parquet(
         staging
     ).join(touched, "bucket", "left_semi")
-    summary = SS.session_summary(staged).withColumn("bucket", _session_bucket(F.col("user_pseudo_id")))
+    summary = SS.session_summary(staged).withColumn("bucket", _session_bucket(F.col("user_pseudo_id"), buckets))
     write_table(summary, f"{out_dir}/result", partition_by=["bucket"], dynamic=True)
 
 
 def start_sessionize_stream(
-    spark: SparkSession, source: str, out_dir: str, processing_time: str | None = None
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    processing_time: str | None = None,
+    buckets: int = SESSION_BUCKETS,
 ):
-    """Start maintaining app sessions in ``<out_dir>/result``; returns the StreamingQuery."""
+    """Start maintaining app sessions in ``<out_dir>/result``; returns the StreamingQuery.
+
+    ``buckets`` must stay the same for the life of ``out_dir``.
+    """
     events = read_stream(spark, source, "app_logs")
-    writer = events.writeStream.foreachBatch(lambda df, i: sessions_batch(df, i, out_dir))
+    writer = events.writeStream.foreachBatch(lambda df, i: sessions_batch(df, i, out_dir, buckets))
     return _start(writer, f"{out_dir}/_checkpoint", processing_time)
 
 
