@@ -10,8 +10,8 @@ large, is a single row in the scan; results go back to the event rows by a
 join on (device, time), where the first copy keeps the gap and the others are
 0 seconds after it.
 
-The scan over pairs is two-level so that a test device holding a large share
-of all events is spread over many tasks: the gap test and the session counter
+The scan over pairs is two-level so that a very active device holding a large
+share of all events is spread over many tasks: the gap test and the session counter
 run inside ``(device, time bucket)`` window partitions, and a per-bucket
 summary (first and last second, starts inside the bucket) carries the
 previous event time and the number of earlier sessions across bucket edges.
@@ -45,8 +45,9 @@ def _pair_sessions(rows: DataFrame, gap_seconds: int, bucket_micros: int) -> Dat
     """Session scan over distinct ``(device, timestamp)`` pairs.
 
     Returns one row per pair with ``_copies`` (rows of that pair), ``_first``
-    (the smallest row id among them, when ``rows`` carries ``_rid``), ``diff_second`` (from the device's
-    previous distinct time), ``is_start`` and ``session_number``. Copies of
+    (the smallest row id among them, when ``rows`` carries ``_rid``),
+    ``diff_second`` (from the device's previous distinct time), ``is_start``
+    and ``session_number``. Copies of
     one event are collapsed by a partial aggregate first, so even a group of
     copies holding a large share of all rows is one row here.
     """
