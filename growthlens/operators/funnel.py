@@ -63,18 +63,20 @@ def funnel_events(
     steps: Sequence[tuple[str, str]] = DEFAULT_STEPS,
     keys: Sequence[str] = EVENT_KEY_WITH_PLATFORM,
 ) -> DataFrame:
-    """Merged events of the funnel's event names in ``[start, end]`` with their step.
+    """Merged events of the funnel's event names in ``[start, end]`` (every
+    dated event when both are None) with their step.
 
     Rows are filtered on stored columns first, so the filter reaches the scan.
     Rows with equal ``keys`` merge and take the largest screen of all their
     elements; events of no step are dropped.
     """
     names = sorted({name for name, _ in steps})
-    rows = app_logs.where(
-        F.col("event_name").isin(names)
-        & F.col("event_date").between(F.lit(start), F.lit(end))
-        & has_params("event_params")
-    ).select(*keys, param_string("event_params", "firebase_screen").alias("screen"))
+    cond = F.col("event_name").isin(names) & has_params("event_params")
+    if start is not None or end is not None:
+        cond = cond & F.col("event_date").between(F.lit(start), F.lit(end))
+    else:
+        cond = cond & F.col("event_date").isNotNull()
+    rows = app_logs.where(cond).select(*keys, param_string("event_params", "firebase_screen").alias("screen"))
     events = rows.groupBy(*keys).agg(F.max("screen").alias("screen"))
     label = F.concat(F.col("event_name"), F.lit("-"), F.col("screen"))
     return (
@@ -203,3 +205,45 @@ def ordered_session_funnel(
             F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
         )
     )
+
+
+def weekly_conversion_by_platform(
+    app_logs: DataFrame, steps: Sequence[tuple[str, str]] = DEFAULT_STEPS
+) -> DataFrame:
+    """Open funnel per Sunday week (of the stored event date) and platform,
+    every step listed, with rates to step 1 and to the step before.
+
+    Each (week, platform) that has a funnel event gets one row per step
+    (0 devices where nobody reached it); the steps come from a generator,
+    not a join. Rates are NULL for a zero divisor.
+    """
+    from growthlens.functions import week_start
+
+    ev = funnel_events(app_logs, None, None, steps).withColumn("week_start", week_start("event_date"))
+    group = ["week_start", "platform"]
+    counts = (
+        ev.select(*group, "step_number", "user_pseudo_id").distinct()
+        .groupBy(*group, "step_number")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    grid = counts.select(*group).distinct().select(
+        *group, F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(len(steps)).cast("bigint"))).alias("step_number")
+    )
+    full = _null_safe_left(grid, counts, group + ["step_number"])
+    labels = F.broadcast(steps_frame(app_logs.sparkSession, steps))
+    w = Window.partitionBy(*group).orderBy("step_number")
+    users = F.coalesce(F.col("users"), F.lit(0)).cast("bigint")
+    out = full.join(labels, "step_number").select(*group, "step_number", "screen_view", users.alias("users"))
+    return out.select(
+        *group, "step_number", "screen_view", "users",
+        safe_divide(F.col("users"), F.first("users").over(w)).alias("rate_from_first"),
+        safe_divide(F.col("users"), F.lag("users").over(w)).alias("rate_from_previous"),
+    )
+
+
+def _null_safe_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"_r_{k}")
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])

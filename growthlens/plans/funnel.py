@@ -6,7 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.operators.funnel import open_funnel, ordered_session_funnel, step_conversion
+from growthlens.operators.funnel import (
+    open_funnel,
+    ordered_session_funnel,
+    step_conversion,
+    weekly_conversion_by_platform,
+)
 from growthlens.sources import read_table
 
 START = dt.date(2022, 8, 1)
@@ -95,6 +100,35 @@ UNION ALL SELECT 6, 'click_payment-cart', (SELECT count(*) FROM s6)
 """
 
 
+WEEKLY_FUNNEL_BY_PLATFORM_SQL = """
+WITH e AS (
+  SELECT event_date, event_timestamp, event_name, user_id, user_pseudo_id, platform,
+         max(CASE WHEN p.key = 'firebase_screen' THEN p.value.string_value END) AS screen
+  FROM (SELECT *, unnest(event_params) AS p FROM app_logs
+        WHERE event_name IN ('screen_view', 'click_payment') AND event_date IS NOT NULL)
+  GROUP BY event_date, event_timestamp, event_name, user_id, user_pseudo_id, platform),
+s AS (SELECT CAST(event_date - CAST(dayofweek(event_date) AS INTEGER) AS DATE) AS week_start, platform, user_pseudo_id,
+             CASE event_name || '-' || screen
+               WHEN 'screen_view-welcome' THEN 1 WHEN 'screen_view-home' THEN 2
+               WHEN 'screen_view-food_category' THEN 3 WHEN 'screen_view-restaurant' THEN 4
+               WHEN 'screen_view-cart' THEN 5 WHEN 'click_payment-cart' THEN 6 END AS step_number FROM e),
+c AS (SELECT week_start, platform, step_number, count(DISTINCT user_pseudo_id) AS users
+      FROM s WHERE step_number IS NOT NULL GROUP BY ALL),
+steps(step_number, screen_view) AS (VALUES
+  (1, 'screen_view-welcome'), (2, 'screen_view-home'), (3, 'screen_view-food_category'),
+  (4, 'screen_view-restaurant'), (5, 'screen_view-cart'), (6, 'click_payment-cart')),
+g AS (SELECT DISTINCT week_start, platform FROM c),
+f AS (SELECT g.week_start, g.platform, CAST(steps.step_number AS BIGINT) AS step_number, steps.screen_view,
+             CAST(coalesce(c.users, 0) AS BIGINT) AS users
+      FROM g CROSS JOIN steps
+      LEFT JOIN c ON c.week_start = g.week_start AND c.platform IS NOT DISTINCT FROM g.platform
+                 AND c.step_number = steps.step_number)
+SELECT *, users / NULLIF(first_value(users) OVER w, 0) AS rate_from_first,
+       users / NULLIF(lag(users) OVER w, 0) AS rate_from_previous
+FROM f WINDOW w AS (PARTITION BY week_start, platform ORDER BY step_number)
+"""
+
+
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_logs")
 
@@ -127,3 +161,8 @@ def funnel_ordered_session(spark: SparkSession, data_dir: str, start: dt.date =
 def approx_funnel_daily(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Daily open funnel with device estimates (exact below 1,000 devices, about 2% error above)."""
     return open_funnel(_logs(spark, data_dir), start, end, by=("event_date",), approx_rsd=0.02)
+
+
+def funnel_weekly_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly open funnel per platform with step-to-step conversion, every step listed."""
+    return weekly_conversion_by_platform(_logs(spark, data_dir))
