@@ -145,17 +145,37 @@ def step_conversion(
     )
 
 
-def ordered_session_funnel(
+def _session_rows(app_logs: DataFrame, start: dt.date, end: dt.date, steps: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows of the range that belong to a session, with time, screen and step."""
+    return app_logs.where(
+        F.col("event_date").between(F.lit(start), F.lit(end))
+        & F.col("event_timestamp").isNotNull()
+    ).select(
+        "user_pseudo_id",
+        param_string("event_params", "session_id").alias("session_id"),
+        F.col("event_timestamp").alias("ts"),
+        param_string("event_params", "firebase_screen").alias("screen"),
+        F.col("event_name"),
+    ).where(F.col("session_id").isNotNull()).select(
+        "user_pseudo_id",
+        "session_id",
+        "ts",
+        "screen",
+        step_number(F.concat(F.col("event_name"), F.lit("-"), F.col("screen")), steps).alias("step_number"),
+    )
+
+
+def sessions_reaching_steps(
     app_logs: DataFrame,
     start: dt.date,
     end: dt.date,
     steps: Sequence[tuple[str, str]] = DEFAULT_STEPS,
 ) -> DataFrame:
-    """Sessions that pass the steps in order (non-decreasing time) within one session.
+    """One row per (session, step) the session reaches in order (non-decreasing time).
 
     A session is ``(user_pseudo_id, session_id)``. A session reaches step k
     at the first step-k time not before the time it reached step k - 1;
-    taking the earliest time at every step is optimal, so the count is exact.
+    taking the earliest time at every step is optimal, so the result is exact.
 
     Each round joins the step-k rows with the sessions that reached step
     k - 1 (the many step rows are the side adaptive execution can split when
@@ -164,25 +184,14 @@ def ordered_session_funnel(
     cluster's checkpoint folder; rounds share the earlier rounds' shuffles.
     """
     spark = app_logs.sparkSession
-    rows = app_logs.where(
-        F.col("event_date").between(F.lit(start), F.lit(end))
-        & F.col("event_timestamp").isNotNull()
-    ).select(
-        "user_pseudo_id",
-        param_string("event_params", "session_id").alias("session_id"),
-        F.col("event_timestamp").alias("ts"),
-        step_number(
-            F.concat(F.col("event_name"), F.lit("-"), param_string("event_params", "firebase_screen")),
-            steps,
-        ).alias("step_number"),
-    ).where(F.col("session_id").isNotNull() & F.col("step_number").isNotNull())
+    rows = _session_rows(app_logs, start, end, steps).where(F.col("step_number").isNotNull())
     # One row per session, step and time: repeated rows change nothing. The
     # narrow hits are materialised once and read by every round.
     storage_root(spark)  # makes sure a checkpoint folder is set
-    hits = rows.distinct().checkpoint()
+    hits = rows.select("user_pseudo_id", "session_id", "ts", "step_number").distinct().checkpoint()
     session = ["user_pseudo_id", "session_id"]
     reached = hits.where(F.col("step_number") == 1).groupBy(*session).agg(F.min("ts").alias("t"))
-    tagged = [reached.select(F.lit(1).cast("bigint").alias("step_number"))]
+    tagged = [reached.select(*session, F.lit(1).cast("bigint").alias("step_number"))]
     for k in range(2, len(steps) + 1):
         step_k = hits.where(F.col("step_number") == k).select(*session, "ts")
         reached = (
@@ -191,11 +200,27 @@ def ordered_session_funnel(
             .groupBy(*session)
             .agg(F.min("ts").alias("t"))
         )
-        tagged.append(reached.select(F.lit(k).cast("bigint").alias("step_number")))
-    per_step = tagged[0]
+        tagged.append(reached.select(*session, F.lit(k).cast("bigint").alias("step_number")))
+    out = tagged[0]
     for t in tagged[1:]:
-        per_step = per_step.unionByName(t)
-    per_step = per_step.groupBy("step_number").agg(F.count(F.lit(1)).alias("sessions"))
+        out = out.unionByName(t)
+    return out
+
+
+def ordered_session_funnel(
+    app_logs: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    steps: Sequence[tuple[str, str]] = DEFAULT_STEPS,
+) -> DataFrame:
+    """Sessions that pass the steps in order (non-decreasing time) within one session,
+    one row per step (0 where none)."""
+    spark = app_logs.sparkSession
+    per_step = (
+        sessions_reaching_steps(app_logs, start, end, steps)
+        .groupBy("step_number")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
     return (
         F.broadcast(steps_frame(spark, steps))
         .join(per_step, "step_number", "left")
@@ -207,6 +232,41 @@ def ordered_session_funnel(
     )
 
 
+def ordered_session_funnel_by_entry(
+    app_logs: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    steps: Sequence[tuple[str, str]] = DEFAULT_STEPS,
+) -> DataFrame:
+    """The closed funnel split by each session's entry screen.
+
+    A session's entry screen is the screen of its earliest row that has one
+    (the smallest screen text among rows at that instant); sessions without
+    any screen form the NULL group. Every entry screen gets one row per step.
+    """
+    session = ["user_pseudo_id", "session_id"]
+    entry = (
+        _session_rows(app_logs, start, end, steps)
+        .groupBy(*session)
+        .agg(F.min(F.when(F.col("screen").isNotNull(), F.struct("ts", "screen"))).alias("_e"))
+        .select(*session, F.col("_e.screen").alias("entry_screen"))
+    )
+    reached = sessions_reaching_steps(app_logs, start, end, steps).join(entry, session)
+    counts = reached.groupBy("entry_screen", "step_number").agg(F.count(F.lit(1)).alias("sessions"))
+    grid = entry.select("entry_screen").distinct().select(
+        "entry_screen",
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(len(steps)).cast("bigint"))).alias("step_number"),
+    )
+    full = _null_safe_left(grid, counts, ["entry_screen", "step_number"])
+    labels = F.broadcast(steps_frame(app_logs.sparkSession, steps))
+    return full.join(labels, "step_number").select(
+        "entry_screen",
+        "step_number",
+        "screen_view",
+        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
+    )
+
+
 def weekly_conversion_by_platform(
     app_logs: DataFrame, steps: Sequence[tuple[str, str]] = DEFAULT_STEPS
 ) -> DataFrame:

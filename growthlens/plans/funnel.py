@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthlens.operators.funnel import (
     open_funnel,
     ordered_session_funnel,
+    ordered_session_funnel_by_entry,
     step_conversion,
     weekly_conversion_by_platform,
 )
@@ -129,6 +130,52 @@ FROM f WINDOW w AS (PARTITION BY week_start, platform ORDER BY step_number)
 """
 
 
+SESSION_FUNNEL_BY_ENTRY_SCREEN_SQL = """
+WITH rows AS (
+  SELECT user_pseudo_id, event_timestamp AS ts,
+    list_max(list_transform(list_filter(event_params, lambda e: e.key = 'session_id'), lambda e: e.value.string_value)) AS session_id,
+    list_max(list_transform(list_filter(event_params, lambda e: e.key = 'firebase_screen'), lambda e: e.value.string_value)) AS screen,
+    event_name
+  FROM app_logs
+  WHERE event_date BETWEEN DATE '2022-08-01' AND DATE '2022-08-18' AND event_timestamp IS NOT NULL),
+r AS (SELECT *, CASE event_name || '-' || screen
+      WHEN 'screen_view-welcome' THEN 1 WHEN 'screen_view-home' THEN 2
+      WHEN 'screen_view-food_category' THEN 3 WHEN 'screen_view-restaurant' THEN 4
+      WHEN 'screen_view-cart' THEN 5 WHEN 'click_payment-cart' THEN 6 END AS step
+      FROM rows WHERE session_id IS NOT NULL),
+ent AS (SELECT user_pseudo_id, session_id,
+               (min(CASE WHEN screen IS NOT NULL THEN struct_pack(t := ts, s := screen) END)).s AS entry_screen
+        FROM r GROUP BY ALL),
+h AS (SELECT DISTINCT user_pseudo_id, session_id, ts, step FROM r WHERE step IS NOT NULL),
+s1 AS (SELECT user_pseudo_id, session_id, min(ts) AS t FROM h WHERE step = 1 GROUP BY ALL),
+s2 AS (SELECT h.user_pseudo_id, h.session_id, min(h.ts) AS t FROM h JOIN s1 USING (user_pseudo_id, session_id)
+       WHERE h.step = 2 AND h.ts >= s1.t GROUP BY ALL),
+s3 AS (SELECT h.user_pseudo_id, h.session_id, min(h.ts) AS t FROM h JOIN s2 USING (user_pseudo_id, session_id)
+       WHERE h.step = 3 AND h.ts >= s2.t GROUP BY ALL),
+s4 AS (SELECT h.user_pseudo_id, h.session_id, min(h.ts) AS t FROM h JOIN s3 USING (user_pseudo_id, session_id)
+       WHERE h.step = 4 AND h.ts >= s3.t GROUP BY ALL),
+s5 AS (SELECT h.user_pseudo_id, h.session_id, min(h.ts) AS t FROM h JOIN s4 USING (user_pseudo_id, session_id)
+       WHERE h.step = 5 AND h.ts >= s4.t GROUP BY ALL),
+s6 AS (SELECT h.user_pseudo_id, h.session_id, min(h.ts) AS t FROM h JOIN s5 USING (user_pseudo_id, session_id)
+       WHERE h.step = 6 AND h.ts >= s5.t GROUP BY ALL),
+reached AS (SELECT user_pseudo_id, session_id, 1 AS step_number FROM s1
+            UNION ALL SELECT user_pseudo_id, session_id, 2 FROM s2
+            UNION ALL SELECT user_pseudo_id, session_id, 3 FROM s3
+            UNION ALL SELECT user_pseudo_id, session_id, 4 FROM s4
+            UNION ALL SELECT user_pseudo_id, session_id, 5 FROM s5
+            UNION ALL SELECT user_pseudo_id, session_id, 6 FROM s6),
+c AS (SELECT entry_screen, step_number, count(*) AS sessions FROM reached JOIN ent USING (user_pseudo_id, session_id)
+      GROUP BY ALL),
+steps(step_number, screen_view) AS (VALUES
+  (1, 'screen_view-welcome'), (2, 'screen_view-home'), (3, 'screen_view-food_category'),
+  (4, 'screen_view-restaurant'), (5, 'screen_view-cart'), (6, 'click_payment-cart'))
+SELECT g.entry_screen, CAST(steps.step_number AS BIGINT) AS step_number, steps.screen_view,
+       CAST(coalesce(c.sessions, 0) AS BIGINT) AS sessions
+FROM (SELECT DISTINCT entry_screen FROM ent) g CROSS JOIN steps
+LEFT JOIN c ON c.entry_screen IS NOT DISTINCT FROM g.entry_screen AND c.step_number = steps.step_number
+"""
+
+
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_logs")
 
@@ -166,3 +213,10 @@ def approx_funnel_daily(spark: SparkSession, data_dir: str, start: dt.date = STA
 def funnel_weekly_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly open funnel per platform with step-to-step conversion, every step listed."""
     return weekly_conversion_by_platform(_logs(spark, data_dir))
+
+
+def session_funnel_by_entry_screen(
+    spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END
+) -> DataFrame:
+    """Closed funnel split by the screen each session starts on."""
+    return ordered_session_funnel_by_entry(_logs(spark, data_dir), start, end)

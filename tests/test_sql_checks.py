@@ -79,6 +79,7 @@ CHECKS = [
     (campaign.banner_campaign_performance, campaign.BANNER_PERFORMANCE_SQL),
     (search.search_terms_weekly_top, search.SEARCH_TERMS_WEEKLY_TOP_SQL),
     (funnel.funnel_weekly_by_platform, funnel.WEEKLY_FUNNEL_BY_PLATFORM_SQL),
+    (funnel.session_funnel_by_entry_screen, funnel.SESSION_FUNNEL_BY_ENTRY_SCREEN_SQL),
     (retention.retention_by_first_platform, retention.RETENTION_BY_PLATFORM_SQL),
     (cookbook.scan_table, cookbook.SCAN_TABLE_SQL),
     (cookbook.project_alias, cookbook.PROJECT_ALIAS_SQL),
