@@ -62,8 +62,8 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100)
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def stitch_identities(app_logs: DataFrame) -> DataFrame:

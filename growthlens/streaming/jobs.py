@@ -107,12 +107,21 @@ def _funnel_rows(batch: DataFrame) -> DataFrame:
     )
 
 
+# Staged funnel rows; event_date and batch_id come from the folder names.
+FUNNEL_STAGING_SCHEMA = (
+    "event_timestamp bigint, event_name string, user_id bigint, user_pseudo_id string, platform string, "
+    "screen string, batch_id bigint, event_date date"
+)
+
+
 def funnel_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
     staging = f"{out_dir}/staging"
     write_table(_funnel_rows(batch), f"{staging}/batch_id={batch_id}", partition_by=["event_date"])
     touched = _funnel_rows(batch).select("event_date").distinct()
-    staged = spark.read.parquet(staging).join(touched, "event_date", "left_semi")
+    staged = (
+        spark.read.schema(FUNNEL_STAGING_SCHEMA).parquet(staging).join(touched, "event_date", "left_semi")
+    )
     events = staged.groupBy(*FN.EVENT_KEY_WITH_PLATFORM).agg(F.max("screen").alias("screen"))
     label = F.concat(F.col("event_name"), F.lit("-"), F.col("screen"))
     counts = (
