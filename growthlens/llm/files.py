@@ -28,7 +28,7 @@ def new_file(folder: str, suffix: str):
     """
     address = f"{folder}/{uuid.uuid4().hex}{suffix}"
     store, path = fs.FileSystem.from_uri(address)
-    with store.open_output_stream(path) as out:
+    with store.open_output_stream(path, compression=None) as out:
         yield out, address
 
 

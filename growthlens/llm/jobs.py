@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import language, leaks, mixing, pages, tokens, toxicity, warc
+from growthlens.llm import duplicates, language, leaks, mixing, neighbours, pages, substrings, tokens, toxicity, warc
 from growthlens.sources.tables import table_path
 
 
@@ -73,3 +73,21 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every web page as a WARC record, give each record its own gzip member, and read them all back."""
     written = warc.write_archives(_read(spark, data_dir, "pages"))
     return warc.read_archives(warc.normalise_archives(written), payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, searched among all."""
+    rows = _read(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies that each document belongs to; ``keep`` marks the one document to keep of each group."""
+    found = duplicates.near_duplicates(_read(spark, data_dir, "documents"))
+    return found.withColumn("keep", F.col("doc_id") == F.col("group_id"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that also occur elsewhere."""
+    found = substrings.remove_repeats(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

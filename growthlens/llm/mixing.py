@@ -144,3 +144,11 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
     return joined.join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select(
         F.col("d.id").alias(key), F.col("d.source").alias(source), "d.size", "t.source_size", "t.target",
         F.when(F.col("d.size") > 0, F.coalesce("c.copies", F.lit(0))).otherwise(0).alias("copies"))
+
+
+def take_mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it."""
+    taken = mix_sources(docs, text, source, key, seed).where("copies > 0").select(F.col(key).alias("_id"), F.col(source).alias("_of"), "copies").distinct()
+    worded = docs.where(word_count(F.col(text)) > 0)
+    joined = worded.join(taken, worded[key].eqNullSafe(F.col("_id")) & worded[source].eqNullSafe(F.col("_of")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)

@@ -52,8 +52,10 @@ def inflate(read: Callable[[int], bytes]) -> Iterator[bytes]:
     """Plain bytes of a gzip file of one or many members, some at a time."""
     member, data = zlib.decompressobj(_GZIP), read(CHUNK)
     while data:
-        yield member.decompress(data, CHUNK)
-        data = member.unconsumed_tail
+        yield (piece := member.decompress(data, CHUNK))
+        while len(piece) == CHUNK and not member.eof:
+            yield (piece := member.decompress(member.unconsumed_tail, CHUNK))
+        data = b""
         if member.eof:
             data = member.unused_data
             member = zlib.decompressobj(_GZIP)
