@@ -1,14 +1,8 @@
 """Identity stitching: devices and accounts seen together form one person.
 
 The graph has a node per distinct device and per distinct account and an edge
-per (device, account) pair that occurs in some row. Persons are connected
-components, found by min-label propagation with pointer jumping: every round
-each node takes the smallest label among itself and its neighbours, then the
-label of its label. Labels only decrease, so the loop stops when a round
-changes nothing; pointer jumping keeps the number of rounds near the
-logarithm of the component diameter. Each round is a pair of joins and
-aggregates on the edge list, and lineage is cut by checkpointing every round
-to the cluster's checkpoint folder.
+per (device, account) pair that occurs in some row. Persons are its connected
+components; a device never seen with an account is a person of its own.
 """
 
 from __future__ import annotations
@@ -16,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.sources.tables import storage_root
+from growthlens.operators.components import connected_components
 
 
 def _account_node(user_id) -> F.Column:
@@ -27,45 +21,6 @@ def _device_node(device) -> F.Column:
     return F.concat(F.lit("D:"), device)
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest node id) of every node.
-
-    ``edges`` has columns ``src, dst`` (undirected); ``nodes`` has ``node``.
-    """
-    spark = edges.sparkSession
-    storage_root(spark)  # makes sure a checkpoint folder is set
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = (
-            both.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("nlabel"))
-        )
-        hop = labels.join(from_neighbours, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-        )
-        jumped = (
-            hop.alias("h")
-            .join(hop.alias("p"), F.col("h.label") == F.col("p.node"), "left")
-            .select(
-                F.col("h.node").alias("node"),
-                F.col("h.old").alias("old"),
-                F.least(F.col("h.label"), F.coalesce(F.col("p.label"), F.col("h.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def stitch_identities(app_logs: DataFrame) -> DataFrame:
     """One row per device: the person's smallest account id, its devices and accounts."""
     devices = app_logs.select(F.col("user_pseudo_id").alias("device")).where(
@@ -77,17 +32,15 @@ def stitch_identities(app_logs: DataFrame) -> DataFrame:
         .distinct()
     )
     edges = pairs.select(_device_node(F.col("device")).alias("src"), _account_node(F.col("user_id")).alias("dst"))
-    nodes = devices.select(_device_node(F.col("device")).alias("node")).unionByName(
-        pairs.select(_account_node(F.col("user_id")).alias("node")).distinct()
+    labels = connected_components(edges)
+    node = _device_node(F.col("device"))
+    device_labels = devices.join(labels.withColumnRenamed("node", "dnode"), node == F.col("dnode"), "left").select(
+        "device", F.coalesce("component", node).alias("label")
     )
-    labels = connected_labels(edges, nodes)
-    device_labels = devices.join(
-        labels.withColumnRenamed("node", "dnode"), _device_node(F.col("device")) == F.col("dnode")
-    ).select("device", "label")
     account_labels = (
         pairs.select("user_id").distinct()
         .join(labels.withColumnRenamed("node", "anode"), _account_node(F.col("user_id")) == F.col("anode"))
-        .select("user_id", "label")
+        .select("user_id", F.col("component").alias("label"))
     )
     per_person = (
         device_labels.groupBy("label").agg(F.count(F.lit(1)).alias("devices"))

@@ -2,8 +2,7 @@
 
 Tables live as ``<data_dir>/<name>.parquet`` (a file or a folder of files).
 Jobs that write tables put them under :func:`storage_root`, which is the
-shared folder the cluster names in ``spark.checkpoint.dir``; a session without
-that setting gets one under its warehouse folder, as local runs and tests do.
+shared folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -58,20 +57,16 @@ def read_stream(
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs and streaming checkpoints.
+    """Shared folder for job outputs and checkpoints, as ``spark.checkpoint.dir`` names it.
 
-    Taken from ``spark.checkpoint.dir``; where the session has none, one is
-    set under the warehouse folder.
+    A session without that setting gets an error: any other folder could be
+    local to one machine, and the setting can only be given when the session is built.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_growthlens"
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("spark.checkpoint.dir is not set: name a folder that the driver and all executors share when building the session")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
