@@ -91,33 +91,39 @@ def _repeated(ranks: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
     return out
 
 
+def _squeeze(ranks: np.ndarray) -> bytes:
+    """Sorted ranks as differences, byte by byte, so that the shuffle's compression removes their empty upper bytes."""
+    return np.diff(ranks, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _spread(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8")[:, 0], dtype=np.uint64)
+
+
 def _send(part: int, ranks: np.ndarray) -> pa.Table:
     """Each distinct rank once, cut into buckets."""
     ranks = np.unique(ranks)
     bucket = (ranks >> np.uint64(56)).astype(np.int64)
     used, start = np.unique(bucket, return_index=True)
-    made = [r.tobytes() for r in np.split(ranks, start[1:])] if len(used) else []
+    made = [_squeeze(r) for r in np.split(ranks, start[1:])] if len(used) else []
     return pa.table([pa.array(used, pa.int64()), pa.array([part] * len(used), pa.int64()), pa.array(made, pa.binary())], names=["bucket", "part", "ranks"])
 
 
-def _joined(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
-
-
 def _shared(table: pa.Table) -> pa.Table:
     """Of one bucket, the ranks that more than one group has, for each group that has them."""
-    rows = [np.frombuffer(r, np.uint64) for r in table.column("ranks").to_pylist()]
+    rows = [_spread(r) for r in table.column("ranks").to_pylist()]
     every = np.sort(np.concatenate(rows))
     twice = np.unique(every[1:][every[1:] == every[:-1]])
     kept = []
     for r in rows:
         place = np.searchsorted(r, twice)
-        kept.append(twice[r[np.minimum(place, len(r) - 1)] == twice].tobytes())
+        kept.append(_squeeze(twice[r[np.minimum(place, len(r) - 1)] == twice]))
     return pa.table([table.column("bucket"), table.column("part"), pa.array(kept, pa.binary())], names=["bucket", "part", "ranks"])
 
 
 def _answers(table: pa.Table, step: int) -> np.ndarray:
-    return np.sort(_joined(table.filter(pa.compute.equal(table.column("step"), step)).column("ranks")))
+    rows = table.filter(pa.compute.equal(table.column("step"), step)).column("ranks").to_pylist()
+    return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_spread, rows)]))
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
