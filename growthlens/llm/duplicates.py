@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.frames import add_columns, saved, slices, text_bytes
@@ -23,7 +23,7 @@ from growthlens.operators.components import connected_components
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 16, 4
-SPREAD = 16
+FIRST_BANDS, SPREAD = 2, 4
 SLICE_BYTES = 2 << 20
 _STEP, _PLACE, _COPY = np.uint64(0xD1342543DE82EF95), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
@@ -121,17 +121,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     connected components of the links. Null texts are groups of their own;
     rows that share a key count as one document, and rows without a key get no group.
 
-    Within a band's bucket each document is first compared with one hashed
-    representative, never all pairs. Documents that stay apart meet ``SPREAD``
-    times as many other representatives in each further pass, until a pass
-    links nothing new.
+    All pairs of a bucket are never formed. The first pass compares each document
+    with one hashed representative of its buckets in ``FIRST_BANDS`` bands, which
+    joins most copies. Later passes take all bands, but only documents outside
+    their bucket's largest group, and let these meet ``SPREAD`` times as many
+    representatives each time, until a pass links nothing new.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     signed = saved(add_columns(rows.withColumn("digest", F.md5("text")), "bands array<bigint>", _band_keys, ["id", "digest"]), "dart-signatures")
     same = signed.where("id is not null and digest is not null")
     first = same.groupBy("digest").agg(F.min("id").alias("node"))
     copies = same.join(first, "digest").where("id <> node").select(F.col("id").alias("src"), F.col("node").alias("dst"))
-    banded = same.join(first, (same["digest"] == first["digest"]) & (same["id"] == first["node"])).select("node", F.explode("bands").alias("bucket")).distinct()
+    banded = same.join(first, (same["digest"] == first["digest"]) & (same["id"] == first["node"])).select("node", F.posexplode("bands").alias("band", "bucket")).distinct()
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = saved(banded.join(shared, "bucket"), "dart-buckets")
     wanted = members.select(F.col("node").alias("id")).distinct()
@@ -139,18 +140,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
 
     links, tested, labels, turn = None, None, None, 0
     while True:
-        now = members.withColumn("group", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
-        open_ = now.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
-        apart = now.join(open_, "bucket") if turn else now
+        if labels is None:
+            now = members.where(F.col("band") < FIRST_BANDS).withColumn("group", F.col("node"))
+        else:
+            now = members.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
+        main = now.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+            F.max(F.struct("n", "group")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        apart = now.join(main.select("bucket", F.col("main.group").alias("largest")), "bucket")
         seat = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(SPREAD**turn))
         lead = apart.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(F.xxhash64("node", F.lit(-turn)).alias("draw"), "node", "group")).alias("lead"))
-        pairs = apart.join(lead, "bucket").where(F.col("group") != F.col("lead.group")).select(
+        met = apart.where("group <> largest").join(lead, "bucket").where(F.col("group") != F.col("lead.group")).select("node", "lead").distinct()
+        place = F.row_number().over(Window.partitionBy("node").orderBy("lead"))
+        pairs = met.withColumn("place", place).where(F.col("place") <= SPREAD**turn).select(
             F.least("node", "lead.node").alias("src"), F.greatest("node", "lead.node").alias("dst")).distinct()
         pairs = pairs if tested is None else pairs.join(tested, ["src", "dst"], "left_anti")
         sides = pairs.join(cells.select(F.col("id").alias("src"), F.col("cells").alias("a")), "src").join(cells.select(F.col("id").alias("dst"), F.col("cells").alias("b")), "dst")
         compared = saved(add_columns(sides, "similarity double", _compare, ["src", "dst"]), "dart-pairs")
         new = compared.where(F.col("similarity") >= similar).select("src", "dst")
-        if new.isEmpty():
+        if turn and new.isEmpty():
             break
         tested = compared.select("src", "dst") if tested is None else tested.unionByName(compared.select("src", "dst"))
         links = new if links is None else links.unionByName(new)
