@@ -40,9 +40,10 @@ class LanguageModel:
 
 def codewords(n: int) -> np.ndarray:
     """Distinct codewords for ``n`` languages: every two-way split up to 5 languages, else seeded random splits."""
+    if n < 2:
+        return np.zeros((n, 0), np.float32)
     if n <= 5:
-        splits = [(1, *rest) for rest in product((1, -1), repeat=max(0, n - 1)) if -1 in rest]
-        return np.array(splits, np.float32).reshape(-1, n).T
+        return np.array([(1, *rest) for rest in product((1, -1), repeat=n - 1) if -1 in rest], np.float32).T
     bits, draw = 10 * int(np.ceil(np.log2(n))), np.random.default_rng(n)
     columns: list[np.ndarray] = []
     while len(columns) < bits or len(np.unique(np.stack(columns, 1), axis=0)) < n:
@@ -98,8 +99,7 @@ def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     languages = sorted(counts)
     codes = codewords(len(languages))
     if not codes.size:
-        bits = codes.shape[1] if codes.ndim == 2 else 0
-        return LanguageModel(languages, codes, np.zeros((1 << BITS, bits), np.float32), np.ones(bits), np.ones(bits))
+        return LanguageModel(languages, codes, np.zeros((1 << BITS, 0), np.float32), np.ones(0), np.ones(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / counts[k]))])
     chosen = rows.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).select("text", "lang")
 
