@@ -24,6 +24,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 16, 4
 FIRST_BANDS, SPREAD = 2, 4
+PROMISING = 0.6
 SLICE_BYTES = 2 << 20
 _STEP, _PLACE, _COPY = np.uint64(0xD1342543DE82EF95), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
@@ -77,15 +78,17 @@ def dart_signatures(cells: np.ndarray, text: np.ndarray, texts: int, size: int =
 def _band_keys(batch: pa.RecordBatch) -> list:
     data, offsets = text_bytes(batch.column("text"))
     made: list = []
+    short: list[bytes] = []
     for a, b in slices(offsets, SLICE_BYTES):
         cells, text, _ = weighted_shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
         signature = dart_signatures(cells, text, b - a).reshape(b - a, BANDS, ROWS)
+        short += [row.tobytes() for row in signature.astype(np.uint8).reshape(b - a, -1)]
         key = np.arange(1, BANDS + 1, dtype=np.uint64) * _COPY + np.zeros((b - a, 1), np.uint64)
         for r in range(ROWS):
             key = mix(key * _STEP + signature[:, :, r])
         worded = np.bincount(text, minlength=b - a) > 0
         made += [k if w else [] for k, w in zip(key.view(np.int64).tolist(), worded, strict=True)]
-    return [pa.array(made, pa.list_(pa.int64()))]
+    return [pa.array(made, pa.list_(pa.int64())), pa.array(short, pa.binary())]
 
 
 def _packed_cells(batch: pa.RecordBatch) -> list:
@@ -113,6 +116,12 @@ def _compare(batch: pa.RecordBatch) -> list:
     return [pa.array([similarity(a, b) for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True)], pa.float64())]
 
 
+def _agreement(batch: pa.RecordBatch) -> list:
+    """Share of signature coordinates that two texts have in common, by their lowest bytes."""
+    a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in "ab")
+    return [pa.array((a == b).mean(1))]
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similar: float = SIMILAR) -> DataFrame:
     """``(key, group_id)`` of each document; ``group_id`` is the smallest key of its group of near copies.
 
@@ -125,10 +134,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     with one hashed representative of its buckets in ``FIRST_BANDS`` bands, which
     joins most copies. Later passes take all bands, but only documents outside
     their bucket's largest group, and let these meet ``SPREAD`` times as many
-    representatives each time, until a pass links nothing new.
+    representatives each time, until a pass links nothing new. Pairs whose
+    signatures agree in less than ``PROMISING`` of their coordinates are left out
+    of the exact comparison; a pair at the limit falls below that once in 20,000.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    signed = saved(add_columns(rows.withColumn("digest", F.md5("text")), "bands array<bigint>", _band_keys, ["id", "digest"]), "dart-signatures")
+    signed = saved(add_columns(rows.withColumn("digest", F.md5("text")), "bands array<bigint>, sketch binary", _band_keys, ["id", "digest"]), "dart-signatures")
     same = signed.where("id is not null and digest is not null")
     first = same.groupBy("digest").agg(F.min("id").alias("node"))
     copies = same.join(first, "digest").where("id <> node").select(F.col("id").alias("src"), F.col("node").alias("dst"))
@@ -138,6 +149,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     wanted = members.select(F.col("node").alias("id")).distinct()
     cells = saved(add_columns(rows.where("text is not null").join(wanted, "id"), "cells binary", _packed_cells, ["id"]).dropDuplicates(["id"]), "dart-cells")
 
+    sketches = saved(signed.select("id", "sketch").join(wanted, "id").dropDuplicates(["id"]), "dart-sketches")
+
+    def beside(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        sides = [table.select(F.col("id").alias(end), F.col(column).alias(name)) for end, name in (("src", "a"), ("dst", "b"))]
+        return pairs.join(sides[0], "src").join(sides[1], "dst")
+
     links, tested, labels, turn = None, None, None, 0
     while True:
         if labels is None:
@@ -154,8 +171,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
         pairs = met.withColumn("place", place).where(F.col("place") <= SPREAD**turn).select(
             F.least("node", "lead.node").alias("src"), F.greatest("node", "lead.node").alias("dst")).distinct()
         pairs = pairs if tested is None else pairs.join(tested, ["src", "dst"], "left_anti")
-        sides = pairs.join(cells.select(F.col("id").alias("src"), F.col("cells").alias("a")), "src").join(cells.select(F.col("id").alias("dst"), F.col("cells").alias("b")), "dst")
-        compared = saved(add_columns(sides, "similarity double", _compare, ["src", "dst"]), "dart-pairs")
+        hopeful = add_columns(beside(pairs, sketches, "sketch"), "agreement double", _agreement, ["src", "dst"]).where(F.col("agreement") >= PROMISING)
+        compared = saved(add_columns(beside(hopeful.select("src", "dst"), cells, "cells"), "similarity double", _compare, ["src", "dst"]), "dart-pairs")
         new = compared.where(F.col("similarity") >= similar).select("src", "dst")
         if turn and new.isEmpty():
             break
