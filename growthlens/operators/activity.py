@@ -127,3 +127,24 @@ def cumulative_activity(logs: DataFrame) -> DataFrame:
     counts = logs.groupBy(USER, TEAM, DATE).agg(F.count(USER).alias("query_cnt"))
     w = _user_order(DATE, TEAM).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.withColumn("cumulative_cnt", F.sum("query_cnt").over(w))
+
+
+def _calendar_weeks(logs: DataFrame) -> DataFrame:
+    """Runs with a user and a date, and the Sunday that starts their week."""
+    dated = logs.where(F.col(USER).isNotNull() & F.col(DATE).isNotNull())
+    return dated.withColumn("week_start", F.date_sub(DATE, F.dayofweek(DATE) - 1))
+
+
+def calendar_week_leaders(logs: DataFrame) -> DataFrame:
+    """Users with the most runs per team and calendar week, ties kept; equal weeks of two years stay apart."""
+    counts = _calendar_weeks(logs).groupBy(USER, TEAM, "week_start").agg(F.count(F.lit(1)).alias("query_cnt"))
+    ranks = Window.partitionBy(TEAM, "week_start").orderBy(F.desc("query_cnt"))
+    return counts.withColumn("rk", F.rank().over(ranks).cast("bigint")).where("rk = 1")
+
+
+def calendar_week_before(logs: DataFrame) -> DataFrame:
+    """Each user's runs per active calendar week and in the week just before it, 0 if there were none."""
+    counts = _calendar_weeks(logs).groupBy(USER, "week_start").agg(F.count(F.lit(1)).alias("query_cnt"))
+    last = Window.partitionBy(USER).orderBy("week_start")
+    before = F.when(F.lag("week_start").over(last) == F.date_sub("week_start", 7), F.lag("query_cnt").over(last))
+    return counts.withColumn("week_before_query_cnt", F.coalesce(before, F.lit(0)).cast("bigint"))

@@ -92,17 +92,16 @@ def open_funnel(
     end: dt.date,
     by: Sequence[str] = ("event_date",),
     steps: Sequence[tuple[str, str]] = DEFAULT_STEPS,
-    approx_rsd: float | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Distinct devices per step (and per ``by`` columns); steps counted independently.
 
-    With ``approx_rsd`` the count is an estimate (column ``cnt_estimate``:
-    exact below 1,000 devices, HyperLogLog++ above) instead of an exact
-    distinct count (``cnt``).
+    With ``approximate`` the count is a sketch's estimate (``cnt_estimate``)
+    instead of an exact distinct count (``cnt``).
     """
     ev = funnel_events(app_logs, start, end, steps)
     group = [*by, "screen_view", "step_number"]
-    if approx_rsd is None:
+    if not approximate:
         # Reduce to distinct (group, device) first: a partial aggregate that
         # also collapses a very active device before the count.
         return (
@@ -111,7 +110,7 @@ def open_funnel(
         )
     from growthlens.operators.sketches import approx_distinct
 
-    return approx_distinct(ev, group, "user_pseudo_id", "cnt_estimate", approx_rsd)
+    return approx_distinct(ev, group, "user_pseudo_id", "cnt_estimate")
 
 
 def step_conversion(

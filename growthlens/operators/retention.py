@@ -191,15 +191,14 @@ def new_vs_returning(days: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active(app_logs: DataFrame, rsd: float = 0.01, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Estimated distinct devices per local date: exact below 1,000 devices,
-    HyperLogLog++ with relative standard deviation ``rsd`` above."""
+def approx_daily_active(app_logs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Distinct devices per local date, estimated from one sketch per date."""
     from growthlens.operators.sketches import approx_distinct
 
     rows = app_logs.where(F.col("event_timestamp").isNotNull()).select(
         local_date("event_timestamp", tz).alias("local_date"), "user_pseudo_id"
     )
-    return approx_distinct(rows, ["local_date"], "user_pseudo_id", "active_users_estimate", rsd)
+    return approx_distinct(rows, ["local_date"], "user_pseudo_id", "active_users_estimate")
 
 
 def day_n_retention_by_platform(app_logs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -70,33 +70,12 @@ def relative_quantiles(
     )
 
 
-def approx_distinct(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Per group of ``by``: estimated number of distinct non-NULL ``value``s.
+def approx_distinct(df: DataFrame, by: Sequence[str], value: str, out: str, precision: int = 14) -> DataFrame:
+    """Per group of ``by`` (NULL groups included): estimated number of distinct non-NULL ``value``s.
 
-    Groups with fewer than ``exact_below`` distinct values are counted
-    exactly from their smallest value hashes: a rank filter that Spark also
-    applies before the shuffle (for limits up to its window-group-limit
-    threshold, 1,000 by default), so at most that many hashes per group
-    leave each task. Larger groups use HyperLogLog++ with relative standard
-    deviation ``rsd``, which is accurate in that range. Both parts are
-    aggregates, so no group's values are ever collected, and the result does
-    not depend on row order or partitioning.
+    One HyperLogLog sketch of ``2**precision`` registers per group, merged from
+    map-side sketches: a relative standard error of about ``0.83 / 2**(precision / 2)``
+    (0.65 % by default), exact in practice for small groups.
     """
-    rows = df.where(F.col(value).isNotNull()).select(*by, F.xxhash64(F.col(value)).alias("_h"))
-    w = Window.partitionBy(*by).orderBy("_h")
-    small = (
-        rows.withColumn("_r", F.dense_rank().over(w))
-        .where(F.col("_r") <= exact_below)
-        .groupBy(*by)
-        .agg(F.count_distinct("_h").alias("_m"))
-    )
-    sketch = rows.groupBy(*by).agg(F.approx_count_distinct("_h", rsd).alias("_hll"))
-    est = F.when(F.col("_m") < exact_below, F.col("_m")).otherwise(F.col("_hll")).cast("double")
-    return small.join(sketch, list(by)).select(*by, est.alias(out))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)).cast("double")
+    return df.where(F.col(value).isNotNull()).groupBy(*by).agg(estimate.alias(out))

@@ -9,6 +9,21 @@ from growthlens.sources import read_table
 
 WEEK_SQL = "CAST(strftime(query_date, '%U') AS BIGINT)"
 
+CALENDAR_WEEK_LEADERS_SQL = """
+WITH counts AS (
+    SELECT "user", team, query_date - CAST(dayofweek(query_date) AS INTEGER) AS week_start, count(*) AS query_cnt
+    FROM query_logs WHERE "user" IS NOT NULL AND query_date IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY team, week_start ORDER BY query_cnt DESC) AS BIGINT) AS rk FROM counts QUALIFY rk = 1
+"""
+
+CALENDAR_WEEK_BEFORE_SQL = """
+WITH counts AS (
+    SELECT "user", query_date - CAST(dayofweek(query_date) AS INTEGER) AS week_start, count(*) AS query_cnt
+    FROM query_logs WHERE "user" IS NOT NULL AND query_date IS NOT NULL GROUP BY ALL)
+SELECT a.*, coalesce(b.query_cnt, 0) AS week_before_query_cnt
+FROM counts a LEFT JOIN counts b ON a."user" = b."user" AND b.week_start = a.week_start - 7
+"""
+
 ACTIVITY_TOTAL_PER_USER_SQL = """
 SELECT "user", team, query_date,
        CAST(count(query_date) OVER (PARTITION BY "user") AS BIGINT) AS total_query_cnt
@@ -128,3 +143,13 @@ def previous_week_activity_windowed(spark: SparkSession, data_dir: str) -> DataF
 def cumulative_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily runs per analyst and team with the running total over days."""
     return A.cumulative_activity(_logs(spark, data_dir))
+
+
+def calendar_week_team_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most active analysts per team and calendar week, ties kept."""
+    return A.calendar_week_leaders(_logs(spark, data_dir))
+
+
+def activity_calendar_week_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each analyst's runs per calendar week beside those of the week just before."""
+    return A.calendar_week_before(_logs(spark, data_dir))

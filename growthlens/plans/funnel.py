@@ -207,7 +207,7 @@ def funnel_ordered_session(spark: SparkSession, data_dir: str, start: dt.date =
 
 def approx_funnel_daily(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Daily open funnel with device estimates (exact below 1,000 devices, about 2% error above)."""
-    return open_funnel(_logs(spark, data_dir), start, end, by=("event_date",), approx_rsd=0.02)
+    return open_funnel(_logs(spark, data_dir), start, end, by=("event_date",), approximate=True)
 
 
 def funnel_weekly_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:

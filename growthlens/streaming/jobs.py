@@ -132,27 +132,40 @@ def funnel_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         .groupBy("event_date", "screen_view", "step_number")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    write_table(counts, f"{out_dir}/result", partition_by=["event_date"], dynamic=True)
+    # A row without a step replaces a date whose last step has gone.
+    emptied = touched.select(
+        "event_date", F.lit(None).cast("string").alias("screen_view"), F.lit(None).cast(counts.schema["step_number"].dataType).alias("step_number"),
+        F.lit(0).cast("bigint").alias("cnt"),
+    )
+    write_table(counts.unionByName(emptied), f"{out_dir}/result", partition_by=["event_date"], dynamic=True)
 
 
 def start_funnel_daily_stream(
     spark: SparkSession, source: str, out_dir: str, processing_time: str | None = None
 ):
-    """Start keeping the daily open funnel in ``<out_dir>/result``; returns the StreamingQuery."""
+    """Start keeping the daily open funnel in ``<out_dir>/result``; returns the StreamingQuery.
+
+    Each date also has a row without a step; :func:`funnel_result` reads the table without these.
+    """
     events = read_stream(spark, source, "app_logs")
     writer = events.writeStream.foreachBatch(lambda df, i: funnel_batch(df, i, out_dir))
     return _start(writer, f"{out_dir}/_checkpoint", processing_time)
 
 
+def funnel_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The daily open funnel that the stream keeps in ``out_dir``."""
+    return spark.read.schema("screen_view string, step_number bigint, cnt bigint, event_date date").parquet(
+        f"{out_dir}/result"
+    ).where(F.col("step_number").isNotNull()).select("event_date", "screen_view", "step_number", "cnt")
+
+
 def funnel_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open funnel kept current as events arrive (drains the input, then returns it)."""
     out = job_output_dir(spark, "funnel_daily_stream", data_dir)
     _drain(start_funnel_daily_stream(spark, data_dir, out))
     if not _exists(spark, f"{out}/result"):
         return FN.open_funnel(spark.createDataFrame([], SCHEMAS["app_logs"]), START, END)
-    return spark.read.schema(
-        "screen_view string, step_number bigint, cnt bigint, event_date date"
-    ).parquet(f"{out}/result").select("event_date", "screen_view", "step_number", "cnt")
+    return funnel_result(spark, out)
 
 
 # --- daily active users and hourly volume (state store) ---------------------
@@ -189,6 +202,10 @@ def daily_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("local_date date, active_users bigint").parquet(f"{out}/result")
 
 
+# Seoul keeps a whole-hour offset, so its hours start where the epoch's do.
+HOUR_MICROS = 3_600_000_000
+
+
 def start_hourly_event_counts_stream(
     spark: SparkSession, source: str, out_dir: str, processing_time: str | None = None
 ):
@@ -197,7 +214,7 @@ def start_hourly_event_counts_stream(
     counts = (
         events.where(F.col("event_timestamp").isNotNull())
         .select(
-            F.date_trunc("hour", local_datetime("event_timestamp")).cast("timestamp_ntz").alias("hour_start"),
+            local_datetime(F.col("event_timestamp") - F.pmod("event_timestamp", F.lit(HOUR_MICROS))).alias("hour_start"),
             "event_name",
         )
         .groupBy("hour_start", "event_name")

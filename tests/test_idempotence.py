@@ -38,8 +38,7 @@ def test_replayed_funnel_batch_keeps_counts(spark, odd_dir):
     jobs.funnel_batch(first, 0, out)
     jobs.funnel_batch(second, 1, out)
     jobs.funnel_batch(second, 1, out)
-    result = spark.read.schema("screen_view string, step_number bigint, cnt bigint, event_date date").parquet(
-        f"{out}/result").select("event_date", "screen_view", "step_number", "cnt")
+    result = jobs.funnel_result(spark, f"{out}")
     assert_same(result, funnel.FUNNEL_DAILY_SQL, odd_dir)
 
 

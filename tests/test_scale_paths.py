@@ -129,18 +129,18 @@ def test_identity_matches_union_find_on_chains(spark):
     assert got == _union_find(pairs, devices)
 
 
-def test_approx_distinct_exact_small_and_close_large(spark):
+def test_approx_distinct_close_and_keeps_null_groups(spark):
     from growthlens.operators.sketches import approx_distinct
 
-    # Group 0 has 50,000 distinct values, group 1 has 999 (counted exactly).
+    # Group 0 has 50,000 distinct values, group 1 has 999, the NULL group 3.
     big = spark.range(0, 100_000).select(F.lit(0).alias("g"), (F.col("id") % 50_000).alias("v"))
     small = spark.range(0, 5_000).select(F.lit(1).alias("g"), (F.col("id") % 999).alias("v"))
-    df = big.unionByName(small)
+    none = spark.range(0, 3).select(F.lit(None).cast("int").alias("g"), F.col("id").alias("v"))
+    df = big.unionByName(small).unionByName(none)
     est = {r["g"]: r["n"] for r in approx_distinct(df, ["g"], "v", "n").collect()}
-    assert est[1] == 999.0
+    assert abs(est[1] - 999) <= 0.02 * 999
+    assert round(est[None]) == 3
     assert abs(est[0] - 50_000) <= 0.05 * 50_000
-    plan = approx_distinct(df, ["g"], "v", "n")._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
 
 
 def test_neighbors_with_large_copy_groups(spark):

@@ -53,6 +53,8 @@ CHECKS = [
     (activity.previous_week_activity, activity.PREVIOUS_WEEK_ACTIVITY_SQL),
     (activity.previous_week_activity_windowed, activity.PREVIOUS_WEEK_ACTIVITY_WINDOWED_SQL),
     (activity.cumulative_daily_activity, activity.CUMULATIVE_DAILY_ACTIVITY_SQL),
+    (activity.calendar_week_team_leaders, activity.CALENDAR_WEEK_LEADERS_SQL),
+    (activity.activity_calendar_week_before, activity.CALENDAR_WEEK_BEFORE_SQL),
     (visits.next_visits, visits.NEXT_VISITS_SQL),
     (visits.next_and_previous_visits, visits.NEXT_AND_PREVIOUS_VISITS_SQL),
     (visits.next_visits_first_1000, visits.NEXT_VISITS_FIRST_1000_SQL),

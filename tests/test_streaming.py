@@ -70,6 +70,5 @@ def test_continuous_funnel_stream_follows_arriving_files(spark, odd_dir):
         query.processAllAvailable()
     finally:
         query.stop()
-    result = spark.read.schema("screen_view string, step_number bigint, cnt bigint, event_date date").parquet(
-        f"{root}/out/result").select("event_date", "screen_view", "step_number", "cnt")
+    result = jobs.funnel_result(spark, f"{root}/out")
     assert_same(result, funnel.FUNNEL_DAILY_SQL, f"{root}/data")
