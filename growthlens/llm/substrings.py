@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +122,7 @@ def _shared(table: pa.Table) -> pa.Table:
 
 
 def _answers(table: pa.Table, step: int) -> np.ndarray:
-    rows = table.filter(pa.compute.equal(table.column("step"), step)).column("ranks").to_pylist()
+    rows = table.filter(pc.equal(table.column("step"), step)).column("ranks").to_pylist()
     return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_spread, rows)]))
 
 

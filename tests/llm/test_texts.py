@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from growthlens.llm import duplicates, language, leaks, pages, substrings, toxicity
 
