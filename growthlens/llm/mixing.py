@@ -134,7 +134,7 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
     units = sized.where("size > 0").groupBy("id", "source").agg(F.sum("size").alias("size"))
     units = units.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
         "id", "source", "size", (F.col("size") * F.col("documents") > F.col("source_size")).alias("large"))
-    large = saved(draw_copies(units.where("large"), targets.select("source", "documents", (F.col("target") / F.col("source_size")).alias("rate")), seed), "mix-large")
+    large = saved(draw_copies(units.where("large"), targets.where("source_size > 0").select("source", "documents", (F.col("target") / F.col("source_size")).alias("rate")), seed), "mix-large")
     drawn = units.alias("u").join(large.alias("c"), F.col("u.id").eqNullSafe(F.col("c.id")) & F.col("u.source").eqNullSafe(F.col("c.source")), "left").groupBy("u.source").agg(
         F.sum(F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"), F.sum(F.when(~F.col("large"), F.col("size"))).alias("rest"))
     left = targets.alias("t").join(drawn.alias("w"), F.col("t.source").eqNullSafe(F.col("w.source"))).where("rest > 0").select(

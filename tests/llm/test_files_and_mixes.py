@@ -117,3 +117,11 @@ def test_pipeline_runs_all_stages(spark, small_dir):
         assert kept.columns == docs.columns, name
     assert corpus_pipeline.run(spark, small_dir).where("n_tokens > 0").count() > 0
     assert docs.where(F.col("doc_id").isNull()).count() == 0
+
+
+def test_a_source_without_words_is_taken_zero_times(spark):
+    rows = [(k, "some words of a text", "full") for k in range(20)] + [(20, None, "empty"), (21, "", "empty"), (22, "  ", "empty")]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert len(got) == len(rows)
+    assert all((r["copies"], r["source_size"], r["target"]) == (0, 0, 0) for r in got if r["source"] == "empty")
+    assert sum(r["copies"] for r in got) == 30
