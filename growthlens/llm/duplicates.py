@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.frames import add_columns, saved, slices, text_bytes
@@ -25,6 +25,7 @@ SIMILAR = 0.8
 BANDS, ROWS = 16, 4
 FIRST_BANDS, SPREAD = 2, 4
 PROMISING = 0.6
+BLOCK = 256
 SLICE_BYTES = 2 << 20
 _STEP, _PLACE, _COPY = np.uint64(0xD1342543DE82EF95), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
@@ -122,6 +123,74 @@ def _agreement(batch: pa.RecordBatch) -> list:
     return [pa.array((a == b).mean(1))]
 
 
+def _promising(batch: pa.RecordBatch, best: bool) -> list:
+    """For each block, the pairs of an outside and any document of other groups whose signatures agree, by their lowest bytes.
+
+    With ``best``, only the pair that agrees most for each outside document.
+    """
+    blocks = batch.column("block")
+    rows, ends = blocks.flatten(), np.append(0, np.cumsum(blocks.value_lengths().to_numpy(zero_copy_only=False)))
+    outside, node, group = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("outside", "node", "group"))
+    sketch = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
+    made: list = []
+    for x, y in zip(ends[:-1], ends[1:], strict=True):
+        left, right = np.flatnonzero(outside[x:y]) + x, np.flatnonzero(~outside[x:y]) + x
+        agree = np.count_nonzero(sketch[left][:, None] == sketch[right], axis=2)
+        agree[group[left][:, None] == group[right]] = 0
+        if best and agree.size:
+            agree[agree < agree.max(1)[:, None]] = 0
+        i, j = np.nonzero(agree >= PROMISING * BANDS * ROWS)
+        if best:
+            i, nth = np.unique(i, return_index=True)
+            j = j[nth]
+        one, other = node[left[i]], node[right[j]]
+        made.append(np.stack((np.minimum(one, other), np.maximum(one, other)), 1))
+    found = np.concatenate(made)
+    pairs = pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["src", "dst"])
+    return [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(m) for m in made])), pa.int32()), pairs)]
+
+
+def _apart(members: DataFrame) -> DataFrame:
+    """``members`` of buckets with several groups, with the ``largest`` group, and how many rows are in all and ``out`` of that group."""
+    sizes = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    return members.join(sizes.select("bucket", F.col("main.group").alias("largest"), "total", (F.col("total") - F.col("main.n")).alias("out")), "bucket")
+
+
+def _led(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each document outside its bucket's largest group with a few hashed representatives of the bucket."""
+    apart = _apart(members)
+    seat = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(SPREAD**turn))
+    lead = apart.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(F.xxhash64("node", F.lit(-turn)).alias("draw"), "node", "group")).alias("lead"))
+    met = apart.where("group <> largest").join(lead, "bucket").where(F.col("group") != F.col("lead.group")).select("node", "lead").distinct()
+    place = F.row_number().over(Window.partitionBy("node").orderBy("lead"))
+    return met.withColumn("place", place).where(F.col("place") <= SPREAD**turn).select(
+        F.least("node", "lead.node").alias("src"), F.greatest("node", "lead.node").alias("dst")).distinct()
+
+
+def _all_apart(members: DataFrame, sketches: DataFrame, best: bool) -> DataFrame:
+    """Every pair of documents of different groups that share a bucket and whose signatures agree; with ``best``, the closest in each block.
+
+    At least one of the two is outside the bucket's largest group. Blocks of
+    outside documents meet blocks of all documents, so no task holds a whole
+    bucket and only promising pairs become rows.
+    """
+    def blocks(rows: str) -> Column:
+        return F.ceil(F.col(rows) / F.lit(BLOCK)).cast("int")
+
+    def met(outside: bool) -> Column:
+        """The blocks in which a document stands on one side: its own place there, every place on the other side."""
+        own, other = ("out", "total") if outside else ("total", "out")
+        place = F.pmod(F.xxhash64("node", F.lit(own)), blocks(own)).cast("int")
+        return F.transform(F.sequence(F.lit(0), blocks(other) - 1), lambda k: F.struct(
+            F.lit(outside).alias("outside"), (place if outside else k).alias("x"), (k if outside else place).alias("y")))
+
+    sides = F.when(F.col("group") != F.col("largest"), F.concat(met(True), met(False))).otherwise(met(False))
+    placed = _apart(members).join(sketches.withColumnRenamed("id", "node"), "node").select("bucket", "node", "group", "sketch", F.inline(sides))
+    dealt = placed.groupBy("bucket", "x", "y").agg(F.collect_list(F.struct("outside", "node", "group", "sketch")).alias("block"))
+    return add_columns(dealt, "pairs array<struct<src: bigint, dst: bigint>>", lambda batch: _promising(batch, best), []).select(F.inline("pairs")).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similar: float = SIMILAR) -> DataFrame:
     """``(key, group_id)`` of each document; ``group_id`` is the smallest key of its group of near copies.
 
@@ -130,13 +199,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     connected components of the links. Null texts are groups of their own;
     rows that share a key count as one document, and rows without a key get no group.
 
-    All pairs of a bucket are never formed. The first pass compares each document
-    with one hashed representative of its buckets in ``FIRST_BANDS`` bands, which
-    joins most copies. Later passes take all bands, but only documents outside
-    their bucket's largest group, and let these meet ``SPREAD`` times as many
-    representatives each time, until a pass links nothing new. Pairs whose
-    signatures agree in less than ``PROMISING`` of their coordinates are left out
-    of the exact comparison; a pair at the limit falls below that once in 20,000.
+    Two joining passes compare documents with hashed representatives of their
+    buckets, in ``FIRST_BANDS`` bands and then in all, and a third with their
+    closest bucket members, so that large groups come together. The last pass then tests every pair that shares a
+    bucket and is not in one group yet. Pairs whose signatures agree in less than
+    ``PROMISING`` of their coordinates are left out of the exact comparison; a
+    pair at the limit falls below that once in 20,000.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     signed = saved(add_columns(rows.withColumn("digest", F.md5("text")), "bands array<bigint>, sketch binary", _band_keys, ["id", "digest"]), "dart-signatures")
@@ -155,30 +223,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
         sides = [table.select(F.col("id").alias(end), F.col(column).alias(name)) for end, name in (("src", "a"), ("dst", "b"))]
         return pairs.join(sides[0], "src").join(sides[1], "dst")
 
-    links, tested, labels, turn = None, None, None, 0
-    while True:
-        if labels is None:
+    edges = None
+    for turn in range(4):
+        if edges is None:
             now = members.where(F.col("band") < FIRST_BANDS).withColumn("group", F.col("node"))
         else:
-            now = members.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
-        main = now.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
-            F.max(F.struct("n", "group")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        apart = now.join(main.select("bucket", F.col("main.group").alias("largest")), "bucket")
-        seat = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(SPREAD**turn))
-        lead = apart.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(F.xxhash64("node", F.lit(-turn)).alias("draw"), "node", "group")).alias("lead"))
-        met = apart.where("group <> largest").join(lead, "bucket").where(F.col("group") != F.col("lead.group")).select("node", "lead").distinct()
-        place = F.row_number().over(Window.partitionBy("node").orderBy("lead"))
-        pairs = met.withColumn("place", place).where(F.col("place") <= SPREAD**turn).select(
-            F.least("node", "lead.node").alias("src"), F.greatest("node", "lead.node").alias("dst")).distinct()
-        pairs = pairs if tested is None else pairs.join(tested, ["src", "dst"], "left_anti")
-        hopeful = add_columns(beside(pairs, sketches, "sketch"), "agreement double", _agreement, ["src", "dst"]).where(F.col("agreement") >= PROMISING)
-        compared = saved(add_columns(beside(hopeful.select("src", "dst"), cells, "cells"), "similarity double", _compare, ["src", "dst"]), "dart-pairs")
-        new = compared.where(F.col("similarity") >= similar).select("src", "dst")
-        if turn and new.isEmpty():
-            break
-        tested = compared.select("src", "dst") if tested is None else tested.unionByName(compared.select("src", "dst"))
-        links = new if links is None else links.unionByName(new)
-        labels, turn = connected_components(links), turn + 1
-    edges = copies if labels is None else copies.unionByName(labels.select(F.col("node").alias("src"), F.col("component").alias("dst")))
-    groups = connected_components(edges)
+            now = members.join(connected_components(edges), "node", "left").withColumn("group", F.coalesce("component", "node"))
+        now = now.select("bucket", "node", "group")
+        if turn < 2:
+            agreeing = add_columns(beside(_led(now, turn), sketches, "sketch"), "agreement double", _agreement, ["src", "dst"])
+            pairs = agreeing.where(F.col("agreement") >= PROMISING).select("src", "dst")
+        else:
+            pairs = _all_apart(now, sketches, best=turn == 2)
+        compared = add_columns(beside(pairs, cells, "cells"), "similarity double", _compare, ["src", "dst"])
+        new = saved(compared.where(F.col("similarity") >= similar).select("src", "dst"), "dart-links")
+        edges = new if edges is None else edges.unionByName(new)
+    groups = connected_components(copies.unionByName(edges))
     return signed.select("id").join(groups, F.col("id") == F.col("node"), "left").select(F.col("id").alias(key), F.coalesce("component", "id").alias("group_id"))

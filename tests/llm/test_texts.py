@@ -161,3 +161,25 @@ def test_page_text_of_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>"), (4, "<article><p>cut &amp; sh"), (5, "plain"), (6, "<p" * 500)]
     got = {r["page_id"]: r["text"] for r in pages.extract_pages(spark.createDataFrame(rows, "page_id bigint, html string")).collect()}
     assert got[1] == got[2] == got[3] == "" and got[4] == "cut & sh" and got[5] == "plain"
+
+
+def test_near_copies_are_found_inside_a_family_of_one_template(spark):
+    """Made-up texts that share a long template: five pairs of near copies among many that are not similar enough, and many lone pairs."""
+    draw = random.Random(11)
+    template, rows, pairs = prose(draw, 130).split(), [], []
+
+    def add(words: list[str]) -> int:
+        rows.append((len(rows), " ".join(words), None, None, None))
+        return len(rows) - 1
+
+    for k in range(60):
+        text = template + prose(draw, 60).split()
+        one = add(text)
+        if k < 5:
+            pairs.append((one, add([*text[:-2], "other", "end"])))
+    for _ in range(60):
+        text = prose(draw, 100).split()
+        pairs.append((add(text), add([*text[:50], "changed", *text[51:]])))
+    got = {r["doc_id"]: r["group_id"] for r in duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [p for p in pairs if got[p[0]] != got[p[1]]] == []
+    assert len(set(got.values())) == len(rows) - len(pairs)
