@@ -27,6 +27,8 @@ STOP_WORDS = frozenset(
 )
 # Elements whose text is never shown as prose.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video select option button textarea datalist".split())
+# Elements that may stand in the head; anything else ends it, as its end tag may be left out.
+HEAD_PARTS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # Elements that hold the page's frame rather than its article.
 FRAME = frozenset("nav footer aside form menu dialog header".split())
 # Words of class, id and role values that mark such parts.
@@ -70,6 +72,8 @@ class _Blocks(HTMLParser):
         self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD_PARTS and self.open and self.open[-1][0] == "head":
+            self.open.pop()
         if tag in BLOCKS:
             self.end_block()
             if self.open and self.open[-1][0] == "p":
@@ -109,6 +113,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         tags = [t for t, _ in self.open]
         if not HIDDEN.isdisjoint(tags):
             return

@@ -183,3 +183,8 @@ def test_near_copies_are_found_inside_a_family_of_one_template(spark):
     got = {r["doc_id"]: r["group_id"] for r in duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
     assert [p for p in pairs if got[p[0]] != got[p[1]]] == []
     assert len(set(got.values())) == len(rows) - len(pairs)
+
+
+def test_page_head_may_be_left_open():
+    for start in ("<body><p>", "<p>", "<span>", ""):
+        assert pages.main_text(f"<html><head><title>Title</title><meta charset=utf-8>\n{start}The text of the page.") == "The text of the page."
