@@ -9,7 +9,6 @@ where a page marks its article, only blocks of the article are candidates.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -31,11 +30,13 @@ HIDDEN = frozenset("script style noscript template head title svg math iframe ob
 HEAD_PARTS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # Elements that hold the page's frame rather than its article.
 FRAME = frozenset("nav footer aside form menu dialog header".split())
-# Words of class, id and role values that mark such parts.
+# Whole class, id and role names that mark such parts, with "-" for "_".
 FRAME_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts adbox banner breadcrumb breadcrumbs comment comments commentlist complementary contentinfo cookie cookies consent "
     "disqus footer form gdpr header masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination popup "
-    "promo promoted promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split()
+    "promo promoted promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets "
+    "ad-banner ad-container ad-slot ad-unit comment-list comments-area cookie-banner cookie-bar cookie-consent cookie-notice main-nav nav-menu related-articles related-posts "
+    "share-buttons sidebar-left sidebar-right site-footer site-header site-nav site-navigation social-links social-share widget-area".split()
 )
 # Elements that start and end a block of text.
 BLOCKS = frozenset(
@@ -85,16 +86,17 @@ class _Blocks(HTMLParser):
         if tag in SIBLINGS and self.open and self.open[-1][0] in SIBLINGS[tag]:
             self.open.pop()
         if tag not in VOID:
-            self.open.append((tag, tag in FRAME or self.named_frame(tag, attrs)))
+            self.open.append((tag, tag in FRAME or self.marked_frame(tag, attrs)))
 
-    @staticmethod
-    def named_frame(tag: str, attrs: list) -> bool:
+    def marked_frame(self, tag: str, attrs: list) -> bool:
+        """Whether attributes mark a part of the frame; names never mark an outermost article, only one inside it, such as a comment."""
         if tag in ("html", "body", "main"):
             return False
+        named = tag != "article" or any(t == "article" for t, _ in self.open)
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
-            if name in ("class", "id", "role") and value and FRAME_NAMES.intersection(re.split(r"[^a-z]+", value.lower())):
+            if named and name in ("class", "id", "role") and value and FRAME_NAMES.intersection(value.lower().replace("_", "-").split()):
                 return True
         return False
 
@@ -148,7 +150,7 @@ def decide(block: Block) -> bool | None:
         return False
     density = sum(w.strip(".,;:!?()\"'»«") in STOP_WORDS for w in words) / len(words)
     if len(block.text) >= LONG_CHARS:
-        return True if density >= STOP_LOW else (None if block.article else False)
+        return True if density >= STOP_LOW else None
     return True if density >= STOP_HIGH and len(words) >= 10 else None
 
 
@@ -163,6 +165,8 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in blocks if not b.framed_outside] or blocks
     blocks = [b for b in blocks if b.article] or blocks
     labels = [decide(b) for b in blocks]
+    if True not in labels:  # perhaps a language without known stop words: long blocks are the main text
+        labels = [True if x is None and len(b.text) >= LONG_CHARS else x for x, b in zip(labels, blocks, strict=True)]
     decided = [k for k, x in enumerate(labels) if x is not None]
     kept, after = [], 0
     for k, block in enumerate(blocks):

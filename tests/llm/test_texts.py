@@ -188,3 +188,10 @@ def test_near_copies_are_found_inside_a_family_of_one_template(spark):
 def test_page_head_may_be_left_open():
     for start in ("<body><p>", "<p>", "<span>", ""):
         assert pages.main_text(f"<html><head><title>Title</title><meta charset=utf-8>\n{start}The text of the page.") == "The text of the page."
+
+
+def test_page_parts_are_judged_by_whole_names_and_in_any_language():
+    assert pages.main_text(f"<article class='post category-social'><p>{STORY}</p></article>") == STORY
+    assert pages.main_text(f"<article class='social'><div class='post-header'><h1>Title</h1></div><p>{STORY}</p><article class='comment'><p>{STORY}</p></article></article>") == f"Title\n{STORY}"
+    russian = "Вчера вечером жители города собрались возле старого моста, чтобы обсудить будущее набережной. " * 3
+    assert pages.main_text(f"<div><a href=x>Главная страница</a></div><div><p>{russian}</p></div>") == russian.strip()
