@@ -6,7 +6,8 @@ land early enough count, and for each coordinate of the signature the earliest
 dart is kept. Only about as many darts as the signature needs are looked at,
 however long the text. Two documents agree in a coordinate as often as their
 weighted sets overlap, so documents that agree in a whole band are compared
-exactly, and linked from a similarity of 0.8.
+exactly, and linked from a similarity of 0.8. A second signature, in which every
+shingle counts once, does the same for texts that repeat whole passages.
 """
 
 from __future__ import annotations
@@ -77,18 +78,27 @@ def dart_signatures(cells: np.ndarray, text: np.ndarray, texts: int, size: int =
 
 
 def _band_keys(batch: pa.RecordBatch) -> list:
+    """Keys of each text's bands, and the lowest bytes of its two signatures.
+
+    The second signature counts every shingle once. Only texts that repeat a
+    shingle have one of their own, and only its differing bands add keys.
+    """
     data, offsets = text_bytes(batch.column("text"))
     made: list = []
     short: list[bytes] = []
     for a, b in slices(offsets, SLICE_BYTES):
-        cells, text, _ = weighted_shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-        signature = dart_signatures(cells, text, b - a).reshape(b - a, BANDS, ROWS)
+        cells, text, once = weighted_shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        weighted = dart_signatures(cells, text, b - a)
+        repeats = np.bincount(text[~once], minlength=b - a) > 0
+        single = once & repeats[text]
+        plain = np.where(repeats[:, None], dart_signatures(cells[single], text[single], b - a), weighted)
+        signature = np.stack((weighted, plain), 1).reshape(b - a, 2, BANDS, ROWS)
         short += [row.tobytes() for row in signature.astype(np.uint8).reshape(b - a, -1)]
-        key = np.arange(1, BANDS + 1, dtype=np.uint64) * _COPY + np.zeros((b - a, 1), np.uint64)
+        key = np.arange(1, BANDS + 1, dtype=np.uint64) * _COPY + np.zeros((b - a, 2, 1), np.uint64)
         for r in range(ROWS):
-            key = mix(key * _STEP + signature[:, :, r])
+            key = mix(key * _STEP + signature[:, :, :, r])
         worded = np.bincount(text, minlength=b - a) > 0
-        made += [k if w else [] for k, w in zip(key.view(np.int64).tolist(), worded, strict=True)]
+        made += [k + [q for p, q in zip(k, once_each, strict=True) if p != q] if w else [] for (k, once_each), w in zip(key.view(np.int64).tolist(), worded, strict=True)]
     return [pa.array(made, pa.list_(pa.int64())), pa.array(short, pa.binary())]
 
 
@@ -118,9 +128,9 @@ def _compare(batch: pa.RecordBatch) -> list:
 
 
 def _agreement(batch: pa.RecordBatch) -> list:
-    """Share of signature coordinates that two texts have in common, by their lowest bytes."""
-    a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in "ab")
-    return [pa.array((a == b).mean(1))]
+    """Share of coordinates that two texts have in common in one of their signatures, by their lowest bytes."""
+    a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 2, BANDS * ROWS) for c in "ab")
+    return [pa.array((a == b).mean(2).max(1))]
 
 
 def _promising(batch: pa.RecordBatch, best: bool) -> list:
@@ -131,11 +141,11 @@ def _promising(batch: pa.RecordBatch, best: bool) -> list:
     blocks = batch.column("block")
     rows, ends = blocks.flatten(), np.append(0, np.cumsum(blocks.value_lengths().to_numpy(zero_copy_only=False)))
     outside, node, group = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("outside", "node", "group"))
-    sketch = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
+    sketch = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(len(node), 2, -1)
     made: list = []
     for x, y in zip(ends[:-1], ends[1:], strict=True):
         left, right = np.flatnonzero(outside[x:y]) + x, np.flatnonzero(~outside[x:y]) + x
-        agree = np.count_nonzero(sketch[left][:, None] == sketch[right], axis=2)
+        agree = np.maximum(*(np.count_nonzero(sketch[left, k][:, None] == sketch[right, k], axis=2) for k in range(2)))
         agree[group[left][:, None] == group[right]] = 0
         if best and agree.size:
             agree[agree < agree.max(1)[:, None]] = 0

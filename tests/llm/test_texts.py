@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from growthlens.llm import duplicates, language, leaks, pages, substrings, toxicity
@@ -195,3 +196,11 @@ def test_page_parts_are_judged_by_whole_names_and_in_any_language():
     assert pages.main_text(f"<article class='social'><div class='post-header'><h1>Title</h1></div><p>{STORY}</p><article class='comment'><p>{STORY}</p></article></article>") == f"Title\n{STORY}"
     russian = "Вчера вечером жители города собрались возле старого моста, чтобы обсудить будущее набережной. " * 3
     assert pages.main_text(f"<div><a href=x>Главная страница</a></div><div><p>{russian}</p></div>") == russian.strip()
+
+
+def test_a_text_and_its_repetition_share_bands_and_agree():
+    text = " ".join(f"word{k}" for k in range(200))
+    keys, short = duplicates._band_keys(pa.RecordBatch.from_arrays([pa.array([text, " ".join([text] * 3)])], ["text"]))
+    one, three = map(set, keys.to_pylist())
+    assert len(one & three) > 8
+    assert duplicates._agreement(pa.RecordBatch.from_arrays([short[:1], short[1:]], ["a", "b"]))[0][0].as_py() > 0.9
