@@ -93,9 +93,28 @@ def _assemble(df: DataFrame) -> DataFrame:
 def fit_model(train: DataFrame):
     from pyspark.ml.classification import LogisticRegression
 
-    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(
-        _assemble(train)
-    )
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    return (model.setWeightCol("weight") if "weight" in train.columns else model).fit(_assemble(train))
+
+
+def _no_activity() -> list[Column]:
+    """Features of a device without activity in the window."""
+    return [F.lit(WINDOW_DAYS if c == "days_since_last" else 0).cast("bigint").alias(c) for c in FEATURES]
+
+
+def idle_examples(daily: DataFrame, train: DataFrame) -> DataFrame:
+    """Devices seen before a cutoff but not in its window: all have the same features, so one weighted row per label."""
+    first = daily.groupBy("user_pseudo_id").agg(F.min("day").alias("first"))
+    active = train.groupBy("cutoff").agg(F.count(F.lit(1)).alias("active"))
+    starts = first.groupBy("first").agg(F.count(F.lit(1)).alias("n"))
+    idle = active.join(F.broadcast(starts), F.col("first") <= F.col("cutoff")).groupBy("cutoff", "active").agg(F.sum("n").alias("known"))
+    p1 = F.col("day") - 1
+    paid = daily.where("payments > 0").select("user_pseudo_id", (p1 - F.pmod(p1 - CUTOFF_WEEKDAY, F.lit(7))).alias("cutoff")).distinct()
+    back = paid.join(first, "user_pseudo_id").where("first <= cutoff").join(active, "cutoff").join(
+        train.select("user_pseudo_id", "cutoff"), ["user_pseudo_id", "cutoff"], "left_anti")
+    total = idle.agg(F.coalesce(F.sum(F.col("known") - F.col("active")), F.lit(0)).alias("idle")).crossJoin(back.agg(F.count(F.lit(1)).alias("back")))
+    rows = F.array(*[F.struct(F.lit(y).alias("label"), w.cast("double").alias("weight")) for y, w in ((1.0, F.col("back")), (0.0, F.col("idle") - F.col("back")))])
+    return total.select(F.inline(rows)).where("weight > 0").select(*_no_activity(), "label", "weight")
 
 
 def score(model, df: DataFrame) -> DataFrame:
@@ -108,20 +127,23 @@ def score(model, df: DataFrame) -> DataFrame:
 def scoring_cutoff(daily: DataFrame, min_share: float = 0.1) -> int | None:
     """Last weekly cutoff on or before the data's last full day of activity.
 
-    The last day is the latest day with at least ``min_share`` of the busiest
-    day's active devices, so a few devices with clocks far ahead do not count.
+    The last day is the latest day with at least ``min_share`` of a usual day's
+    active devices, so a few devices with clocks far ahead do not count. The
+    usual day is that of the median visit, without the busiest day, so one busy day moves nothing.
     One number per calendar day reaches the driver.
     """
     per_day = daily.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()
     if not per_day:
         return None
-    busiest = max(r["n"] for r in per_day)
-    last = max(r["day"] for r in per_day if r["n"] >= min_share * busiest)
+    counts = sorted(r["n"] for r in per_day)
+    rest = counts[:-1] or counts
+    usual = next(n for k, n in enumerate(rest) if 2 * sum(rest[: k + 1]) >= sum(rest))
+    last = max(r["day"] for r in per_day if r["n"] >= min_share * usual)
     return last - ((last - CUTOFF_WEEKDAY) % 7)
 
 
 def propensity_scores(app_logs: DataFrame) -> DataFrame:
-    """Score devices active in the 28 days up to the latest cutoff of the data."""
+    """Score each device at the latest cutoff of the data; one without activity in the 28 days before has zeros."""
     daily = daily_activity(app_logs)
     ex = examples(daily)
     latest = scoring_cutoff(daily)
@@ -132,8 +154,11 @@ def propensity_scores(app_logs: DataFrame) -> DataFrame:
     ]
     if latest is None:
         return ex.select(*out_cols).withColumn("propensity", F.lit(None).cast("double"))
-    current = ex.where(F.col("cutoff") == F.lit(latest))
+    idle = app_logs.select("user_pseudo_id").distinct().select("user_pseudo_id", *_no_activity())
+    current = ex.where(F.col("cutoff") == F.lit(latest)).select("user_pseudo_id", *FEATURES).unionByName(idle).groupBy("user_pseudo_id").agg(
+        F.max(F.struct(*FEATURES)).alias("f")).select("user_pseudo_id", F.lit(latest).alias("cutoff"), "f.*")
     train = ex.where(F.col("cutoff") + HORIZON_DAYS <= F.lit(latest))
+    train = train.select(*FEATURES, "label", F.lit(1.0).alias("weight")).unionByName(idle_examples(daily, train))
     if train.where(F.col("label") > 0).limit(1).count() == 0:
         return current.select(*out_cols).withColumn("propensity", F.lit(None).cast("double"))
     return score(fit_model(train), current).select(*out_cols, "propensity")

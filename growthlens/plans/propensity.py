@@ -9,5 +9,5 @@ from growthlens.sources import read_table
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chance of a payment click in the next seven days for each recently active device."""
+    """Chance of a payment click in the next seven days for each device."""
     return propensity_scores(read_table(spark, data_dir, "app_logs"))

@@ -25,3 +25,15 @@ def test_scores_are_probabilities(spark, small_dir):
     stats = out.agg(F.min("propensity"), F.max("propensity"), F.count("*")).first()
     assert stats[2] > 0
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
+
+
+def test_every_device_has_one_score(spark, small_dir):
+    devices = read_table(spark, small_dir, "app_logs").select("user_pseudo_id").distinct().count()
+    out = purchase_propensity(spark, small_dir).select("user_pseudo_id", "propensity").collect()
+    assert len(out) == len({r[0] for r in out}) == devices
+    assert all(r[1] is not None for r in out)
+
+
+def test_one_busy_day_does_not_move_the_cutoff(spark):
+    rows = [(f"d{k}", day) for day in range(100, 130) for k in range(300 if day == 110 else 5)]
+    assert P.scoring_cutoff(spark.createDataFrame(rows, "user_pseudo_id string, day int")) == 128
