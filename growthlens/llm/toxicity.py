@@ -56,8 +56,9 @@ def _features(data: np.ndarray, offsets: np.ndarray):
     for n in GRAMS:
         whole = folded != 0
         for k in range(1, n):
-            whole[: len(data) - k] &= goes_on[k : len(data)]
-            whole[len(data) - k :] = False
+            left = max(0, len(data) - k)
+            whole[:left] &= goes_on[k : len(data)]
+            whole[left:] = False
         at = np.flatnonzero(whole)
         yield at, gram_buckets(folded, n, BITS)[at]
 
