@@ -36,3 +36,9 @@ def open_file(address: str):
     """A shared file open for reading at any place."""
     store, path = fs.FileSystem.from_uri(address)
     return store.open_input_file(path)
+
+
+def remove_file(address: str) -> None:
+    """Remove a file that the caller made itself with :func:`new_file` and no longer needs."""
+    store, path = fs.FileSystem.from_uri(address)
+    store.delete_file(path)
