@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import duplicates, language, leaks, mixing, neighbours, pages, substrings, tokens, toxicity, warc
+from growthlens.llm import duplicates, language, leaks, mixing, neighbours, pages, quality, substrings, tokens, toxicity, warc
 from growthlens.sources.tables import table_path
 
 
@@ -91,3 +91,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that also occur elsewhere."""
     found = substrings.remove_repeats(_read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document's text and whether it is worth keeping, by rules that vote."""
+    return quality.judge_quality(_read(spark, data_dir, "documents")).drop("votes")
