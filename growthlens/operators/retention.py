@@ -10,6 +10,8 @@ calendar and run on one partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -227,3 +229,30 @@ def day_n_retention_by_platform(app_logs: DataFrame, tz: str = DEFAULT_TZ) -> Da
     return cells.withColumn("total_cnt", total).withColumn(
         "cvr", safe_divide(F.col("user_cnt"), F.col("total_cnt"))
     )
+
+
+def survival_curve(days: DataFrame, last_day: dt.date, lost_after: int = 30) -> DataFrame:
+    """Share of devices still in use N days after their first day (Kaplan and Meier's estimate).
+
+    A device without activity in the last ``lost_after`` days up to ``last_day`` was
+    lost on its last active day. Any other is still in use and counts as at
+    risk only as far as it was watched, up to the cutoff ``lost_after`` days before
+    ``last_day``; devices that came after the cutoff are left out. One row per
+    day offset on which a device was lost.
+    """
+    cutoff = F.lit(last_day - dt.timedelta(days=lost_after))
+    spans = days.where(F.col("local_date") <= F.lit(last_day)).groupBy("user").agg(
+        F.min("local_date").alias("first"), F.max("local_date").alias("last")
+    )
+    ends = spans.where(F.col("first") <= cutoff).select(
+        F.datediff(F.least("last", cutoff), "first").alias("day_offset"), (F.col("last") <= cutoff).alias("lost")
+    )
+    counts = ends.groupBy("day_offset").agg(F.count_if("lost").alias("lost"), F.count(F.lit(1)).alias("left"))
+    later = Window.orderBy(F.desc("day_offset"))
+    so_far = Window.orderBy("day_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        counts.withColumn("at_risk", F.sum("left").over(later))
+        .where(F.col("lost") > 0)
+        .withColumn("survival", F.product(1 - F.col("lost") / F.col("at_risk")).over(so_far))
+        .select("day_offset", "at_risk", "lost", "survival")
+    )

@@ -79,3 +79,32 @@ def approx_distinct(df: DataFrame, by: Sequence[str], value: str, out: str, prec
     """
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)).cast("double")
     return df.where(F.col(value).isNotNull()).groupBy(*by).agg(estimate.alias(out))
+
+
+def daily_sketches(days: DataFrame, user: str = "user", day: str = "local_date", precision: int = 14) -> DataFrame:
+    """``(day, sketch)``: one HyperLogLog sketch of the users of each day, of bounded size however many there are."""
+    return days.groupBy(day).agg(F.hll_sketch_agg(user, precision).alias("sketch"))
+
+
+def merged_sketches(*parts: DataFrame, day: str = "local_date") -> DataFrame:
+    """One sketch per day from several tables of them; users that several hold count once."""
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return every.groupBy(day).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def rolling_distinct(sketches: DataFrame, windows: Sequence[int], out: str, day: str = "local_date") -> DataFrame:
+    """For each day and each number of days in ``windows``, the estimated distinct users of the days up to it.
+
+    Reads the sketches only: one row per calendar day, so one ordered window is enough.
+    """
+    number = F.unix_date(day)
+    estimates = [
+        F.struct(
+            F.lit(w).alias("window_days"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(Window.orderBy(number).rangeBetween(1 - w, 0))).cast("double").alias(out),
+        )
+        for w in windows
+    ]
+    return sketches.select(day, F.array(*estimates).alias("found")).select(day, F.inline("found"))

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from growthlens.functions import month_start
 from growthlens.operators import retention as R
-from growthlens.sources import read_table
+from growthlens.operators.sketches import daily_sketches, merged_sketches, rolling_distinct
+from growthlens.sources import job_output_dir, read_table, write_table
+
+LAST_DAY = dt.date(2023, 6, 30)
+ROLLING_DAYS = (7, 30, 90)
 
 # Distinct (user, Seoul date) pairs of rows with a timestamp, shared by the SQL below.
 ACTIVE_DAYS_SQL = """
@@ -100,6 +108,15 @@ SELECT *, max(CASE WHEN diff_of_day = 0 THEN user_cnt END) OVER (PARTITION BY fi
 FROM c
 """
 
+SURVIVAL_CURVE_SQL = f"""
+WITH s AS (SELECT u, min(d) AS first, max(d) AS last FROM ({ACTIVE_DAYS_SQL}) WHERE d <= DATE '2023-06-30' GROUP BY u),
+e AS (SELECT least(last, DATE '2023-05-31') - first AS n, last <= DATE '2023-05-31' AS lost FROM s WHERE first <= DATE '2023-05-31'),
+r AS (SELECT n, count(*) AS lost, (SELECT count(*) FROM e x WHERE x.n >= e.n) AS at_risk FROM e WHERE lost GROUP BY n)
+SELECT CAST(n AS INTEGER) AS day_offset, at_risk, lost,
+       product(1 - lost / at_risk) OVER (ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+FROM r
+"""
+
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.active_days(read_table(spark, data_dir, "app_logs"))
@@ -158,3 +175,35 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_by_first_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-N retention of devices split by the platform they were first seen on."""
     return R.day_n_retention_by_platform(read_table(spark, data_dir, "app_logs"))
+
+
+def retention_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of devices still in use N days after their first day, new devices counted as far as they were seen."""
+    return R.survival_curve(_days(spark, data_dir), LAST_DAY)
+
+
+def _stored_sketches(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema("local_date date, sketch binary, month date").parquet(table).select("local_date", "sketch")
+
+
+def add_active_devices(app_logs: DataFrame, table: str) -> None:
+    """Merge newly arrived events into the stored daily summaries of active devices.
+
+    Only the months of these events are rewritten. Events that were merged
+    before change nothing, so a batch may be repeated.
+    """
+    spark = app_logs.sparkSession
+    new = daily_sketches(R.active_days(app_logs)).checkpoint()
+    months = new.select(month_start("local_date").alias("month")).distinct()
+    stored = spark.read.schema("local_date date, sketch binary, month date").parquet(table)
+    touched = stored.join(F.broadcast(months), "month", "left_semi").select("local_date", "sketch")
+    # Read in full before its files are replaced.
+    merged = merged_sketches(touched, new).withColumn("month", month_start("local_date")).checkpoint()
+    write_table(merged, table, partition_by=["month"], dynamic=True)
+
+
+def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct devices of the last 7, 30 and 90 days, from one stored summary per day."""
+    table = f"{job_output_dir(spark, 'rolling_active_devices', data_dir)}/daily_devices"
+    write_table(daily_sketches(_days(spark, data_dir)).withColumn("month", month_start("local_date")), table, partition_by=["month"])
+    return rolling_distinct(_stored_sketches(spark, table), ROLLING_DAYS, "active_devices_estimate")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.operators import series as S
+from growthlens.operators.forecast import seasonal_forecast
 from growthlens.sources import read_table
 
 DEDUP_SQL = "SELECT DISTINCT ON (store_id, order_date) * FROM store_daily_orders"
@@ -87,3 +90,8 @@ def store_fill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_weekly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly orders per store with reported days."""
     return S.weekly_totals(read_table(spark, data_dir, "store_daily_orders"))
+
+
+def store_order_forecast(spark: SparkSession, data_dir: str, last_day: dt.date = dt.date(2023, 6, 23)) -> DataFrame:
+    """Expected orders of each store on the seven days after ``last_day``, from its reports up to then."""
+    return seasonal_forecast(read_table(spark, data_dir, "store_daily_orders"), last_day)

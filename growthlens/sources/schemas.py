@@ -20,6 +20,7 @@ FOOD_ORDERS_DDL = "order_id bigint, order_date date, user_id bigint, amount bigi
 QUERY_LOGS_DDL = "`user` string, team string, query_date date"
 MONTHLY_VISITS_DDL = "user_id bigint, visit_month bigint"
 STORE_DAILY_ORDERS_DDL = "store_id bigint, order_date date, number_of_orders bigint"
+CAMPAIGN_BOOKINGS_DDL = "booking_id bigint, campaign string, banner_id bigint, start_date date, end_date date, spend bigint"
 
 _PARAM = T.StructType(
     [
@@ -71,6 +72,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("order_date", T.DateType()),
         ("number_of_orders", T.LongType()),
     ),
+    "campaign_bookings": _schema(
+        ("booking_id", T.LongType()),
+        ("campaign", T.StringType()),
+        ("banner_id", T.LongType()),
+        ("start_date", T.DateType()),
+        ("end_date", T.DateType()),
+        ("spend", T.LongType()),
+    ),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)

@@ -10,6 +10,7 @@ import pytest
 from growthlens.plans import (
     activity,
     campaign,
+    carts,
     cookbook,
     events,
     funnel,
@@ -18,6 +19,7 @@ from growthlens.plans import (
     orders,
     propensity,
     retention,
+    screens,
     search,
     sessions,
     stores,
@@ -26,8 +28,8 @@ from growthlens.plans import (
 from growthlens.sources import SCHEMAS
 from growthlens.streaming import jobs
 
-MODULES = [activity, campaign, cookbook, events, funnel, identity, ingest, orders, propensity, retention,
-           search, sessions, stores, visits, jobs]
+MODULES = [activity, campaign, carts, cookbook, events, funnel, identity, ingest, orders, propensity, retention,
+           screens, search, sessions, stores, visits, jobs]
 
 
 def _jobs():

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from growthlens.plans import activity, campaign, cookbook, events, search, funnel, identity, ingest, orders, retention, sessions, stores, visits
+from growthlens.plans import activity, campaign, carts, cookbook, events, search, funnel, identity, ingest, orders, retention, screens, sessions, stores, visits
 from growthlens.streaming import jobs as streaming
 from tests.compare import assert_same
 
@@ -79,6 +79,11 @@ CHECKS = [
     (streaming.sessionize_stream, sessions.SESSION_SUMMARY_SQL),
     (identity.identity_stitching, identity.IDENTITY_STITCHING_SQL),
     (campaign.banner_campaign_performance, campaign.BANNER_PERFORMANCE_SQL),
+    (campaign.order_last_banner_click, campaign.LAST_BANNER_CLICK_SQL),
+    (campaign.campaign_cost_report, campaign.CAMPAIGN_COST_SQL),
+    (carts.foods_carted_together, carts.FOODS_TOGETHER_SQL),
+    (screens.screen_flow, screens.SCREEN_FLOW_SQL),
+    (retention.retention_survival_curve, retention.SURVIVAL_CURVE_SQL),
     (search.search_terms_weekly_top, search.SEARCH_TERMS_WEEKLY_TOP_SQL),
     (funnel.funnel_weekly_by_platform, funnel.WEEKLY_FUNNEL_BY_PLATFORM_SQL),
     (funnel.session_funnel_by_entry_screen, funnel.SESSION_FUNNEL_BY_ENTRY_SCREEN_SQL),
