@@ -10,4 +10,4 @@ SQL expressions, so Catalyst prunes columns, pushes filters into the Parquet
 scan and plans partial aggregation; no operator sends rows through Python.
 """
 
-__version__ = "0.5.0"
+__version__ = "0.6.0"

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthlens.operators.copies import each_copy
+
 
 def month_index(yyyymm: Column) -> Column:
     """Months since year 0 of a ``yyyymm`` number."""
@@ -29,79 +31,33 @@ def neighbors(
 
     Neighbours are rows, not calendar months, and equal rows are copies: the
     copies of one value sit next to each other, so only the last n copies of
-    a value look past it. The work is split accordingly:
-
-    * windows run over the distinct values of each group (one row per
-      visited month, bounded by the calendar) with their copy counts;
-    * each row's place among its copies matters only for the last
-      ``max(leads)`` and first ``max(lags)`` copies, found by a top-n rank on
-      a row id that Spark also applies before the shuffle, so a huge group
-      of copies never reaches one task whole;
-    * the values go back to the rows by a join on the value.
+    a value look past it. One window therefore runs over the distinct values of
+    each group, which the calendar bounds, with the number of their copies. A
+    row's neighbours follow from its place among its copies and from these counts.
     """
-    n_lead = max(leads, default=0)
-    n_lag = max(lags, default=0)
-    rows = visits.select(by, order, F.monotonically_increasing_id().alias("_rid"))
-    groups = rows.groupBy(by, order).agg(F.count(F.lit(1)).alias("_c"))
+    n_lead, n_lag = max(leads, default=0), max(lags, default=0)
     w = Window.partitionBy(by).orderBy(F.asc_nulls_first(order))
-    ahead = [(F.lead(order, i).over(w), F.lead("_c", i).over(w)) for i in range(1, n_lead + 1)]
-    behind = [(F.lag(order, i).over(w), F.lag("_c", i).over(w)) for i in range(1, n_lag + 1)]
-    cols = [by, order, "_c"]
-    for i, (v, c) in enumerate(ahead, start=1):
-        cols += [v.alias(f"_nv{i}"), c.alias(f"_nc{i}")]
-    for i, (v, c) in enumerate(behind, start=1):
-        cols += [v.alias(f"_pv{i}"), c.alias(f"_pc{i}")]
-    seq = groups.select(*cols)
-
-    def edge_ranks(n: int, descending: bool, name: str) -> DataFrame:
-        key = F.desc("_rid") if descending else F.asc("_rid")
-        rw = Window.partitionBy(by, order).orderBy(key)
-        return (
-            rows.withColumn(name, F.row_number().over(rw) - 1)
-            .where(F.col(name) < n)
-            .select(F.col(by).alias(f"_{name}_k"), F.col(order).alias(f"_{name}_o"), F.col("_rid").alias(f"_{name}_r"), name)
-        )
-
-    out = rows.join(
-        seq.withColumnRenamed(by, "_sk").withColumnRenamed(order, "_so"),
-        F.col(by).eqNullSafe(F.col("_sk")) & F.col(order).eqNullSafe(F.col("_so")),
-    )
-    if n_lead:
-        tail = edge_ranks(n_lead, True, "_from_end")
-        out = out.join(
-            tail,
-            F.col(by).eqNullSafe(F.col("__from_end_k"))
-            & F.col(order).eqNullSafe(F.col("__from_end_o"))
-            & (F.col("_rid") == F.col("__from_end_r")),
-            "left",
-        )
-    if n_lag:
-        head = edge_ranks(n_lag, False, "_from_start")
-        out = out.join(
-            head,
-            F.col(by).eqNullSafe(F.col("__from_start_k"))
-            & F.col(order).eqNullSafe(F.col("__from_start_o"))
-            & (F.col("_rid") == F.col("__from_start_r")),
-            "left",
-        )
-
-    def walk(k: int, pos: str, prefix: str, depth: int):
-        """Value k rows away: inside the copies unless the row is within k of
-        the edge; otherwise in the distinct values beyond, by their counts."""
-        inside = F.col(pos).isNull() | (F.col(pos) >= k)
-        beyond = None
-        offset = F.lit(k) - F.col(pos) - 1  # rows still to pass beyond the edge
-        passed = F.lit(0)
+    value = F.struct(F.col(order).alias("value"), F.col("_c").alias("copies"))
+    ahead = [F.lead(value, i).over(w).alias(f"_next{i}") for i in range(1, n_lead + 1)]
+    behind = [F.lag(value, i).over(w).alias(f"_last{i}") for i in range(1, n_lag + 1)]
+    months = visits.groupBy(by, order).agg(F.count(F.lit(1)).alias("_c")).select(by, order, "_c", *ahead, *behind)
+    rows = each_copy(months, "_c", "_copy")
+
+    def walk(k: int, left: Column, side: str, depth: int) -> Column:
+        """The value ``k`` rows away, with ``left`` copies of the row's own value on that side."""
+        found, passed = F.when(left >= k, F.col(order)), left
         for j in range(1, depth + 1):
-            cond = offset < passed + F.col(f"{prefix}c{j}")
-            beyond = F.when(cond, F.col(f"{prefix}v{j}")) if beyond is None else beyond.when(cond, F.col(f"{prefix}v{j}"))
-            passed = passed + F.col(f"{prefix}c{j}")
-        return F.when(inside, F.col(order)).otherwise(beyond)
-
-    result = [F.col(by), F.col(order)]
-    result += [walk(n, "_from_end", "_n", n_lead).alias(f"next_{n}month") for n in leads]
-    result += [walk(n, "_from_start", "_p", n_lag).alias(f"last_{n}month") for n in lags]
-    return out.select(*result)
+            passed = passed + F.col(f"{side}{j}.copies")
+            found = found.when(passed >= k, F.col(f"{side}{j}.value"))
+        return found
+
+    after, before = F.col("_c") - F.col("_copy"), F.col("_copy") - 1
+    return rows.select(
+        by,
+        order,
+        *[walk(n, after, "_next", n_lead).alias(f"next_{n}month") for n in leads],
+        *[walk(n, before, "_last", n_lag).alias(f"last_{n}month") for n in lags],
+    )
 
 
 def preview(df: DataFrame, order: Sequence[str], n: int = 1000) -> DataFrame:

@@ -6,10 +6,12 @@ repeating input. Results are written idempotently per micro-batch:
 
 * additive or bounded results (hourly counts, daily actives) keep their
   state in Spark's state store and rewrite the small result table;
-* results that late rows can revise arbitrarily (daily funnel, sessions)
-  land each micro-batch's narrow rows in a staging table keyed by batch id,
-  then recompute only the result partitions the batch touched from the
-  staging table (dynamic partition overwrite).
+* the daily funnel, which late rows can revise arbitrarily, lands each
+  micro-batch's narrow rows in a staging table keyed by batch id, then
+  recomputes only the result partitions the batch touched from the staging
+  table (dynamic partition overwrite);
+* sessions are stored as each micro-batch sees them and merged when read, so
+  a micro-batch reads nothing but its own events.
 
 Replaying a batch after a failure rewrites the same staging folder and the
 same partitions, so every job is exactly-once end to end.
@@ -31,8 +33,6 @@ from growthlens.plans.ingest import APP_LOG_COLUMNS
 from growthlens.sources import SCHEMAS, job_output_dir, read_stream, write_table
 from growthlens.sources.tables import path_kind
 
-SESSION_BUCKETS = 64
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     return path_kind(spark, path) is not None
@@ -235,56 +235,37 @@ def hourly_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sessions ---------------------------------------------------------------
 
 
-def _session_bucket(user, buckets: int = SESSION_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
+SESSION_PART_DDL = "user_pseudo_id string, session_start bigint, session_end bigint, events bigint, batch_id bigint"
 
 
-def sessions_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int = SESSION_BUCKETS) -> None:
-    """Stage the batch's events and recompute sessions of the device buckets it touched.
+def sessions_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Store the sessions within one micro-batch, under its own number.
 
-    Staged events and sessions are partitioned by a hash bucket of the
-    device, so a micro-batch reads and rewrites only the buckets of the
-    devices it carries (more buckets: less work per micro-batch, more files).
+    Nothing else is read or rewritten, however late the events are: sessions of
+    different micro-batches are merged by whoever reads the result. A repeated
+    micro-batch replaces its own folder.
     """
-    spark = batch.sparkSession
-    rows = batch.where(F.col("event_timestamp").isNotNull()).select(
-        "user_pseudo_id", "event_timestamp", _session_bucket(F.col("user_pseudo_id"), buckets).alias("bucket")
-    )
-    staging = f"{out_dir}/staging"
-    write_table(rows, f"{staging}/batch_id={batch_id}", partition_by=["bucket"])
-    touched = rows.select("bucket").distinct()
-    staged = spark.read.schema("user_pseudo_id string, event_timestamp bigint, bucket int, batch_id bigint").parquet(
-        staging
-    ).join(touched, "bucket", "left_semi")
-    summary = SS.session_summary(staged).withColumn("bucket", _session_bucket(F.col("user_pseudo_id"), buckets))
-    write_table(summary, f"{out_dir}/result", partition_by=["bucket"], dynamic=True)
+    parts = SS.session_summary(batch).select("user_pseudo_id", "session_start", "session_end", "events")
+    write_table(parts, f"{out_dir}/parts/batch_id={batch_id}")
 
 
-def start_sessionize_stream(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    processing_time: str | None = None,
-    buckets: int = SESSION_BUCKETS,
-):
-    """Start maintaining app sessions in ``<out_dir>/result``; returns the StreamingQuery.
-
-    ``buckets`` must stay the same for the life of ``out_dir``.
-    """
+def start_sessionize_stream(spark: SparkSession, source: str, out_dir: str, processing_time: str | None = None):
+    """Start maintaining app sessions below ``out_dir``; returns the StreamingQuery."""
     events = read_stream(spark, source, "app_logs")
-    writer = events.writeStream.foreachBatch(lambda df, i: sessions_batch(df, i, out_dir, buckets))
+    writer = events.writeStream.foreachBatch(lambda df, i: sessions_batch(df, i, out_dir))
     return _start(writer, f"{out_dir}/_checkpoint", processing_time)
 
 
+def sessions_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sessions of all events that the stream has taken in so far."""
+    return SS.merged_sessions(spark.read.schema(SESSION_PART_DDL).parquet(f"{out_dir}/parts"))
+
+
 def sessionize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """App sessions maintained from the event stream, revised when late events arrive."""
     out = job_output_dir(spark, "sessionize_stream", data_dir)
     _drain(start_sessionize_stream(spark, data_dir, out))
-    cols = ["user_pseudo_id", "session_number", "session_start", "session_end", "events", "duration_seconds", "start_date"]
-    return spark.read.schema(
-        "user_pseudo_id string, session_number bigint, session_start bigint, session_end bigint, "
-        "events bigint, duration_seconds double, start_date date, bucket int"
-    ).parquet(f"{out}/result").select(*cols)
+    return sessions_result(spark, out)
 
 
 HOURLY_EVENT_COUNTS_SQL = """

@@ -3,13 +3,20 @@ between, give exactly the batch result (no lost or doubled rows)."""
 
 from __future__ import annotations
 
+import functools
+import glob
 import os
 import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from growthlens.functions.time import MICROS_PER_DAY
+from growthlens.operators import sessions as SS
 from growthlens.plans import funnel, ingest, retention, sessions
+from growthlens.sources import SCHEMAS, read_table
 from growthlens.streaming import jobs
 from tests.compare import assert_same
 
@@ -72,3 +79,28 @@ def test_continuous_funnel_stream_follows_arriving_files(spark, odd_dir):
         query.stop()
     result = jobs.funnel_result(spark, f"{root}/out")
     assert_same(result, funnel.FUNNEL_DAILY_SQL, f"{root}/data")
+
+
+def test_sessions_of_parts_merge_into_the_sessions_of_the_whole(spark, odd_dir):
+    logs = read_table(spark, odd_dir, "app_logs").select("user_pseudo_id", "event_timestamp").withColumn("row", F.monotonically_increasing_id())
+    parts = [SS.session_summary(logs.where(F.col("row") % 4 == k)) for k in range(4)]  # copies fall into different parts
+    merged = functools.reduce(DataFrame.unionByName, parts)
+    whole = sorted(map(tuple, SS.session_summary(logs).collect()))
+    for width in (1_000_000, MICROS_PER_DAY, 10**18):
+        assert sorted(map(tuple, SS.merged_sessions(merged, bucket_micros=width).collect())) == whole
+
+
+def test_a_session_batch_touches_only_its_own_devices(spark):
+    """Two devices made up for the test; a late event of one joins its two sessions."""
+    out = tempfile.mkdtemp(prefix="stream-sessions-")
+    second = 1_000_000
+    rows = lambda *events: spark.createDataFrame([(None, t * second, "screen_view", None, u, None, None) for u, t in events], SCHEMAS["app_logs"])
+    jobs.sessions_batch(rows(("a", 0), ("a", 30), ("b", 5)), 0, out)
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{out}/parts/*/*.parquet")}
+    for _ in range(2):  # repeated after a failure
+        jobs.sessions_batch(rows(("a", 15)), 1, out)
+    assert before.items() <= {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{out}/parts/*/*.parquet")}.items()
+    stored = spark.read.parquet(f"{out}/parts").where("batch_id = 1").collect()
+    assert [r["user_pseudo_id"] for r in stored] == ["a"]
+    got = {(r["user_pseudo_id"], r["session_number"], r["events"], r["duration_seconds"]) for r in jobs.sessions_result(spark, out).collect()}
+    assert got == {("a", 1, 3, 30.0), ("b", 1, 1, 0.0)}
