@@ -12,13 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.operators.scan import (
-    _join_on,
-    global_positions,
-    quantile_buckets,
-    running_sum,
-    trailing_mean,
-)
+from growthlens.operators.scan import _join_on, order_buckets, running_sum, trailing_mean
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
@@ -40,18 +34,12 @@ def running_metrics(
     Running totals include every row with an order key up to this row's
     (copies of one order count together). NULL amounts are skipped.
     """
-    base = orders.select(order, "order_date", by, value)
-    bucketed, nb = quantile_buckets(base, order, "_b", rows_per_bucket=rows_per_bucket)
-    cum = running_sum(
-        bucketed, value, "cumulative_sum", [F.col(order)], "_b", total_out="amount_total", buckets=nb
-    )
-    cum = running_sum(cum, value, "cumulative_sum_by_user", [F.col(order)], "_b", keys=[by], buckets=nb)
-    # Ties on the order key are broken by the other columns, so positions
-    # depend only on row content (fully equal rows are interchangeable) and
-    # every branch of the plan sees the same positions.
-    tie_break = [F.col(order), F.col(value), F.col(by), F.col("order_date")]
-    positioned = global_positions(cum, "_pos", tie_break, "_b", buckets=nb)
-    avg = trailing_mean(positioned, value, "last_5_orders_avg_amount", "_pos", trailing)
+    base = order_buckets(orders.select(order, "order_date", by, value), order, "_b", rows_per_bucket)
+    cum = running_sum(base, base, value, "cumulative_sum", [order], "_b", total_out="amount_total")
+    cum = running_sum(cum, base, value, "cumulative_sum_by_user", [order], "_b", keys=[by])
+    # Ties on the order key are broken by the other columns, so the rows before
+    # a row depend only on row content (fully equal rows are interchangeable).
+    avg = trailing_mean(cum, base, value, "last_5_orders_avg_amount", [order, value, by, "order_date"], "_b", trailing)
     return avg.select(
         order,
         "order_date",

@@ -1,5 +1,5 @@
-"""Ordered scans (running totals, positions, trailing frames) that never put a
-whole table or a whole hot key into one task.
+"""Ordered scans (running totals, trailing frames) that never put a whole
+table or a whole hot key into one task.
 
 Spark runs a window without ``PARTITION BY`` on a single partition, and a
 window partitioned by a very active key on a single task. These helpers use a
@@ -12,8 +12,9 @@ Applications", 1990):
 3. a per-bucket summary is scanned (it has one row per key and bucket) and the
    carry of all earlier buckets is joined back.
 
-Frames of the last ``k`` rows are computed on fixed-size blocks of global
-positions, with each block's last ``k`` rows copied into the next block.
+Summaries are taken from the bucketed input (``base``), not from the frame that
+earlier scans have added columns to, so several scans over one table do not
+repeat each other's work. The plan is the same for tables of every size.
 """
 
 from __future__ import annotations
@@ -24,37 +25,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 4096
 
-
-def quantile_buckets(
-    df: DataFrame,
-    order_col: str,
-    out: str = "_bucket",
-    rows_per_bucket: int = 1 << 20,
-    max_buckets: int = MAX_BUCKETS,
-) -> tuple[DataFrame, int]:
-    """Add a bucket column: ranges of ``order_col`` holding about equal row
-    counts. Returns the frame and the number of buckets.
+def order_buckets(df: DataFrame, order: str, out: str = "_bucket", rows_per_bucket: int = 1 << 20) -> DataFrame:
+    """Add a bucket column: ranges of ``order`` holding about ``rows_per_bucket`` rows each, NULLs first.
 
     The boundaries come from an approximate quantile pass, so the bucket is a
-    non-decreasing step function of ``order_col`` and equal values share a
-    bucket. At most ``max_buckets`` boundaries reach the driver.
+    non-decreasing step function of ``order`` and equal values share a bucket.
+    One number per bucket reaches the driver.
     """
     from pyspark.ml.feature import Bucketizer
 
-    n = df.count()
-    nb = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    if nb == 1:
-        return df.withColumn(out, F.lit(0).cast("int")), 1
-    probs = [i / nb for i in range(1, nb)]
-    bounds = sorted({float(q) for q in df.approxQuantile(order_col, probs, 0.25 / nb)})
-    splits = [-math.inf, *bounds, math.inf]
-    tmp_in, tmp_out = f"{out}_value", f"{out}_raw"
-    bucketed = Bucketizer(
-        splits=splits, inputCol=tmp_in, outputCol=tmp_out, handleInvalid="keep"
-    ).transform(df.withColumn(tmp_in, F.col(order_col).cast("double")))
-    return bucketed.withColumn(out, F.col(tmp_out).cast("int")).drop(tmp_in, tmp_out), len(splits) - 1
+    n = max(1, math.ceil(df.count() / rows_per_bucket))
+    bounds = {float(q) for q in df.approxQuantile(order, [i / n for i in range(1, n + 1)], 0.25 / n)}
+    value, raw = f"{out}_value", f"{out}_raw"
+    cut = Bucketizer(splits=[-math.inf, *sorted(bounds or {0.0}), math.inf], inputCol=value, outputCol=raw, handleInvalid="keep")
+    bucketed = cut.transform(df.withColumn(value, F.col(order).cast("double")))
+    return bucketed.withColumn(out, F.when(F.col(order).isNull(), -1).otherwise(F.col(raw)).cast("int")).drop(value, raw)
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: Sequence[str]) -> DataFrame:
@@ -70,96 +56,59 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], exact: Sequ
 
 def running_sum(
     df: DataFrame,
+    base: DataFrame,
     value: str,
     out: str,
-    order: Sequence[Column],
+    order: Sequence[str],
     bucket: str,
     keys: Sequence[str] = (),
     total_out: str | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per ``keys`` in ``order``, peers (equal order keys) included.
 
     NULL values are skipped; the result is NULL until the first non-NULL value.
     ``bucket`` must be a non-decreasing function of the leading order key.
     With ``total_out`` the sum over all rows of the key is added as well.
-    With ``buckets=1`` (all rows in one bucket, so at most one bucket's rows)
-    the carry is empty and only the in-bucket scan runs.
     """
     part = [*keys, bucket]
     local = df.withColumn("_local_sum", F.sum(value).over(Window.partitionBy(*part).orderBy(*order)))
-    if buckets == 1:
-        if total_out:
-            local = local.withColumn(total_out, F.sum(value).over(Window.partitionBy(*part)))
-        return local.withColumnRenamed("_local_sum", out)
-    summary = df.groupBy(*part).agg(F.sum(value).alias("_bucket_sum"))
+    summary = base.groupBy(*part).agg(F.sum(value).alias("_bucket_sum"))
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [*part, F.sum("_bucket_sum").over(earlier).alias("_carry_sum")]
     if total_out:
         carry_cols.append(F.sum("_bucket_sum").over(Window.partitionBy(*keys)).alias(total_out))
-    carry = summary.select(*carry_cols)
-    if not keys:
-        # One row per bucket, at most MAX_BUCKETS rows: safe to broadcast.
-        carry = F.broadcast(carry)
-    joined = _join_on(local, carry, keys, [bucket])
+    joined = _join_on(local, summary.select(*carry_cols), keys, [bucket])
     total = F.coalesce(
         F.col("_carry_sum") + F.col("_local_sum"), F.col("_carry_sum"), F.col("_local_sum")
     )
     return joined.withColumn(out, total).drop("_local_sum", "_carry_sum")
 
 
-def global_positions(
-    df: DataFrame, out: str, order: Sequence[Column], bucket: str, buckets: int | None = None
-) -> DataFrame:
-    """1-based position of each row in the global ``order``.
-
-    Rows tied on ``order`` get positions in no fixed order; callers that use
-    the positions in more than one place pass a total order (for example all
-    columns) so that every evaluation agrees.
-    """
-    local = df.withColumn("_local_rn", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
-    if buckets == 1:
-        return local.withColumn(out, F.col("_local_rn").cast("bigint")).drop("_local_rn")
-    summary = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.broadcast(
-        summary.select(bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry_n"))
-    )
-    joined = local.join(carry, bucket)
-    return joined.withColumn(out, (F.col("_carry_n") + F.col("_local_rn")).cast("bigint")).drop(
-        "_local_rn", "_carry_n"
-    )
-
-
 def trailing_mean(
-    df: DataFrame,
-    value: str,
-    out: str,
-    position: str,
-    k: int,
-    block_rows: int = 1 << 20,
+    df: DataFrame, base: DataFrame, value: str, out: str, order: Sequence[str], bucket: str, k: int
 ) -> DataFrame:
-    """Mean of non-NULL ``value`` over the ``k`` rows just before each row in
-    ``position`` order (the row itself excluded); NULL when there is none.
+    """Mean of non-NULL ``value`` over the ``k`` rows just before each row in ``order``
+    (the row itself excluded); NULL when there is none.
 
-    ``position`` must be a dense 1-based global row number.
+    Rows that agree in all of ``order`` should be equal, or which of them comes
+    first is left open. The first ``k`` rows of a bucket also look at the last rows before it:
+    each bucket's last ``k`` values are passed on to the buckets that follow.
     """
-    block_rows = max(block_rows, k)
-    rn0 = F.col(position) - 1
-    block = F.floor(rn0 / block_rows).cast("bigint")
-    main = df.withColumn("_block", block).withColumn("_copy", F.lit(False))
-    copies = (
-        df.where(F.pmod(rn0, F.lit(block_rows)) >= block_rows - k)
-        .withColumn("_block", block + 1)
-        .withColumn("_copy", F.lit(True))
-    )
-    w = Window.partitionBy("_block").orderBy(position).rowsBetween(-k, -1)
-    return (
-        main.unionByName(copies)
-        .withColumn(out, F.avg(value).over(w))
-        .where(~F.col("_copy"))
-        .drop("_block", "_copy")
+    inside = Window.partitionBy(bucket).orderBy(*order)
+    frame = inside.rowsBetween(-k, -1)
+    local = df.select("*", F.row_number().over(inside).alias("_place"), F.sum(value).over(frame).alias("_sum"), F.count(value).over(frame).alias("_n"))
+    from_end = F.row_number().over(Window.partitionBy(bucket).orderBy(*(F.desc(c) for c in order)))
+    last = base.withColumn("_from_end", from_end).where(F.col("_from_end") <= k)
+    tails = last.groupBy(bucket).agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("_from_end")).alias("at"), F.col(value).alias("value"))))["value"].alias("_tail")
     )
+    earlier = F.flatten(F.collect_list("_tail").over(Window.orderBy(bucket).rowsBetween(-k, -1)))
+    joined = _join_on(local, tails.select(bucket, earlier.alias("_earlier")), [], [bucket])
+    missing = F.greatest(F.lit(0), k + 1 - F.col("_place"))
+    before = F.slice("_earlier", F.greatest(F.lit(1), F.size("_earlier") - missing + 1), missing)
+    known = F.filter(before, lambda v: v.isNotNull())
+    total = F.coalesce("_sum", F.lit(0)) + F.aggregate(known, F.lit(0).cast("double"), lambda s, v: s + v)
+    return joined.withColumn(out, F.try_divide(total, F.col("_n") + F.size(known))).drop("_place", "_sum", "_n", "_earlier")
 
 
 def with_grand_total(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions import local_date, local_datetime, param_string, safe_divide, sunday_week_number
 from growthlens.operators.visits import neighbors
-from growthlens.operators.scan import quantile_buckets, running_sum, with_grand_total
+from growthlens.operators.scan import order_buckets, running_sum, with_grand_total
 from growthlens.sources import read_table
 
 DAY = dt.date(2022, 8, 1)
@@ -341,8 +341,8 @@ SELECT order_id, amount, CAST(sum(amount) OVER (ORDER BY order_id) AS BIGINT) AS
 
 def window_running_sum(spark, data_dir):
     """Global running total in key order, peers included (two-level prefix scan)."""
-    o, nb = quantile_buckets(_t(spark, data_dir, "food_orders").select("order_id", "amount"), "order_id", "_b")
-    return running_sum(o, "amount", "cumulative_sum", [F.col("order_id")], "_b", buckets=nb).select(
+    o = order_buckets(_t(spark, data_dir, "food_orders").select("order_id", "amount"), "order_id", "_b")
+    return running_sum(o, o, "amount", "cumulative_sum", ["order_id"], "_b").select(
         "order_id", "amount", F.col("cumulative_sum").cast("bigint"))
 
 
@@ -354,11 +354,8 @@ FROM food_orders
 
 
 def window_running_sum_by_key(spark, data_dir):
-    o, nb = quantile_buckets(
-        _t(spark, data_dir, "food_orders").select("order_id", "user_id", "amount"), "order_id", "_b"
-    )
-    return running_sum(o, "amount", "cumulative_sum_by_user", [F.col("order_id")], "_b", keys=["user_id"],
-                       buckets=nb).select(
+    o = order_buckets(_t(spark, data_dir, "food_orders").select("order_id", "user_id", "amount"), "order_id", "_b")
+    return running_sum(o, o, "amount", "cumulative_sum_by_user", ["order_id"], "_b", keys=["user_id"]).select(
         "order_id", "user_id", "amount", F.col("cumulative_sum_by_user").cast("bigint"))
 
 

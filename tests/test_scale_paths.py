@@ -20,14 +20,19 @@ from growthlens.sources import SCHEMAS, read_table
 from tests.compare import assert_same
 
 
-@pytest.mark.parametrize("rows_per_bucket,block_rows", [(7, 5), (64, 11), (1 << 20, 1 << 20)])
-def test_running_metrics_any_bucketing(spark, odd_dir, rows_per_bucket, block_rows, monkeypatch):
-    original = scan.trailing_mean
-    monkeypatch.setattr(O, "trailing_mean", lambda *a, **k: original(*a[:5], block_rows=block_rows))
+@pytest.mark.parametrize("rows_per_bucket", [2, 7, 64, 1 << 20])
+def test_running_metrics_any_bucketing(spark, odd_dir, rows_per_bucket):
     df = O.running_metrics(read_table(spark, odd_dir, "food_orders"), rows_per_bucket=rows_per_bucket)
     assert_same(df, P.ORDER_RUNNING_METRICS_SQL, odd_dir)
 
 
+def test_running_metrics_read_the_orders_once_for_each_summary(spark, odd_dir):
+    """One scan for the rows and one for each of the three summaries, whatever the number of buckets."""
+    orders = read_table(spark, odd_dir, "food_orders")
+    plans = [O.running_metrics(orders, rows_per_bucket=n)._jdf.queryExecution().sparkPlan().toString() for n in (50, 1 << 20)]
+    assert [p.count("FileScan") for p in plans] == [4, 4]
+
+
 @pytest.mark.parametrize("bucket_days", [1, 5, 400])
 def test_order_gaps_any_bucketing(spark, odd_dir, bucket_days):
     df = O.order_gaps(read_table(spark, odd_dir, "food_orders"), bucket_days=bucket_days)
@@ -176,11 +181,10 @@ def test_prefix_scan_matches_plain_windows(spark, seed):
         value = None if rng.random() < 0.15 else rng.randint(-50, 100)
         rows.append((key, order, value))
     df = spark.createDataFrame(rows, "k bigint, o bigint, v bigint")
-    bucketed, nb = scan.quantile_buckets(df, "o", "_b", rows_per_bucket=37)
-    assert nb > 1
-    got = scan.running_sum(bucketed, "v", "total", [F.col("o")], "_b", total_out="grand", buckets=nb)
-    got = scan.running_sum(got, "v", "by_key", [F.col("o")], "_b", keys=["k"], buckets=nb)
-    got = scan.global_positions(got, "pos", [F.col("o"), F.col("v"), F.col("k")], "_b", buckets=nb)
+    bucketed = scan.order_buckets(df, "o", "_b", rows_per_bucket=37)
+    assert bucketed.select("_b").distinct().count() > 5
+    got = scan.running_sum(bucketed, bucketed, "v", "total", ["o"], "_b", total_out="grand")
+    got = scan.running_sum(got, bucketed, "v", "by_key", ["o"], "_b", keys=["k"])
     plain = (
         df.withColumn("total", F.sum("v").over(Window.orderBy("o")))
         .withColumn("grand", F.sum("v").over(Window.partitionBy()))
@@ -194,16 +198,8 @@ def test_prefix_scan_matches_plain_windows(spark, seed):
     assert sorted(map(tuple, got.select(*cols).collect()), key=key) == sorted(
         map(tuple, plain.select(*cols).collect()), key=key
     )
-    # Positions are a permutation of 1..n that respects the order key.
-    pos = sorted((r["o"], r["pos"]) for r in got.select("o", "pos").collect())
-    assert sorted(p for _, p in pos) == list(range(1, len(rows) + 1))
-    assert [p for _, p in sorted(pos, key=lambda t: t[1])] == sorted(p for _, p in pos)
-    assert [o for o, _ in sorted(pos, key=lambda t: t[1])] == sorted(o for o, _ in pos)
-    # Trailing mean over positions equals the plain five-row frame (ties in position order).
-    tm = scan.trailing_mean(got, "v", "avg5", "pos", 5, block_rows=11)
-    ref = got.withColumn("ref", F.avg("v").over(Window.orderBy("pos").rowsBetween(-5, -1)))
-    a = sorted((r["pos"], r["avg5"]) for r in tm.select("pos", "avg5").collect())
-    b = sorted((r["pos"], r["ref"]) for r in ref.select("pos", "ref").collect())
-    assert len(a) == len(b)
-    for (p1, x), (p2, y) in zip(a, b):
-        assert p1 == p2 and (x == y or (x is not None and y is not None and abs(x - y) < 1e-9))
+    # Rows that tie in all three columns are equal, so their means may only change places.
+    total_order = ["o", "v", "k"]
+    means = scan.trailing_mean(got, bucketed, "v", "avg5", total_order, "_b", 5).select(*total_order, F.round("avg5", 9))
+    wanted = df.select(*total_order, F.round(F.avg("v").over(Window.orderBy(*total_order).rowsBetween(-5, -1)), 9))
+    assert sorted(map(tuple, means.collect()), key=key) == sorted(map(tuple, wanted.collect()), key=key)
