@@ -24,7 +24,7 @@ from growthlens.operators.components import connected_components
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 16, 4
-FIRST_BANDS, SPREAD = 2, 4
+SPREAD = 4
 PROMISING = 0.6
 BLOCK = 256
 SLICE_BYTES = 2 << 20
@@ -167,14 +167,14 @@ def _apart(members: DataFrame) -> DataFrame:
     return members.join(sizes.select("bucket", F.col("main.group").alias("largest"), "total", (F.col("total") - F.col("main.n")).alias("out")), "bucket")
 
 
-def _led(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each document outside its bucket's largest group with a few hashed representatives of the bucket."""
+def _led(members: DataFrame) -> DataFrame:
+    """Pairs of each document outside its bucket's largest group with a few hashed representatives of its buckets."""
     apart = _apart(members)
-    seat = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(SPREAD**turn))
-    lead = apart.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(F.xxhash64("node", F.lit(-turn)).alias("draw"), "node", "group")).alias("lead"))
+    seat = F.pmod(F.xxhash64("node", F.lit("seat")), F.lit(SPREAD))
+    lead = apart.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(F.xxhash64("node", F.lit("draw")).alias("draw"), "node", "group")).alias("lead"))
     met = apart.where("group <> largest").join(lead, "bucket").where(F.col("group") != F.col("lead.group")).select("node", "lead").distinct()
     place = F.row_number().over(Window.partitionBy("node").orderBy("lead"))
-    return met.withColumn("place", place).where(F.col("place") <= SPREAD**turn).select(
+    return met.withColumn("place", place).where(F.col("place") <= SPREAD).select(
         F.least("node", "lead.node").alias("src"), F.greatest("node", "lead.node").alias("dst")).distinct()
 
 
@@ -209,9 +209,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     connected components of the links. Null texts are groups of their own;
     rows that share a key count as one document, and rows without a key get no group.
 
-    Two joining passes compare documents with hashed representatives of their
-    buckets, in ``FIRST_BANDS`` bands and then in all, and a third with their
-    closest bucket members, so that large groups come together. The last pass then tests every pair that shares a
+    A first pass compares documents with a few hashed representatives of their
+    buckets and a second with their closest bucket members, so that large groups
+    come together. The last pass then tests every pair that shares a
     bucket and is not in one group yet. Pairs whose signatures agree in less than
     ``PROMISING`` of their coordinates are left out of the exact comparison; a
     pair at the limit falls below that once in 20,000.
@@ -224,7 +224,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     banded = same.join(first, (same["digest"] == first["digest"]) & (same["id"] == first["node"])).select("node", F.posexplode("bands").alias("band", "bucket")).distinct()
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = saved(banded.join(shared, "bucket"), "dart-buckets")
-    wanted = members.select(F.col("node").alias("id")).distinct()
+    # Written first, so that its size is known when the texts are joined and they need not be shuffled for a short list.
+    wanted = saved(members.select(F.col("node").alias("id")).distinct(), "dart-wanted")
     cells = saved(add_columns(rows.where("text is not null").join(wanted, "id"), "cells binary", _packed_cells, ["id"]).dropDuplicates(["id"]), "dart-cells")
 
     sketches = saved(signed.select("id", "sketch").join(wanted, "id").dropDuplicates(["id"]), "dart-sketches")
@@ -233,20 +234,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
         sides = [table.select(F.col("id").alias(end), F.col(column).alias(name)) for end, name in (("src", "a"), ("dst", "b"))]
         return pairs.join(sides[0], "src").join(sides[1], "dst")
 
-    edges = None
-    for turn in range(4):
-        if edges is None:
-            now = members.where(F.col("band") < FIRST_BANDS).withColumn("group", F.col("node"))
-        else:
-            now = members.join(connected_components(edges), "node", "left").withColumn("group", F.coalesce("component", "node"))
-        now = now.select("bucket", "node", "group")
-        if turn < 2:
-            agreeing = add_columns(beside(_led(now, turn), sketches, "sketch"), "agreement double", _agreement, ["src", "dst"])
-            pairs = agreeing.where(F.col("agreement") >= PROMISING).select("src", "dst")
-        else:
-            pairs = _all_apart(now, sketches, best=turn == 2)
+    def linked(pairs: DataFrame) -> DataFrame:
         compared = add_columns(beside(pairs, cells, "cells"), "similarity double", _compare, ["src", "dst"])
-        new = saved(compared.where(F.col("similarity") >= similar).select("src", "dst"), "dart-links")
-        edges = new if edges is None else edges.unionByName(new)
+        return saved(compared.where(F.col("similarity") >= similar).select("src", "dst"), "dart-links")
+
+    agreeing = add_columns(beside(_led(members.select("bucket", "node", F.col("node").alias("group"))), sketches, "sketch"), "agreement double", _agreement, ["src", "dst"])
+    edges = linked(agreeing.where(F.col("agreement") >= PROMISING).select("src", "dst"))
+    for best in (True, False):
+        now = members.join(connected_components(edges), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
+        edges = edges.unionByName(linked(_all_apart(now, sketches, best)))
     groups = connected_components(copies.unionByName(edges))
     return signed.select("id").join(groups, F.col("id") == F.col("node"), "left").select(F.col("id").alias(key), F.coalesce("component", "id").alias("group_id"))

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.sources.tables import storage_root
@@ -28,6 +29,8 @@ def add_columns(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch],
             if batch.num_rows:
                 made = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in compute(batch)]
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + made, names=schema.names)
+        # Workers live on for later stages, which need the memory too.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
@@ -40,6 +43,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def one_task_each(files: DataFrame, order: str) -> DataFrame:
+    """``files``, a short list of addresses, with one partition for each row.
+
+    Their number is given, so adaptive execution does not merge them for being small.
+    """
+    number = F.row_number().over(Window.orderBy(order)) - 1
+    return files.withColumn("_task", number).repartitionByRange(max(1, files.count()), "_task").drop("_task")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the offsets of its rows (null: empty)."""
     if column.null_count:

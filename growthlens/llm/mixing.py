@@ -148,7 +148,7 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
 
 def take_mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", seed: int = 0) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it."""
-    taken = mix_sources(docs, text, source, key, seed).where("copies > 0").select(F.col(key).alias("_id"), F.col(source).alias("_of"), "copies").distinct()
-    worded = docs.where(word_count(F.col(text)) > 0)
-    joined = worded.join(taken, worded[key].eqNullSafe(F.col("_id")) & worded[source].eqNullSafe(F.col("_of")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    taken = mix_sources(docs, text, source, key, seed).where("copies > 0").select(F.col(key).alias("id"), F.col(source).alias("of"), "copies").distinct()
+    worded = docs.where(word_count(F.col(text)) > 0).select(F.struct("*").alias("doc"))  # whatever its columns are called
+    joined = worded.join(taken, F.col(f"doc.{key}").eqNullSafe(F.col("id")) & F.col(f"doc.{source}").eqNullSafe(F.col("of")))
+    return joined.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

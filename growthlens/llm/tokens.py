@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from growthlens.llm.files import new_file, new_folder, open_file
-from growthlens.llm.frames import saved
+from growthlens.llm.frames import one_task_each, saved
 from growthlens.llm.packing import BLOCK, pack, unpack
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -171,4 +171,4 @@ def read_token_files(files: DataFrame, key: str = "doc_id") -> DataFrame:
                 n = np.array(lengths, np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(row["keys"], pa.int64()), pa.array(np.cumsum(n) - n + row["start"]), pa.array(n), pa.array(sums, pa.int64())], names=schema.names)
 
-    return files.repartition(F.col("file")).mapInArrow(read, schema)
+    return one_task_each(files, "file").mapInArrow(read, schema)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.llm.files import new_file, new_folder, open_file
-from growthlens.llm.frames import saved
+from growthlens.llm.frames import one_task_each, saved
 
 CHUNK = 1 << 20
 REVISIT_FROM = 1000
@@ -141,7 +141,7 @@ def normalise_archives(files: DataFrame) -> DataFrame:
                     out.write(b"".join(n.to_bytes(8, "little") for m in members for n in m))
                 yield pa.RecordBatch.from_arrays([pa.array([address]), pa.array([index])], names=["address", "index"])
 
-    return saved(files.repartition(F.col("address")).mapInArrow(run, "address string, index string"), "warc-index")
+    return saved(one_task_each(files, "address").mapInArrow(run, "address string, index string"), "warc-index")
 
 
 def read_record(data: bytes) -> dict:
@@ -177,4 +177,4 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                         made = [read_record(file.read_at(offsets[k + 1], offsets[k])) for k in range(a, min(len(offsets), a + 512), 2)]
                         yield pa.RecordBatch.from_pylist(made, kinds)
 
-    return files.repartition(F.col("address")).mapInArrow(run, schema)
+    return one_task_each(files, "address").mapInArrow(run, schema)
