@@ -169,16 +169,25 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, key: st
     router = train_router(known, parts or int(min(256, max(16, total // 5000))), k, recall)
     sent = spark.sparkContext.broadcast(router)
 
-    def place(visits: bool):
+    def place(held: np.ndarray | None = None):
+        """Each vector's own part or, given how many rows each part holds, the parts to visit: more than usual where they hold few."""
+
         def compute(batch: pa.RecordBatch) -> list:
             vectors = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-            order = sent.value.order(vectors)[:, : sent.value.visits if visits else 1]
-            return [pa.array(list(order), pa.list_(pa.int64())), pa.array([v.tobytes() for v in vectors], pa.binary())]
+            order = sent.value.order(vectors)
+            visits = np.ones(len(order), np.int64)
+            if held is not None:
+                short = np.cumsum(held[order], axis=1) <= k  # the query itself is no candidate
+                visits = np.maximum(sent.value.visits, short.sum(1) + 1)
+            return [pa.array([o[:n] for o, n in zip(order, visits, strict=True)], pa.list_(pa.int64())), pa.array([v.tobytes() for v in vectors], pa.binary())]
 
         return compute
 
-    placed = saved(add_columns(table, "parts array<bigint>, packed binary", place(False), ["id"]).select("id", F.col("parts")[0].alias("part"), "packed"), "vector-index")
-    visits = add_columns(asked, "parts array<bigint>, packed binary", place(True), ["id"])
+    placed = saved(add_columns(table, "parts array<bigint>, packed binary", place(), ["id"]).select("id", F.col("parts")[0].alias("part"), "packed"), "vector-index")
+    held = np.zeros(router.weights.shape[1], np.int64)
+    for row in placed.groupBy("part").count().collect():
+        held[row["part"]] = row["count"]
+    visits = add_columns(asked, "parts array<bigint>, packed binary", place(held), ["id"])
     blocks = placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("bigint").alias("blocks"))
     crowds = int(asked.count() // BLOCK_ROWS) + 1
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))

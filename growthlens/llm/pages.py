@@ -3,14 +3,15 @@
 The first pass labels each block by stop-word density, length and link density;
 short blocks it cannot decide take the label of the nearest decided neighbour.
 Markup narrows the choice beforehand: blocks inside menus, page headers and
-footers, side columns, forms, adverts, notices and reader comments are out, and
-where a page marks its article, only blocks of the article are candidates.
+footers, side columns, forms, adverts, notices and reader comments are out. Where
+a page marks its article, the rest of the article is the main text as it stands.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ HIDDEN = frozenset("script style noscript template head title svg math iframe ob
 # Elements that may stand in the head; anything else ends it, as its end tag may be left out.
 HEAD_PARTS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # Elements that hold the page's frame rather than its article.
-FRAME = frozenset("nav footer aside form menu dialog header".split())
+FRAME = frozenset("nav footer aside menu dialog header".split())
 # Whole class, id and role names that mark such parts, with "-" for "_".
 FRAME_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts adbox banner breadcrumb breadcrumbs comment comments commentlist complementary contentinfo cookie cookies consent "
@@ -52,47 +53,70 @@ STOP_HIGH, STOP_LOW = 0.20, 0.05
 LINKS_HIGH = 0.5
 
 
-@dataclass
-class Block:
+class _Place(NamedTuple):
+    """What the open elements say of the text inside them."""
+
+    tag: str = ""
+    hidden: bool = False
+    heading: bool = False
+    article: bool = False
+    framed: bool = False
+    framed_outside: bool = False
+    form: bool = False
+
+
+class Block(NamedTuple):
     text: str
     linked: int
-    article: bool
-    heading: bool
-    framed: bool
-    framed_outside: bool
+    place: _Place
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks of text with what the markup says of each."""
+    """Splits a page into blocks of text with what the markup says of each.
+
+    Each open element keeps what holds for everything inside it, so the work
+    does not depend on how deeply a page is nested.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[_Place] = [_Place()]
+        self.count: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag not in HEAD_PARTS and self.open and self.open[-1][0] == "head":
-            self.open.pop()
+        if tag not in HEAD_PARTS and self.open[-1].tag == "head":
+            self.pop()
         if tag in BLOCKS:
             self.end_block()
-            if self.open and self.open[-1][0] == "p":
-                self.open.pop()
-            elif any(t == "p" for t, _ in self.open[-8:]):
+            if any(place.tag == "p" for place in self.open[-8:]):
                 self.close_tag("p")
         elif tag == "br":
             self.parts.append(" ")
-        if tag in SIBLINGS and self.open and self.open[-1][0] in SIBLINGS[tag]:
-            self.open.pop()
+        if tag in SIBLINGS and self.open[-1].tag in SIBLINGS[tag]:
+            self.pop()
         if tag not in VOID:
-            self.open.append((tag, tag in FRAME or self.marked_frame(tag, attrs)))
+            self.push(tag, attrs)
+
+    def push(self, tag: str, attrs: list) -> None:
+        around = self.open[-1]
+        framed = tag in FRAME and not (tag == "header" and around.article) or self.marked_frame(tag, attrs)
+        inner = tag in ("article", "main")
+        self.count[tag] += 1
+        self.open.append(_Place(
+            tag, around.hidden or tag in HIDDEN, around.heading or tag in HEADINGS, around.article or inner,
+            framed if inner else around.framed or framed, around.framed_outside or inner and around.framed, tag == "form" or around.form and not inner))
+
+    def pop(self) -> None:
+        self.count[self.open.pop().tag] -= 1
 
     def marked_frame(self, tag: str, attrs: list) -> bool:
-        """Whether attributes mark a part of the frame; names never mark an outermost article, only one inside it, such as a comment."""
-        if tag in ("html", "body", "main"):
+        """Whether attributes mark a part of the frame; names never mark an outermost article or its header."""
+        if tag in ("html", "body", "main") or tag == "header" and self.open[-1].article:
             return False
-        named = tag != "article" or any(t == "article" for t, _ in self.open)
+        named = tag != "article" or self.count["article"] > 0
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
@@ -102,6 +126,8 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # the only elements that a slash closes
+            self.close_tag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -109,19 +135,19 @@ class _Blocks(HTMLParser):
         self.close_tag(tag)
 
     def close_tag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
+        while self.count[tag]:
+            last = self.open[-1].tag
+            self.pop()
+            if last == tag:
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] == "head" and data.strip():
-            self.open.pop()
-        tags = [t for t, _ in self.open]
-        if not HIDDEN.isdisjoint(tags):
+        if self.open[-1].tag == "head" and data.strip():
+            self.pop()
+        if self.open[-1].hidden:
             return
         self.parts.append(data)
-        if "a" in tags:
+        if self.count["a"]:
             self.linked += len(data.strip())
 
     def end_block(self) -> None:
@@ -130,12 +156,8 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         linked, self.linked = self.linked, 0
-        if not text:
-            return
-        tags = [t for t, _ in self.open]
-        inner = max((k for k, t in enumerate(tags) if t in ("article", "main")), default=-1)
-        flags = [framed and not (t == "header" and inner >= 0 and k > inner) for k, (t, framed) in enumerate(self.open)]
-        self.blocks.append(Block(text, linked, inner >= 0, not HEADINGS.isdisjoint(tags), any(flags[max(inner, 0) :]), any(flags[: max(inner, 0)])))
+        if text:
+            self.blocks.append(Block(text, linked, self.open[-1]))
 
     def finish(self) -> list[Block]:
         self.close()
@@ -146,7 +168,7 @@ class _Blocks(HTMLParser):
 def decide(block: Block) -> bool | None:
     """First pass: True for main text, False for the rest, None if the block is too short to tell."""
     words = block.text.lower().split()
-    if block.linked > LINKS_HIGH * len(block.text) and not block.heading:
+    if block.linked > LINKS_HIGH * len(block.text) and not block.place.heading:
         return False
     density = sum(w.strip(".,;:!?()\"'»«") in STOP_WORDS for w in words) / len(words)
     if len(block.text) >= LONG_CHARS:
@@ -161,9 +183,12 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html)
     blocks = parser.finish()
-    blocks = [b for b in blocks if not b.framed]
-    blocks = [b for b in blocks if not b.framed_outside] or blocks
-    blocks = [b for b in blocks if b.article] or blocks
+    blocks = [b for b in blocks if not b.place.framed]
+    blocks = [b for b in blocks if not b.place.framed_outside] or blocks
+    # A form is part of the frame, unless it holds the article or the whole page.
+    blocks = [b for b in blocks if not b.place.form] or blocks
+    if marked := [b.text for b in blocks if b.place.article]:
+        return "\n".join(marked)
     labels = [decide(b) for b in blocks]
     if True not in labels:  # perhaps a language without known stop words: long blocks are the main text
         labels = [True if x is None and len(b.text) >= LONG_CHARS else x for x, b in zip(labels, blocks, strict=True)]

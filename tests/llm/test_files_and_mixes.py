@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from growthlens.llm import mixing, neighbours, packing, tokens, warc
+from growthlens.llm.frames import one_task_each
 
 
 def test_packing_round_trip():
@@ -110,6 +111,33 @@ def test_neighbours_reach_the_stated_recall(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 2, 19, 21, 22, 60])
+def test_small_tables_give_all_the_candidates_they_have(spark, n):
+    draw = np.random.default_rng(n)
+    vectors = draw.normal(size=(n, 6))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == ({k: min(20, n - 1) for k in range(n)} if n > 1 else {})
+
+
+def test_files_are_read_by_a_task_each(spark):
+    files = spark.range(7).select(F.concat(F.lit("file:/x/"), "id").alias("address"))
+    assert one_task_each(files, "address").groupBy(F.spark_partition_id()).count().where("count = 1").count() == 7
+
+
+def test_pipeline_stages_keep_columns_named_like_results(spark, small_dir):
+    """Such columns come through with their values, and rows that repeat an id leave one."""
+    odd = {"toxic": 1, "toxicity": 2, "offending": 3, "n_words": 4, "n_hit": 5, "hit_spans": 6, "items": 7, "copies": 8, "group_id": 9, "digest": 10}
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    docs = docs.unionByName(docs.limit(3)).withColumns({name: F.lit(value) for name, value in odd.items()})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_dir)
+        assert kept.columns == docs.columns, name
+        assert [tuple(r) for r in kept.select(*odd).distinct().collect()] == [tuple(odd.values())], name
+        if name == "near_duplicates":
+            assert kept.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def test_pipeline_runs_all_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

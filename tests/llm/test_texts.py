@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -198,6 +199,34 @@ def test_page_parts_are_judged_by_whole_names_and_in_any_language():
     assert pages.main_text(f"<div><a href=x>Главная страница</a></div><div><p>{russian}</p></div>") == russian.strip()
 
 
+def test_an_article_keeps_links_lists_and_text_around_drawings():
+    sources = "<ul><li><a href=a>The first source</a></li><li><a href=b>The second one</a></li></ul>"
+    page = f"<article><p>{STORY}</p><p><a href=c>All of this is one link.</a></p>{sources}<p>Bye.</p></article>"
+    assert pages.main_text(PAGE.format(body=page)) == f"{STORY}\nAll of this is one link.\nThe first source\nThe second one\nBye."
+    assert pages.main_text(f"<article><p>Before <svg/>and after <svg><text>no</text></svg>it.</p></article>") == "Before and after it."
+    for inner in ("<p>{}</p>", "<article><p>{}</p><form>Your name</form></article>"):
+        assert pages.main_text(f"<body><form action=x>{inner.format(STORY)}</form></body>") == STORY
+
+
+def test_deeply_nested_pages_take_linear_time():
+    def seconds(depth: int) -> float:
+        start = time.process_time()
+        assert pages.main_text("<div>x" * depth + "</b>" * depth).count("x") == depth
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40000) < 30 * max(seconds(4000), 0.01)
+
+
+@pytest.mark.parametrize("length", range(9))
+def test_toxicity_of_texts_of_a_few_bytes(spark, length):
+    """Such texts are learned from and scored like any other; the words are made up."""
+    rows = [(k, "x" * length if k % 2 else "grumblefoo here.", k % 2 == 0) for k in range(8)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    model = toxicity.train_toxicity(docs, spark.createDataFrame([(k, int(y)) for k, _, y in rows], "doc_id bigint, toxic int"))
+    assert {r["doc_id"]: r["toxic"] for r in toxicity.score_toxicity(docs, model).collect()} == {k: y for k, _, y in rows}
+
+
 def test_a_text_and_its_repetition_share_bands_and_agree():
     text = " ".join(f"word{k}" for k in range(200))
     keys, short = duplicates._band_keys(pa.RecordBatch.from_arrays([pa.array([text, " ".join([text] * 3)])], ["text"]))
