@@ -27,6 +27,7 @@ BANDS, ROWS = 16, 4
 SPREAD = 4
 PROMISING = 0.6
 BLOCK = 256
+WEIGHT = 2048  # cells that weigh as much as a document in itself
 SLICE_BYTES = 2 << 20
 _STEP, _PLACE, _COPY = np.uint64(0xD1342543DE82EF95), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
@@ -78,14 +79,16 @@ def dart_signatures(cells: np.ndarray, text: np.ndarray, texts: int, size: int =
 
 
 def _band_keys(batch: pa.RecordBatch) -> list:
-    """Keys of each text's bands, and the lowest bytes of its two signatures.
+    """Keys of each text's bands, the lowest bytes of its two signatures and the number of its cells.
 
+    The lowest bits of a key are the number of its band.
     The second signature counts every shingle once. Only texts that repeat a
     shingle have one of their own, and only its differing bands add keys.
     """
     data, offsets = text_bytes(batch.column("text"))
     made: list = []
     short: list[bytes] = []
+    size: list[np.ndarray] = []
     for a, b in slices(offsets, SLICE_BYTES):
         cells, text, once = weighted_shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
         weighted = dart_signatures(cells, text, b - a)
@@ -97,9 +100,11 @@ def _band_keys(batch: pa.RecordBatch) -> list:
         key = np.arange(1, BANDS + 1, dtype=np.uint64) * _COPY + np.zeros((b - a, 2, 1), np.uint64)
         for r in range(ROWS):
             key = mix(key * _STEP + signature[:, :, :, r])
-        worded = np.bincount(text, minlength=b - a) > 0
+        key = key // np.uint64(BANDS) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
+        size.append(np.bincount(text, minlength=b - a))
+        worded = size[-1] > 0
         made += [k + [q for p, q in zip(k, once_each, strict=True) if p != q] if w else [] for (k, once_each), w in zip(key.view(np.int64).tolist(), worded, strict=True)]
-    return [pa.array(made, pa.list_(pa.int64())), pa.array(short, pa.binary())]
+    return [pa.array(made, pa.list_(pa.int64())), pa.array(short, pa.binary()), pa.array(np.concatenate(size))]
 
 
 def _packed_cells(batch: pa.RecordBatch) -> list:
@@ -118,7 +123,7 @@ def _packed_cells(batch: pa.RecordBatch) -> list:
 def similarity(a: bytes, b: bytes) -> float:
     """The larger of the weighted and the plain Jaccard similarity of two texts' cells."""
     x, y = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
-    both = np.intersect1d(x, y)
+    both = np.intersect1d(x, y, assume_unique=True)
     plain = int((both & 1).sum())
     return max(len(both) / max(1, len(x) + len(y) - len(both)), plain / max(1, int((x & 1).sum()) + int((y & 1).sum()) - plain))
 
@@ -133,17 +138,26 @@ def _agreement(batch: pa.RecordBatch) -> list:
     return [pa.array((a == b).mean(2).max(1))]
 
 
-def _promising(batch: pa.RecordBatch, best: bool) -> list:
-    """For each block, the pairs of an outside and any document of other groups whose signatures agree, by their lowest bytes.
+def _first_shared_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first band in which any signature of one text equals any of the other, for each pair of their lowest bytes."""
+    a, b = (x.reshape(len(x), 2, BANDS, ROWS) for x in (a, b))
+    return (a[:, :, None] == b[:, None]).all(4).any((1, 2)).argmax(1)
 
-    With ``best``, only the pair that agrees most for each outside document.
+
+def _block_links(batch: pa.RecordBatch, best: bool, similar: float) -> list:
+    """For each block, the linked pairs of an outside document and any document of another group.
+
+    Pairs are compared exactly if their signatures agree, by their lowest bytes.
+    With ``best``, that is only the pair that agrees most for each outside
+    document; otherwise every such pair, in the first band that it shares.
     """
     blocks = batch.column("block")
     rows, ends = blocks.flatten(), np.append(0, np.cumsum(blocks.value_lengths().to_numpy(zero_copy_only=False)))
-    outside, node, group = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("outside", "node", "group"))
+    outside, apart, node, group = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("outside", "apart", "node", "group"))
     sketch = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(len(node), 2, -1)
+    cells, bands = rows.field("cells"), batch.column("bucket").to_numpy() % BANDS
     made: list = []
-    for x, y in zip(ends[:-1], ends[1:], strict=True):
+    for x, y, band in zip(ends[:-1], ends[1:], bands, strict=True):
         left, right = np.flatnonzero(outside[x:y]) + x, np.flatnonzero(~outside[x:y]) + x
         agree = np.maximum(*(np.count_nonzero(sketch[left, k][:, None] == sketch[right, k], axis=2) for k in range(2)))
         agree[group[left][:, None] == group[right]] = 0
@@ -153,7 +167,14 @@ def _promising(batch: pa.RecordBatch, best: bool) -> list:
         if best:
             i, nth = np.unique(i, return_index=True)
             j = j[nth]
-        one, other = node[left[i]], node[right[j]]
+        i, j = left[i], right[j]
+        if not best:
+            # Two documents that are both outside meet from either side.
+            here = (_first_shared_band(sketch[i], sketch[j]) == band) & (~apart[j] | (node[i] < node[j]))
+            i, j = i[here], j[here]
+        held = {k: cells[int(k)].as_py() for k in np.union1d(i, j)}
+        linked = np.array([similarity(held[a], held[b]) >= similar for a, b in zip(i, j, strict=True)], bool)
+        one, other = node[i[linked]], node[j[linked]]
         made.append(np.stack((np.minimum(one, other), np.maximum(one, other)), 1))
     found = np.concatenate(made)
     pairs = pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["src", "dst"])
@@ -161,8 +182,8 @@ def _promising(batch: pa.RecordBatch, best: bool) -> list:
 
 
 def _apart(members: DataFrame) -> DataFrame:
-    """``members`` of buckets with several groups, with the ``largest`` group, and how many rows are in all and ``out`` of that group."""
-    sizes = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+    """``members`` of buckets with several groups, with the ``largest`` group, and the weight of all rows and of those ``out`` of that group."""
+    sizes = members.groupBy("bucket", "group").agg(F.sum("weight").alias("n")).groupBy("bucket").agg(
         F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     return members.join(sizes.select("bucket", F.col("main.group").alias("largest"), "total", (F.col("total") - F.col("main.n")).alias("out")), "bucket")
 
@@ -178,12 +199,13 @@ def _led(members: DataFrame) -> DataFrame:
         F.least("node", "lead.node").alias("src"), F.greatest("node", "lead.node").alias("dst")).distinct()
 
 
-def _all_apart(members: DataFrame, sketches: DataFrame, best: bool) -> DataFrame:
-    """Every pair of documents of different groups that share a bucket and whose signatures agree; with ``best``, the closest in each block.
+def _all_apart(members: DataFrame, texts: DataFrame, best: bool, similar: float) -> DataFrame:
+    """Links between documents of different groups that share a bucket; with ``best``, only to the closest in each block.
 
     At least one of the two is outside the bucket's largest group. Blocks of
     outside documents meet blocks of all documents, so no task holds a whole
-    bucket and only promising pairs become rows.
+    bucket and only links become rows. A document weighs more the longer it
+    is, which keeps blocks of long texts small. ``texts`` has ``(id, sketch, cells)``.
     """
     def blocks(rows: str) -> Column:
         return F.ceil(F.col(rows) / F.lit(BLOCK)).cast("int")
@@ -195,10 +217,11 @@ def _all_apart(members: DataFrame, sketches: DataFrame, best: bool) -> DataFrame
         return F.transform(F.sequence(F.lit(0), blocks(other) - 1), lambda k: F.struct(
             F.lit(outside).alias("outside"), (place if outside else k).alias("x"), (k if outside else place).alias("y")))
 
-    sides = F.when(F.col("group") != F.col("largest"), F.concat(met(True), met(False))).otherwise(met(False))
-    placed = _apart(members).join(sketches.withColumnRenamed("id", "node"), "node").select("bucket", "node", "group", "sketch", F.inline(sides))
-    dealt = placed.groupBy("bucket", "x", "y").agg(F.collect_list(F.struct("outside", "node", "group", "sketch")).alias("block"))
-    return add_columns(dealt, "pairs array<struct<src: bigint, dst: bigint>>", lambda batch: _promising(batch, best), []).select(F.inline("pairs")).distinct()
+    apart = F.col("group") != F.col("largest")
+    sides = F.when(apart, F.concat(met(True), met(False))).otherwise(met(False))
+    placed = _apart(members).join(texts.withColumnRenamed("id", "node"), "node").select("bucket", apart.alias("apart"), "node", "group", "sketch", "cells", F.inline(sides))
+    dealt = placed.groupBy("bucket", "x", "y").agg(F.collect_list(F.struct("outside", "apart", "node", "group", "sketch", "cells")).alias("block"))
+    return add_columns(dealt, "links array<struct<src: bigint, dst: bigint>>", lambda batch: _block_links(batch, best, similar), []).select(F.inline("links")).distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similar: float = SIMILAR) -> DataFrame:
@@ -217,11 +240,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     pair at the limit falls below that once in 20,000.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    signed = saved(add_columns(rows.withColumn("digest", F.md5("text")), "bands array<bigint>, sketch binary", _band_keys, ["id", "digest"]), "dart-signatures")
+    signed = saved(add_columns(rows.withColumn("digest", F.md5("text")), "bands array<bigint>, sketch binary, size bigint", _band_keys, ["id", "digest"]), "dart-signatures")
     same = signed.where("id is not null and digest is not null")
     first = same.groupBy("digest").agg(F.min("id").alias("node"))
     copies = same.join(first, "digest").where("id <> node").select(F.col("id").alias("src"), F.col("node").alias("dst"))
-    banded = same.join(first, (same["digest"] == first["digest"]) & (same["id"] == first["node"])).select("node", F.posexplode("bands").alias("band", "bucket")).distinct()
+    banded = same.join(first, (same["digest"] == first["digest"]) & (same["id"] == first["node"])).select("node", (1 + F.col("size") / WEIGHT).alias("weight"), F.explode("bands").alias("bucket")).distinct()
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = saved(banded.join(shared, "bucket"), "dart-buckets")
     # Written first, so that its size is known when the texts are joined and they need not be shuffled for a short list.
@@ -238,10 +261,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
         compared = add_columns(beside(pairs, cells, "cells"), "similarity double", _compare, ["src", "dst"])
         return saved(compared.where(F.col("similarity") >= similar).select("src", "dst"), "dart-links")
 
-    agreeing = add_columns(beside(_led(members.select("bucket", "node", F.col("node").alias("group"))), sketches, "sketch"), "agreement double", _agreement, ["src", "dst"])
+    agreeing = add_columns(beside(_led(members.withColumn("group", F.col("node"))), sketches, "sketch"), "agreement double", _agreement, ["src", "dst"])
     edges = linked(agreeing.where(F.col("agreement") >= PROMISING).select("src", "dst"))
+    texts = sketches.join(cells, "id")
     for best in (True, False):
-        now = members.join(connected_components(edges), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
-        edges = edges.unionByName(linked(_all_apart(now, sketches, best)))
+        now = members.join(connected_components(edges), "node", "left").select("bucket", "node", "weight", F.coalesce("component", "node").alias("group"))
+        edges = edges.unionByName(saved(_all_apart(now, texts, best, similar), "dart-links"))
     groups = connected_components(copies.unionByName(edges))
     return signed.select("id").join(groups, F.col("id") == F.col("node"), "left").select(F.col("id").alias(key), F.coalesce("component", "id").alias("group_id"))

@@ -229,7 +229,7 @@ def test_toxicity_of_texts_of_a_few_bytes(spark, length):
 
 def test_a_text_and_its_repetition_share_bands_and_agree():
     text = " ".join(f"word{k}" for k in range(200))
-    keys, short = duplicates._band_keys(pa.RecordBatch.from_arrays([pa.array([text, " ".join([text] * 3)])], ["text"]))
+    keys, short, _ = duplicates._band_keys(pa.RecordBatch.from_arrays([pa.array([text, " ".join([text] * 3)])], ["text"]))
     one, three = map(set, keys.to_pylist())
     assert len(one & three) > 8
     assert duplicates._agreement(pa.RecordBatch.from_arrays([short[:1], short[1:]], ["a", "b"]))[0][0].as_py() > 0.9
