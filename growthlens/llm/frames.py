@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -29,12 +30,19 @@ def add_columns(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch],
             if batch.num_rows:
                 made = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in compute(batch)]
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + made, names=schema.names)
-        # Workers live on for later stages, which need the memory too.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give memory that a task no longer uses back to its machine: Python workers live on, and later stages need it too."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library has it
+    if trim:
+        trim(0)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back, so later stages never recompute it."""
     spark = df.sparkSession
