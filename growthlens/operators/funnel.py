@@ -266,6 +266,26 @@ def ordered_session_funnel_by_entry(
     )
 
 
+def time_to_last_step(app_logs: DataFrame, steps: Sequence[tuple[str, str]] = DEFAULT_STEPS) -> DataFrame:
+    """``(user_pseudo_id, session_id, start, end)`` of the sessions that take the last step after another one.
+
+    ``start`` is the session's earliest row on any earlier step, ``end`` its
+    earliest row on the last step from then on.
+    """
+    session = ["user_pseudo_id", "session_id"]
+    names = sorted({name for name, _ in steps})
+    label = F.concat("event_name", F.lit("-"), param_string("event_params", "firebase_screen"))
+    rows = app_logs.where(F.col("event_name").isin(names) & F.col("event_timestamp").isNotNull()).select(
+        "user_pseudo_id",
+        param_string("event_params", "session_id").alias("session_id"),
+        F.col("event_timestamp").alias("t"),
+        step_number(label, steps).alias("step"),
+    ).where(F.col("session_id").isNotNull() & F.col("step").isNotNull())
+    starts = rows.where(F.col("step") < len(steps)).groupBy(*session).agg(F.min("t").alias("start"))
+    last = rows.where(F.col("step") == len(steps)).join(starts, session).where(F.col("t") >= F.col("start"))
+    return last.groupBy(*session, "start").agg(F.min("t").alias("end"))
+
+
 def weekly_conversion_by_platform(
     app_logs: DataFrame, steps: Sequence[tuple[str, str]] = DEFAULT_STEPS
 ) -> DataFrame:

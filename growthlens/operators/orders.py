@@ -120,6 +120,32 @@ def cohort_retention_monthly(orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_value(orders: DataFrame) -> DataFrame:
+    """Revenue of each first-order month cohort by months since then, and its running value per customer.
+
+    The divisor is the whole cohort, so customers who stop ordering lower the
+    value. Orders are summed per account and month first, which leaves an
+    account no more rows than the calendar has months.
+    """
+    placed = distinct_orders(orders).where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+    months = placed.groupBy("user_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue")
+    )
+    cells = (
+        months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset"))
+        .agg(F.count(F.lit(1)).alias("buyers"), F.sum("revenue").alias("revenue"))
+    )
+    so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
+    return cells.select(
+        "cohort_month",
+        "month_offset",
+        F.first("buyers").over(so_far).alias("cohort_size"),  # the whole cohort orders in its first month
+        "revenue",
+        F.sum("revenue").over(so_far).alias("cumulative_revenue"),
+    ).withColumn("value_per_customer", F.col("cumulative_revenue") / F.col("cohort_size"))
+
+
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Orders and revenue per day with the running revenue to date.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.operators.attribution import campaign_costs, last_click_before_order
 from growthlens.operators.campaign import banner_performance
+from growthlens.operators.paths import banner_moves, removal_credit
 from growthlens.sources import read_table
 
 BANNER_PERFORMANCE_SQL = """
@@ -73,3 +74,8 @@ def order_last_banner_click(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: spend, clicks, devices, converted devices and the cost of one of these."""
     return campaign_costs(read_table(spark, data_dir, "campaign_bookings"), read_table(spark, data_dir, "app_logs"))
+
+
+def banner_path_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments shared among all banners clicked on the way, by what would be lost without each."""
+    return removal_credit(banner_moves(read_table(spark, data_dir, "app_logs")))

@@ -5,14 +5,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthlens.operators.funnel import (
     open_funnel,
     ordered_session_funnel,
     ordered_session_funnel_by_entry,
     step_conversion,
+    time_to_last_step,
     weekly_conversion_by_platform,
 )
+from growthlens.operators.sketches import relative_quantiles
+from growthlens.functions import local_date, week_start
+from growthlens.functions.time import MICROS_PER_SECOND
 from growthlens.sources import read_table
 
 START = dt.date(2022, 8, 1)
@@ -35,6 +40,23 @@ FROM (
   GROUP BY event_date, event_timestamp, event_name, user_id, user_pseudo_id, platform)
 """
 
+# Seconds from the first funnel step to the payment, per session that has both.
+TIME_TO_CONVERT_SQL = """
+WITH e AS (
+  SELECT user_pseudo_id AS u, event_timestamp AS t, event_name AS name,
+         list_max(list_transform(list_filter(event_params, lambda e: e.key = 'session_id'), lambda e: e.value.string_value)) AS s,
+         list_max(list_transform(list_filter(event_params, lambda e: e.key = 'firebase_screen'), lambda e: e.value.string_value)) AS screen
+  FROM app_logs WHERE event_timestamp IS NOT NULL),
+a AS (SELECT u, s, min(t) AS t FROM e WHERE s IS NOT NULL AND name = 'screen_view'
+      AND screen IN ('welcome', 'home', 'food_category', 'restaurant', 'cart') GROUP BY u, s),
+b AS (SELECT a.u, a.s, a.t AS started, min(e.t) AS ended FROM a JOIN e ON e.u = a.u AND e.s = a.s AND e.t >= a.t
+      WHERE name = 'click_payment' AND screen = 'cart' GROUP BY ALL)
+SELECT CAST(CAST(make_timestamp(started) + INTERVAL 9 HOUR AS DATE)
+            - CAST(dayofweek(make_timestamp(started) + INTERVAL 9 HOUR) AS INTEGER) AS DATE) AS week_start,
+       (ended - started) / 1000000 AS seconds
+FROM b
+"""
+
 FUNNEL_DAILY_SQL = f"""
 SELECT event_date, screen_view, step_number, CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS cnt
 FROM ({FUNNEL_EVENTS_SQL}) WHERE step_number IS NOT NULL
@@ -220,3 +242,11 @@ def session_funnel_by_entry_screen(
 ) -> DataFrame:
     """Closed funnel split by the screen each session starts on."""
     return ordered_session_funnel_by_entry(_logs(spark, data_dir), start, end)
+
+
+def funnel_time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile seconds from a session's first step to its payment, per week, within 1%."""
+    passed = time_to_last_step(_logs(spark, data_dir)).select(
+        week_start(local_date("start")).alias("week_start"), ((F.col("end") - F.col("start")) / MICROS_PER_SECOND).alias("seconds")
+    )
+    return relative_quantiles(passed, ["week_start"], "seconds", {"p50": 0.5, "p90": 0.9}, "sessions")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from growthlens.functions import local_date, month_key
 from growthlens.operators.cleaning import split_invalid
 from growthlens.operators.orders import distinct_orders
+from growthlens.operators.profile import customer_profiles
 from growthlens.operators.retention import active_days
 from growthlens.operators.series import dedup_reports
 from growthlens.sources import SCHEMAS, job_output_dir, read_table, write_table
@@ -69,6 +70,23 @@ FROM act FULL OUTER JOIN o ON act.d = o.d
 """
 
 
+CUSTOMER_PROFILE_SQL = """
+WITH e AS (SELECT *, CAST(make_timestamp(event_timestamp) + INTERVAL 9 HOUR AS DATE) AS d,
+                  list_max(list_transform(list_filter(event_params, lambda e: e.key = 'food_id'), lambda e: e.value.int_value)) AS food
+           FROM app_logs WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+a AS (SELECT user_id, min(d) AS first_active_date, max(d) AS last_active_date, count(DISTINCT d) AS active_days,
+             count(DISTINCT user_pseudo_id) AS devices FROM e GROUP BY user_id),
+c AS (SELECT user_id, food, count(DISTINCT (user_pseudo_id, event_timestamp)) AS n
+      FROM e WHERE event_name = 'click_cart' AND food IS NOT NULL GROUP BY user_id, food),
+f AS (SELECT user_id, food AS favourite_food_id FROM c QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, food) = 1),
+o AS (SELECT user_id, count(*) AS orders, CAST(sum(amount) AS BIGINT) AS revenue, max(order_date) AS last_order_date
+      FROM (SELECT DISTINCT ON (order_id) * FROM food_orders) WHERE user_id IS NOT NULL AND order_date IS NOT NULL GROUP BY user_id)
+SELECT user_id, first_active_date, last_active_date, coalesce(active_days, 0) AS active_days, coalesce(devices, 0) AS devices,
+       favourite_food_id, coalesce(orders, 0) AS orders, revenue, last_order_date
+FROM a LEFT JOIN f USING (user_id) FULL JOIN o USING (user_id)
+"""
+
+
 def clean_app_logs(app_logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(distinct valid events, quarantined rows with a reason)."""
     valid, bad = split_invalid(app_logs, ["event_timestamp", "event_date"])
@@ -198,3 +216,11 @@ def daily_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(report, table)
     return spark.read.parquet(table)
 
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the table of account profiles that segment queries and mailings read."""
+    table = f"{job_output_dir(spark, 'customer_profile', data_dir)}/customer_profile"
+    profiles = customer_profiles(read_table(spark, data_dir, "app_logs"), read_table(spark, data_dir, "food_orders"))
+    write_table(profiles, table)
+    return spark.read.schema(profiles.schema).parquet(table)

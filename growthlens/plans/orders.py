@@ -77,6 +77,18 @@ SELECT c.cohort_month, month_offset, buyers, cohort_size, buyers / cohort_size A
 FROM c JOIN s USING (cohort_month)
 """
 
+COHORT_VALUE_SQL = f"""
+WITH o AS (SELECT user_id, CAST(date_trunc('month', order_date) AS DATE) AS m, coalesce(amount, 0) AS amount
+           FROM ({DISTINCT_ORDERS_SQL}) WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT user_id, min(m) AS cohort_month FROM o GROUP BY user_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY cohort_month),
+c AS (SELECT cohort_month, date_diff('month', cohort_month, m) AS month_offset, CAST(sum(amount) AS BIGINT) AS revenue
+      FROM o JOIN f USING (user_id) GROUP BY ALL)
+SELECT cohort_month, month_offset, cohort_size, revenue,
+       CAST(sum(revenue) OVER w AS BIGINT) AS cumulative_revenue, sum(revenue) OVER w / cohort_size AS value_per_customer
+FROM c JOIN s USING (cohort_month) WINDOW w AS (PARTITION BY cohort_month ORDER BY month_offset)
+"""
+
 DAILY_REVENUE_SQL = f"""
 WITH d AS (SELECT order_date, CAST(count(*) AS BIGINT) AS orders, CAST(sum(amount) AS BIGINT) AS revenue
            FROM ({DISTINCT_ORDERS_SQL}) WHERE order_date IS NOT NULL GROUP BY order_date)
@@ -157,6 +169,11 @@ def order_cohort_retention_monthly(spark: SparkSession, data_dir: str) -> DataFr
     return O.cohort_retention_monthly(_orders(spark, data_dir))
 
 
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per customer of each first-order month cohort, by months since the first order."""
+    return O.cohort_value(_orders(spark, data_dir))
+
+
 def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per day with the running revenue."""
     return O.daily_revenue(_orders(spark, data_dir))

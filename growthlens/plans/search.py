@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens.operators.search import search_outcomes as outcomes_per_term
 from growthlens.operators.search import weekly_top_terms
 from growthlens.sources import read_table
 
@@ -24,7 +25,30 @@ SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY week_start ORDER BY sear
 WHERE rk <= 20
 """
 
+SEARCH_OUTCOMES_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_pseudo_id AS u, event_timestamp AS t, event_name = 'click_search' AS searching,
+         list_max(list_transform(list_filter(event_params, lambda e: e.key = 'session_id'), lambda e: e.value.string_value)) AS s,
+         lower(trim(regexp_replace(
+           list_max(list_transform(list_filter(event_params, lambda e: e.key = 'search_term'), lambda e: e.value.string_value)),
+           '[\\s\\p{Z}\\x{0B}\\x{85}]+', ' ', 'g'))) AS term
+  FROM app_logs WHERE event_name IN ('click_search', 'click_food', 'click_cart') AND event_timestamp IS NOT NULL),
+q AS (SELECT * FROM e WHERE searching AND s IS NOT NULL AND term <> ''),
+f AS (SELECT DISTINCT u, s, t FROM e WHERE NOT searching AND s IS NOT NULL),
+n AS (SELECT q.*, (SELECT min(t) FROM q later WHERE later.u = q.u AND later.s = q.s AND later.t > q.t) AS next_search,
+             (SELECT min(t) FROM f WHERE f.u = q.u AND f.s = q.s AND f.t >= q.t) AS next_food FROM q)
+SELECT term AS search_term, count(*) AS searches,
+       count(*) FILTER (WHERE next_food < coalesce(next_search, next_food + 1)) AS successful,
+       count(*) FILTER (WHERE next_food < coalesce(next_search, next_food + 1)) / count(*) AS success_rate
+FROM n GROUP BY term
+"""
+
 
 def search_terms_weekly_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most searched normalised terms per week, ties kept."""
     return weekly_top_terms(read_table(spark, data_dir, "app_logs"))
+
+
+def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each search term, how often people go on to a food before they search again."""
+    return outcomes_per_term(read_table(spark, data_dir, "app_logs"))

@@ -11,7 +11,7 @@ repeating input. Results are written idempotently per micro-batch:
   recomputes only the result partitions the batch touched from the staging
   table (dynamic partition overwrite);
 * sessions are stored as each micro-batch sees them and merged when read, so
-  a micro-batch reads nothing but its own events.
+  a micro-batch reads nothing but its own events. Carts and payments are kept the same way.
 
 Replaying a batch after a failure rewrites the same staging folder and the
 same partitions, so every job is exactly-once end to end.
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.functions import has_params, local_date, local_datetime, param_string
+from growthlens.operators import abandoned as AC
 from growthlens.operators import funnel as FN
 from growthlens.operators import sessions as SS
 from growthlens.operators.cleaning import new_rows, split_invalid
@@ -268,6 +269,52 @@ def sessionize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_result(spark, out)
 
 
+# --- carts ------------------------------------------------------------------
+
+
+CART_STEP_DDL = "user_pseudo_id string, session_id string, t bigint, user_id bigint, food_id bigint, batch_id bigint"
+
+
+def carts_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Store the distinct cart and payment clicks of one micro-batch, under its own number.
+
+    A late payment withdraws a cart and a late food adds to one when the result
+    is next read. A repeated micro-batch replaces its own folder.
+    """
+    write_table(AC.cart_steps(batch), f"{out_dir}/steps/batch_id={batch_id}")
+
+
+def start_abandoned_carts_stream(spark: SparkSession, source: str, out_dir: str, processing_time: str | None = None):
+    """Start following carts and payments below ``out_dir``; returns the StreamingQuery."""
+    events = read_stream(spark, source, "app_logs")
+    writer = events.writeStream.foreachBatch(lambda df, i: carts_batch(df, i, out_dir))
+    return _start(writer, f"{out_dir}/_checkpoint", processing_time)
+
+
+def abandoned_carts_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The carts left without a payment, by all events that the stream has taken in so far."""
+    return AC.abandoned_carts(spark.read.schema(CART_STEP_DDL).parquet(f"{out_dir}/steps").drop("batch_id"))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foods left in carts without a payment, kept current from the event stream, so that reminders can be sent."""
+    out = job_output_dir(spark, "abandoned_carts", data_dir)
+    _drain(start_abandoned_carts_stream(spark, data_dir, out))
+    return abandoned_carts_result(spark, out)
+
+
+ABANDONED_CARTS_SQL = """
+WITH e AS (
+  SELECT user_pseudo_id AS u, event_timestamp AS t, event_name AS name, user_id,
+         list_max(list_transform(list_filter(event_params, lambda e: e.key = 'session_id'), lambda e: e.value.string_value)) AS s,
+         list_max(list_transform(list_filter(event_params, lambda e: e.key = 'food_id'), lambda e: e.value.int_value)) AS food
+  FROM app_logs WHERE event_timestamp IS NOT NULL AND event_name IN ('click_cart', 'click_payment')),
+c AS (SELECT *, max(t) OVER (PARTITION BY u, s) AS last_t FROM e WHERE name = 'click_cart' AND s IS NOT NULL AND food IS NOT NULL)
+SELECT u AS user_pseudo_id, s AS session_id, max(t) AS last_cart_timestamp, max(user_id) AS user_id, list_sort(list(DISTINCT food)) AS foods
+FROM c WHERE NOT EXISTS (SELECT 1 FROM e p WHERE p.name = 'click_payment' AND p.u = c.u AND p.t BETWEEN c.t AND c.last_t + 3600000000)
+GROUP BY u, s
+"""
+
 HOURLY_EVENT_COUNTS_SQL = """
 SELECT date_trunc('hour', make_timestamp(event_timestamp) + INTERVAL 9 HOUR) AS hour_start, event_name,
        CAST(count(*) AS BIGINT) AS events

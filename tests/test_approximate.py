@@ -94,3 +94,12 @@ def test_customer_segments_cover_every_customer(spark, folder):
     means = [sum(v) / len(v) for s, v in sorted(by_score.items())]
     assert all(a >= b for a, b in zip(means, means[1:]))
     assert not math.isnan(means[0])
+
+
+def test_time_to_convert_within_one_percent(spark, folder):
+    groups = defaultdict(list)
+    for week, seconds in duck_connection(folder).execute(funnel.TIME_TO_CONVERT_SQL).fetchall():
+        groups[week].append(seconds)
+    rows = funnel.funnel_time_to_convert(spark, folder).collect()
+    assert groups and {r["week_start"]: r["sessions"] for r in rows} == {week: len(v) for week, v in groups.items()}
+    _check_quantiles(rows, groups, "week_start", {"p50": 0.5, "p90": 0.9})

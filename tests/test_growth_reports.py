@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
-from growthlens.operators import attribution, baskets, screens
+from growthlens.operators import abandoned, attribution, baskets, paths, screens, search
 from growthlens.operators.forecast import seasonal_forecast
 from growthlens.operators.retention import survival_curve
 from growthlens.plans import retention, stores
@@ -200,3 +200,67 @@ def test_forecasts_follow_weekdays_and_ignore_later_reports(spark):
     assert all(got[2, day(-k)] == got[6, day(-k)] == 0 and got[5, day(-k)] > 0 for k in range(1, 8))
     later = table.unionByName(spark.createDataFrame([(1, day(-2), 10**6)], SCHEMAS["store_daily_orders"]))
     assert {(r["store_id"], r["order_date"]): r["forecast"] for r in seasonal_forecast(later, last).collect()} == pytest.approx(got)
+
+
+def _removal_effects(rows: list[tuple]) -> dict[int, tuple[int, float, float]]:
+    """Clicks, removal effect and credited payments by cutting every device's events into paths and dropping banners in turn."""
+    clicks, counts, paid = Counter(), Counter(), 0
+    for device, events in itertools.groupby(sorted(set(rows)), key=lambda r: r[0]):
+        path, before = [], None
+        def close(end, path):
+            for a, b in zip(["start", *path], [*path, end]) if path else ():
+                counts[a, b] += 1
+        for _, t, pays, banner in events:
+            if before is not None and t - before > 168 * MICROS_PER_HOUR:
+                close("lost", path)
+                path = []
+            if pays:
+                paid += bool(path)
+                close("paid", path)
+                path = []
+            else:
+                clicks[banner] += 1
+                path.append(banner)
+            before = t
+        close("lost", path)
+    totals = Counter()
+    for (a, _), n in counts.items():
+        totals[a] += n
+
+    def pays(without=None):
+        chance = defaultdict(float, paid=1.0)
+        for _ in range(3000):
+            found = defaultdict(float, paid=1.0)
+            for (a, b), n in counts.items():
+                found[a] += 0.0 if b == without else n / totals[a] * chance[b]
+            chance = found
+        return chance["start"]
+
+    every = pays()
+    effects = {b: 1 - pays(b) / every if every else 0.0 for b in clicks}
+    total = sum(effects.values())
+    return {b: (clicks[b], e, paid * e / total if total else 0.0) for b, e in effects.items()}
+
+
+def test_path_credit_matches_dropping_each_banner(spark, logs):
+    draw = random.Random(5)
+    events = [(draw.choice("aabc"), at(0) + draw.randrange(4000) * MICROS_PER_HOUR, draw.random() < 0.3, draw.randrange(1, 7)) for _ in range(500)]
+    events = [(d, t, pays, None if pays else banner) for d, t, pays, banner in events]
+    table = logs([event("click_payment", t, d) if pays else event("click_banner", t, d, banner_id=b) for d, t, pays, b in events + events[:50]])
+    want = _removal_effects([(d, t, pays, b or 0) for d, t, pays, b in events])
+    for width in (MICROS_PER_HOUR, 30 * MICROS_PER_DAY):
+        got = {r[0]: tuple(r)[1:] for r in paths.removal_credit(paths.banner_moves(table, bucket_micros=width)).collect()}
+        assert got.keys() == want.keys()
+        assert all(got[b] == pytest.approx(want[b], abs=1e-9) for b in want)
+
+
+def test_path_credit_without_payments(spark, logs):
+    table = logs([event("click_banner", at(0), "a", banner_id=3), event("click_banner", at(8), "a", banner_id=4), event("click_payment", at(0, 1), "b")])
+    assert sorted(map(tuple, paths.removal_credit(paths.banner_moves(table)).collect())) == [(3, 1, 0.0, 0.0), (4, 1, 0.0, 0.0)]
+
+
+def test_searches_and_carts_do_not_depend_on_the_buckets(spark, odd_dir):
+    table = read_table(spark, odd_dir, "app_logs")
+    for report in (search.search_outcomes, lambda t, width: abandoned.abandoned_carts(abandoned.cart_steps(t), bucket_micros=width)):
+        whole = sorted(map(str, report(table, 10**18).collect()))
+        assert whole and sorted(map(str, report(table, 1_000_000).collect())) == whole

@@ -81,6 +81,10 @@ CHECKS = [
     (campaign.banner_campaign_performance, campaign.BANNER_PERFORMANCE_SQL),
     (campaign.order_last_banner_click, campaign.LAST_BANNER_CLICK_SQL),
     (campaign.campaign_cost_report, campaign.CAMPAIGN_COST_SQL),
+    (search.search_outcomes, search.SEARCH_OUTCOMES_SQL),
+    (orders.cohort_lifetime_value, orders.COHORT_VALUE_SQL),
+    (ingest.customer_profile, ingest.CUSTOMER_PROFILE_SQL),
+    (streaming.abandoned_carts, streaming.ABANDONED_CARTS_SQL),
     (carts.foods_carted_together, carts.FOODS_TOGETHER_SQL),
     (screens.screen_flow, screens.SCREEN_FLOW_SQL),
     (retention.retention_survival_curve, retention.SURVIVAL_CURVE_SQL),

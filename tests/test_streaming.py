@@ -26,6 +26,7 @@ JOBS = [
     (jobs.daily_active_users_stream, retention.DAILY_ACTIVE_USERS_SQL),
     (jobs.hourly_event_counts_stream, jobs.HOURLY_EVENT_COUNTS_SQL),
     (jobs.sessionize_stream, sessions.SESSION_SUMMARY_SQL),
+    (jobs.abandoned_carts, jobs.ABANDONED_CARTS_SQL),
 ]
 
 
