@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.operators.baskets import foods_together
+from growthlens.operators.recommend import next_foods
 from growthlens.sources import read_table
 
 FOODS_TOGETHER_SQL = """
@@ -26,3 +27,8 @@ FROM p JOIN h USING (food_id) QUALIFY rk <= 10
 def foods_carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every food, the ten foods most often put in the cart in the same session."""
     return foods_together(read_table(spark, data_dir, "app_logs"))
+
+
+def food_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten foods each device is likeliest to put in the cart next, learned from what all devices carted."""
+    return next_foods(read_table(spark, data_dir, "app_logs"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens.operators.automation import device_automation
 from growthlens.operators.identity import stitch_identities
 from growthlens.sources import read_table
 
@@ -30,3 +31,8 @@ FROM comp JOIN per USING (label) LEFT JOIN pid USING (label) WHERE comp.n LIKE '
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per device with its person (smallest linked account) and the person's size."""
     return stitch_identities(read_table(spark, data_dir, "app_logs"))
+
+
+def automated_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device with its habits and whether a script or test drives it, so that funnel and retention reports can leave it out."""
+    return device_automation(read_table(spark, data_dir, "app_logs"))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from growthlens.operators import abandoned, attribution, baskets, paths, screens, search
+from growthlens.operators.automation import device_automation
 from growthlens.operators.forecast import seasonal_forecast
+from growthlens.operators.recommend import next_foods
 from growthlens.operators.retention import survival_curve
 from growthlens.plans import retention, stores
 from growthlens.plans import screens as screen_plans
@@ -264,3 +266,35 @@ def test_searches_and_carts_do_not_depend_on_the_buckets(spark, odd_dir):
     for report in (search.search_outcomes, lambda t, width: abandoned.abandoned_carts(abandoned.cart_steps(t), bucket_micros=width)):
         whole = sorted(map(str, report(table, 10**18).collect()))
         assert whole and sorted(map(str, report(table, 1_000_000).collect())) == whole
+
+
+def test_automated_devices_show_in_their_hours(spark, logs):
+    rows = [event("screen_view", at(d, h), "script") for d in range(70) for h in range(0, 24, 2)]
+    rows += [event("screen_view", at(d, h), "fan") for d in range(70) for h in (8, 12, 19)]  # every day, but by day
+    rows += [event("screen_view", at(d, h), "worker") for d in range(0, 70, 2) for h in (1, 2, 3, 4)]  # at night, with days off
+    rows += [event("screen_view", at(0, h), "party") for h in range(24)] + [event("screen_view", None, "clockless")]
+    found = {r["user_pseudo_id"]: r for r in device_automation(logs(rows * 2)).collect()}
+    assert {d: (r["signals"], r["automated"]) for d, r in found.items()} == {
+        "script": (["all_day", "every_day", "at_night"], True),
+        "fan": (["every_day"], False),
+        "worker": (["at_night"], False),
+        "party": ([], False),
+    }
+    assert (found["script"]["hours_per_day"], found["script"]["longest_run"], found["fan"]["active_days"]) == (12.0, 70, 70)
+
+
+def test_recommended_foods_follow_the_taste_of_similar_devices(spark, logs):
+    draw = random.Random(2)
+    rows, left_out = [], {}
+    for n in range(60):
+        device, menu = f"d{n:02}", range(100, 120) if n % 2 else range(200, 220)
+        *carted, left_out[device] = draw.sample(menu, 12)
+        rows += [event("click_cart", at(k), device, food_id=food) for k, food in enumerate(carted)]
+    rows += [event("screen_view", at(0), "new")]
+    found = defaultdict(list)
+    for r in next_foods(logs(rows + rows[:99]), top=20).orderBy("user_pseudo_id", "rk").collect():
+        found[r["user_pseudo_id"]].append(r["food_id"])
+    assert len(found) == 61 and all(len(set(foods)) == 20 for foods in found.values())
+    assert all(left_out[d] in found[d] for d in left_out)  # the other menu is of the same size, and never suggested
+    counts = Counter(food for row in rows for key, (_, food) in row[6] if key == "food_id")
+    assert found["new"] == sorted(counts, key=lambda food: (-counts[food], food))[:20]
