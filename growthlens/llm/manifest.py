@@ -105,8 +105,12 @@ def _beside(children: Column, digit: Column) -> Column:
 
 
 def _opened(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """``requests`` with the ``children`` that their digests were made of. Equal digests share one record."""
-    return requests.join(records.select("digest", "children").dropDuplicates(["digest"]), "digest")
+    """``requests`` with the ``children`` that their digests were made of. Equal digests share one record.
+
+    Both sides grow with the dataset, and estimates of their size miss how long
+    the digests are. So these joins always sort and never send a side to all tasks.
+    """
+    return requests.join(records.select("digest", "children").dropDuplicates(["digest"]).hint("merge"), "digest")
 
 
 def _descend(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -136,13 +140,13 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
         own = sources.where(F.col("height") == height).drop("height")
         now = own if now is None else own.unionByName(_descend(now, manifest.records[height]))
         digits = wanted.select("tree", F.shiftright("rank", _DIGIT * (height - 1)).alias("rank")).distinct()
-        now = now.join(digits, ["tree", "rank"], "left_semi")
+        now = now.join(digits.hint("merge"), ["tree", "rank"], "left_semi")
     runs = sources.where("height = 0").select("tree", F.col("rank").alias("run"), "subroot", "way", F.lit(None).cast("array<string>").alias("children"))
     if now is not None:
         runs = runs.unionByName(_opened(now, manifest.records[0]).select("tree", F.col("rank").alias("run"), "subroot", "way", "children"))
     digit = F.pmod("rank", F.lit(FAN)).cast("int")
     last = F.when(F.col("children").isNull(), way).otherwise(F.array(_beside(F.col("children"), digit)))
-    found = requests.withColumn("run", F.shiftright("rank", _DIGIT)).join(runs, ["tree", "run"])
+    found = requests.withColumn("run", F.shiftright("rank", _DIGIT)).join(runs.hint("merge"), ["tree", "run"])
     inside = F.when(F.col("children").isNull(), F.col("rank") == 0).otherwise(digit < F.size("children"))
     return found.where(inside).withColumn("proof", F.reverse(F.concat("way", last))).drop("run", "way", "children")
 

@@ -73,6 +73,12 @@ def test_single_requests_get_their_own_proof(spark, rows):
     assert sorted((r["tree"], r["rank"]) for r in prove(manifest, some.unionByName(beyond)).collect()) == [("+", 0), ("+é", 0), ("+é", 17), ("+é", 599)]
 
 
+def test_no_part_of_the_manifest_is_sent_to_all_tasks(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = verify(build_manifest(docs, FIELDS), docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_small_and_repeated_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert build_manifest(empty, FIELDS).root is None
