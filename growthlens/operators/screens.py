@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from growthlens.functions import param_string
 from growthlens.functions.time import MICROS_PER_HOUR
-from growthlens.sources.tables import storage_root
+from growthlens.sources.tables import saved
 
 
-def screen_views(app_logs: DataFrame) -> DataFrame:
-    """Distinct ``(user_pseudo_id, session_id, t, screen)`` of all timed views of a screen within a session."""
+def _timed_views(app_logs: DataFrame) -> DataFrame:
     views = app_logs.where((F.col("event_name") == "screen_view") & F.col("event_timestamp").isNotNull()).select(
         "user_pseudo_id",
         param_string("event_params", "session_id").alias("session_id"),
         F.col("event_timestamp").alias("t"),
         param_string("event_params", "firebase_screen").alias("screen"),
     )
-    return views.where(F.col("session_id").isNotNull() & F.col("screen").isNotNull()).distinct()
+    return views.where(F.col("session_id").isNotNull() & F.col("screen").isNotNull())
+
+
+def screen_views(app_logs: DataFrame) -> DataFrame:
+    """Distinct ``(user_pseudo_id, session_id, t, screen)`` of all timed views of a screen within a session."""
+    return _timed_views(app_logs).distinct()
 
 
 def screen_moves(app_logs: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
@@ -45,8 +49,8 @@ def screen_moves(app_logs: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> D
 
 def session_steps(app_logs: DataFrame) -> DataFrame:
     """``(steps, sessions)``: each sequence of screens, repeats in a row merged, and how many sessions followed it."""
-    views = F.array_sort(F.collect_list(F.struct("t", "screen")))["screen"]
-    sessions = screen_views(app_logs).groupBy("user_pseudo_id", "session_id").agg(views.alias("views"))
+    views = F.array_sort(F.collect_set(F.struct("t", "screen")))["screen"]
+    sessions = _timed_views(app_logs).groupBy("user_pseudo_id", "session_id").agg(views.alias("views"))
     steps = F.filter("views", lambda screen, k: (k == 0) | (screen != F.get("views", k - 1)))
     return sessions.groupBy(steps.alias("steps")).agg(F.count(F.lit(1)).alias("sessions"))
 
@@ -63,23 +67,23 @@ def frequent_paths(steps: DataFrame, share: float = 0.01) -> DataFrame:
     steps between. Paths grow by one screen at a time, and only frequent ones
     grow on, as no longer path can be more frequent. Of a session only what
     follows the earliest match of a path matters, so sessions with the same
-    rest are counted together from then on.
+    rest are counted together from then on. Paths are counted before any rest
+    is cut, so only the rests of frequent paths are shuffled and stored.
     """
-    storage_root(steps.sparkSession)
+    steps = saved(steps, "session-steps")
     total = steps.agg(F.sum("sessions")).first()[0] or 0
     none = F.array().cast("array<string>")
     open_ = steps.select(none.alias("path"), F.col("steps").alias("rest"), "sessions")
     found: DataFrame | None = None
     while True:
         grown = open_.select("path", "rest", "sessions", F.explode(F.array_distinct("rest")).alias("screen"))
-        rests = (
-            grown.groupBy(F.concat("path", F.array("screen")).alias("path"), _after(F.col("rest"), F.col("screen")).alias("rest"))
-            .agg(F.sum("sessions").alias("sessions"))
-            .checkpoint()
-        )
-        counts = rests.groupBy("path").agg(F.sum("sessions").alias("sessions"))
-        frequent = counts.withColumn("share", F.col("sessions") / F.lit(total)).where(F.col("share") >= share).checkpoint()
-        found = frequent if found is None else found.unionByName(frequent)
+        counts = grown.groupBy("path", "screen").agg(F.sum("sessions").alias("sessions"))
+        frequent = saved(counts.withColumn("share", F.col("sessions") / F.lit(total)).where(F.col("share") >= share), "frequent-paths")
+        paths = frequent.select(F.concat("path", F.array("screen")).alias("path"), "sessions", "share")
+        found = paths if found is None else found.unionByName(paths)
         if frequent.isEmpty():
             return found.where(F.size("path") > 1)
-        open_ = rests.where(F.size("rest") > 0).join(frequent.select("path"), "path", "left_semi")
+        rests = grown.join(frequent.select("path", "screen"), ["path", "screen"], "left_semi").select(
+            F.concat("path", F.array("screen")).alias("path"), _after(F.col("rest"), F.col("screen")).alias("rest"), "sessions"
+        )
+        open_ = saved(rests.where(F.size("rest") > 0).groupBy("path", "rest").agg(F.sum("sessions").alias("sessions")), "path-rests")

@@ -129,6 +129,11 @@ def test_screen_moves_do_not_depend_on_the_buckets(spark, mid_dir):
     assert sum(r["moves"] for r in rows if r["to_screen"] is None) == sessions
 
 
+def test_views_are_shuffled_once_to_their_session(spark, logs):
+    plan = screens.session_steps(logs([]).repartition(3))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2  # the views of each session, then equal sequences
+
+
 def test_frequent_paths_match_a_search_of_every_subsequence(spark, logs):
     draw = random.Random(2)
     sessions = [[draw.choice("abcd") for _ in range(draw.randrange(1, 8))] for _ in range(60)]
