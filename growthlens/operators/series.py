@@ -16,8 +16,13 @@ from growthlens.functions import week_start
 
 
 def dedup_reports(df: DataFrame, keys: Sequence[str] = ("store_id", "order_date")) -> DataFrame:
-    """One row per key; copies are equal in every column, so any one is kept."""
-    return df.dropDuplicates(list(keys))
+    """One row per key; copies are equal in every column, so any one is kept.
+
+    Rows are dealt out by key first. A file of reports packs so tightly that one
+    task may read millions, and almost all keys differ, so looking for copies
+    before that would only fill the task's memory.
+    """
+    return df.repartition(*keys).dropDuplicates(list(keys))
 
 
 def forward_fill(
@@ -62,19 +67,21 @@ def fill_missing_dates(
 ) -> DataFrame:
     """Every calendar date from each store's first to last date, forward filled.
 
-    The calendar of each store is generated from its own date range (one row
-    per store expanded with ``sequence``), then joined with the reports.
+    Each report stands for the days up to the store's next one, so the days
+    between are written out from it and never sorted or joined.
     """
-    reports = dedup_reports(df, [by, order]).select(by, order, value)
-    ranges = reports.groupBy(by).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    calendar = ranges.select(by, F.explode(F.sequence("_lo", "_hi")).alias(order))
-    full = calendar.join(reports, [by, order], "left")
-    w = Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return full.select(
+    reports = dedup_reports(df.where(F.col(order).isNotNull()), [by, order])
+    series = Window.partitionBy(by).orderBy(order)
+    spans = reports.select(
         by,
-        order,
-        F.col(value).isNotNull().alias("reported"),
-        F.last(value, ignorenulls=True).over(w).alias("value"),
+        F.col(order).alias("_from"),
+        F.coalesce(F.date_sub(F.lead(order).over(series), 1), order).alias("_to"),
+        F.col(value).isNotNull().alias("_known"),
+        F.last(value, ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_value"),
+    )
+    days = spans.select("*", F.explode(F.sequence("_from", "_to")).alias("_day"))
+    return days.select(
+        by, F.col("_day").alias(order), (F.col("_known") & (F.col("_day") == F.col("_from"))).alias("reported"), F.col("_value").alias("value")
     )
 
 

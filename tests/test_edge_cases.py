@@ -103,6 +103,13 @@ def test_fills_and_moving_averages(spark):
     assert rows(again, "order_date", "value") == rows(full, "order_date", "value")
 
 
+def test_reports_are_dealt_out_before_copies_are_sought(spark):
+    df = spark.createDataFrame([(1, dt.date(2024, 1, 1), 5)], "store_id bigint, order_date date, number_of_orders bigint")
+    plan = S.fill_missing_dates(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")  # the plan lists its first steps last
+
+
 def test_fill_missing_dates_adds_days(spark):
     df = spark.createDataFrame(
         [(7, D(2024, 1, 1), 3), (7, D(2024, 1, 1), 3), (7, D(2024, 1, 4), None), (7, D(2024, 1, 5), 5)],
