@@ -11,14 +11,18 @@ banners and not with the events.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions import param_int
 from growthlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
-from growthlens.sources.tables import storage_root
+from growthlens.sources.tables import saved
 
 PAYMENT = "click_payment"
+BLOCK = 512
+_BLOCKS = "row bigint, col bigint, height bigint, most double, cells binary"
 
 
 def banner_moves(app_logs: DataFrame, gap_hours: int = 168, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
@@ -59,32 +63,79 @@ def banner_moves(app_logs: DataFrame, gap_hours: int = 168, bucket_micros: int =
     return found.groupBy("origin", "target", "paid").agg(F.count(F.lit(1)).alias("moves"))
 
 
-def _product(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Product of two matrices ``(i, j, v)``."""
-    right = b.select(F.col("i").alias("k"), F.col("j").alias("to"), F.col("v").alias("w"))
-    return a.join(right, F.col("j") == F.col("k")).groupBy("i", F.col("to").alias("j")).agg(F.sum(F.col("v") * F.col("w")).alias("v"))
+def _filled(shares: pd.DataFrame) -> pd.DataFrame:
+    """One block of a matrix from its shares of moves."""
+    first = shares.iloc[0]
+    block = np.zeros((int(first["height"]), int(first["width"])))
+    np.add.at(block, (shares["at_i"].to_numpy(), shares["at_j"].to_numpy()), shares["v"].to_numpy())
+    return _block(first, block)
+
+
+def _block(place: pd.Series, block: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"row": [place["row"]], "col": [place["col"]], "height": [len(block)], "most": [block.sum(axis=1).max()], "cells": [block.tobytes()]})
+
+
+def _summed(terms: pd.DataFrame) -> pd.DataFrame:
+    """The sum of all products, and of blocks without a right side, that meet in one block."""
+    total = 0.0
+    for height, cells, right in zip(terms["height"], terms["cells"], terms["right"], strict=True):
+        left = np.frombuffer(cells).reshape(height, -1)
+        total = total + (left if right is None else left @ np.frombuffer(right).reshape(left.shape[1], -1))
+    return _block(terms.iloc[0], total)
+
+
+def _cells(blocks: pd.DataFrame) -> pd.DataFrame:
+    """The cells of one block that are not 0."""
+    first = blocks.iloc[0]
+    block = np.frombuffer(first["cells"]).reshape(first["height"], -1)
+    i, j = np.nonzero(block)
+    return pd.DataFrame({"row": first["row"], "col": first["col"], "at_i": i, "at_j": j, "v": block[i, j]})
+
+
+def _product(a: DataFrame, b: DataFrame, plus: DataFrame | None = None) -> DataFrame:
+    """Product of two matrices of blocks, with a third one added."""
+    right = b.select(F.col("row").alias("inner"), F.col("col").alias("to"), F.col("cells").alias("right"))
+    terms = a.join(right, F.col("col") == F.col("inner")).select("row", F.col("to").alias("col"), "height", "cells", "right")
+    if plus is not None:
+        terms = terms.unionByName(plus.select("row", "col", "height", "cells", F.lit(None).cast("binary").alias("right")))
+    return terms.groupBy("row", "col").applyInPandas(_summed, _BLOCKS)
 
 
 def _sum(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b).groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
-def expected_visits(steps: DataFrame, precision: float = 1e-13) -> DataFrame:
+def expected_visits(steps: DataFrame, precision: float = 1e-13, block: int = BLOCK) -> DataFrame:
     """``(i, j, v)``: how often a walk from ``i`` is expected at ``j``, for shares of moves ``(i, j, v)`` between states.
 
     The visits within ``2n`` moves are those within ``n`` moves, plus as many
     again from wherever the walk is by then, so their number doubles in each
     round. Rounds end when less than ``precision`` of every walk is still on its way.
+    States are dealt into groups of about ``block``, and the moves from one
+    group to another are multiplied as one dense block.
     """
-    storage_root(steps.sparkSession)
-    states = steps.select("i").distinct().select("i", F.col("i").alias("j"), F.lit(1.0).alias("v"))
-    visits, onward = states, steps.checkpoint()
+    steps = saved(steps, "banner-steps")
+    states = steps.select(F.explode(F.array("i", "j")).alias("state")).distinct()
+    groups = states.count() // block + 1
+    grouped = states.withColumn("group", F.pmod(F.xxhash64("state"), F.lit(groups)))
+    group = Window.partitionBy("group")
+    places = saved(grouped.select("*", (F.row_number().over(group.orderBy("state")) - 1).alias("at"), F.count(F.lit(1)).over(group).alias("size")), "banner-places")
+    rows = places.select(F.col("state").alias("i"), F.col("group").alias("row"), F.col("at").alias("at_i"), F.col("size").alias("height"))
+    cols = places.select(F.col("state").alias("j"), F.col("group").alias("col"), F.col("at").alias("at_j"), F.col("size").alias("width"))
+
+    def blocks(cells: DataFrame) -> DataFrame:
+        return cells.join(rows, "i").join(cols, "j").drop("i", "j").groupBy("row", "col").applyInPandas(_filled, _BLOCKS)
+
+    visits = saved(blocks(places.select(F.col("state").alias("i"), F.col("state").alias("j"), F.lit(1.0).alias("v"))), "banner-visits")
+    onward = saved(blocks(steps), "banner-moves")
     while True:
-        visits = _sum(visits, _product(onward, visits)).checkpoint()
-        onward = _product(onward, onward).checkpoint()
-        left = onward.groupBy("i").agg(F.sum("v").alias("left")).agg(F.max("left")).first()[0]
+        visits = saved(_product(onward, visits, plus=visits), "banner-visits")
+        onward = saved(_product(onward, onward), "banner-moves")
+        left = onward.groupBy("row").agg(F.sum("most").alias("left")).agg(F.max("left")).first()[0]
         if left is None or left < precision:
-            return visits
+            break
+    found = visits.groupBy("row", "col").applyInPandas(_cells, "row bigint, col bigint, at_i bigint, at_j bigint, v double")
+    return saved(found.join(rows, ["row", "at_i"]).join(cols, ["col", "at_j"]).select("i", "j", "v"), "banner-pairs")
 
 
 def removal_credit(moves: DataFrame) -> DataFrame:
@@ -93,7 +144,7 @@ def removal_credit(moves: DataFrame) -> DataFrame:
     Every payment is shared among the banners by their removal effects. Without
     any payment both columns are 0.
     """
-    moves = moves.checkpoint()
+    moves = saved(moves, "banner-counts")
     share: Column = F.col("moves") / F.sum("moves").over(Window.partitionBy("origin"))
     shares = moves.withColumn("share", share)
     between = shares.where("origin is not null and target is not null")

@@ -11,6 +11,7 @@ import random
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -261,6 +262,17 @@ def test_path_credit_matches_dropping_each_banner(spark, logs):
         assert all(got[b] == pytest.approx(want[b], abs=1e-9) for b in want)
 
 
+def test_expected_visits_of_a_large_catalogue(spark):
+    draw, n = np.random.default_rng(3), 300
+    moves = draw.random((n, n)) * (draw.random((n, n)) < 0.1)
+    moves *= 0.8 / moves.sum(axis=1, keepdims=True)
+    cells = [(int(i) * 7, int(j) * 7, float(moves[i, j])) for i, j in zip(*np.nonzero(moves), strict=True)]
+    found = paths.expected_visits(spark.createDataFrame(cells, "i bigint, j bigint, v double"), block=100).toPandas()
+    got = np.zeros((n, n))
+    got[found["i"] // 7, found["j"] // 7] = found["v"]
+    assert len(found) == n * n and np.allclose(got, np.linalg.inv(np.eye(n) - moves), atol=1e-12)
+
+
 def test_path_credit_without_payments(spark, logs):
     table = logs([event("click_banner", at(0), "a", banner_id=3), event("click_banner", at(8), "a", banner_id=4), event("click_payment", at(0, 1), "b")])
     assert sorted(map(tuple, paths.removal_credit(paths.banner_moves(table)).collect())) == [(3, 1, 0.0, 0.0), (4, 1, 0.0, 0.0)]
