@@ -28,6 +28,21 @@ def row_hash(cols: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
+def distinct_by_day(df: DataFrame, cols: Sequence[str], day: str, rows_per_part: int = 1 << 19) -> DataFrame:
+    """Distinct rows, dealt out so that they can be written by ``day`` without another shuffle.
+
+    A day's rows share a task; a day of more than ``rows_per_part`` rows is
+    spread over several by a hash of the whole row, which keeps copies together.
+    Large tables get more tasks than the session's default, so that no task holds many more rows than that.
+    """
+    tasks = df.count() // rows_per_part
+    more = [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    parts = df.groupBy(day).agg(F.ceil(F.count(F.lit(1)) / rows_per_part).alias("_parts"))
+    placed = df.select(*cols).join(F.broadcast(parts), day)  # one row for each day
+    dealt = placed.select(*cols, F.pmod(row_hash(cols), F.col("_parts")).alias("_part")).repartition(*more, day, "_part")
+    return dealt.distinct().drop("_part")
+
+
 def new_rows(batch: DataFrame, existing: DataFrame, cols: Sequence[str], partition: str) -> DataFrame:
     """Rows of ``batch`` (deduplicated) that are not already in ``existing``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.functions import local_date, month_key
-from growthlens.operators.cleaning import split_invalid
+from growthlens.operators.cleaning import distinct_by_day, split_invalid
 from growthlens.operators.orders import distinct_orders
 from growthlens.operators.profile import customer_profiles
 from growthlens.operators.retention import active_days
@@ -88,16 +88,16 @@ FROM a LEFT JOIN f USING (user_id) FULL JOIN o USING (user_id)
 
 
 def clean_app_logs(app_logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(distinct valid events, quarantined rows with a reason)."""
+    """(distinct valid events, dealt out by event date, quarantined rows with a reason)."""
     valid, bad = split_invalid(app_logs, ["event_timestamp", "event_date"])
-    return valid.distinct(), bad
+    return distinct_by_day(valid, APP_LOG_COLUMNS, "event_date"), bad
 
 
 def write_clean_app_logs(app_logs: DataFrame, out_dir: str) -> None:
     """Write the clean event table (partitioned by event date) and its quarantine."""
     clean, bad = clean_app_logs(app_logs)
     write_table(bad, f"{out_dir}/quarantine")
-    write_table(clean, f"{out_dir}/clean", partition_by=["event_date"])
+    write_table(clean, f"{out_dir}/clean", partition_by=["event_date"], dealt=True)
 
 
 def read_clean_app_logs(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from growthlens.operators.cleaning import distinct_by_day
 from growthlens.plans import funnel, ingest
 from growthlens.sources import SCHEMAS, read_table
 from growthlens.streaming import jobs
@@ -70,3 +71,11 @@ def test_rerun_load_gives_same_table(spark, odd_dir):
     first = _rows(ingest.ingest_store_daily_orders(spark, odd_dir))
     second = _rows(ingest.ingest_store_daily_orders(spark, odd_dir))
     assert first == second
+
+
+def test_events_are_shuffled_once_on_their_way_to_the_table(spark, odd_dir):
+    rows = read_table(spark, odd_dir, "app_logs").where("event_date is not null")
+    found = distinct_by_day(rows, rows.columns, "event_date", rows_per_part=50)
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in line]
+    assert len(shuffles) == 2  # the count of each day, and the events
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
