@@ -28,7 +28,7 @@ from growthlens.functions import has_params, local_date, local_datetime, param_s
 from growthlens.operators import abandoned as AC
 from growthlens.operators import funnel as FN
 from growthlens.operators import sessions as SS
-from growthlens.operators.cleaning import new_rows, split_invalid
+from growthlens.operators.cleaning import distinct_by_day, new_rows, split_invalid
 from growthlens.plans.funnel import END, START
 from growthlens.plans.ingest import APP_LOG_COLUMNS
 from growthlens.sources import SCHEMAS, job_output_dir, read_stream, write_table
@@ -65,10 +65,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     clean = f"{out_dir}/clean"
     if _exists(spark, clean):
         existing = spark.read.schema(SCHEMAS["app_logs"]).parquet(clean)
-        fresh = new_rows(valid, existing, APP_LOG_COLUMNS, "event_date")
+        fresh = new_rows(valid, existing, APP_LOG_COLUMNS, "event_date").hint("rebalance", "event_date")
     else:
-        fresh = valid.select(*APP_LOG_COLUMNS).distinct()
-    fresh = fresh.hint("rebalance", "event_date")
+        fresh = distinct_by_day(valid, APP_LOG_COLUMNS, "event_date")
     fresh.write.mode("append").partitionBy("event_date").parquet(clean)
 
 
