@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -233,3 +235,15 @@ def test_a_text_and_its_repetition_share_bands_and_agree():
     one, three = map(set, keys.to_pylist())
     assert len(one & three) > 8
     assert duplicates._agreement(pa.RecordBatch.from_arrays([short[:1], short[1:]], ["a", "b"]))[0][0].as_py() > 0.9
+
+
+def test_matching_holds_little_more_than_a_shard():
+    text = " ".join(f"w{k * 7919 % 50021}" for k in range(2000))  # words made up for the test
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 800})
+    compute = leaks._matcher(SimpleNamespace(value=leaks.item_block([("a", text[:200])], 10)), "text", False)
+    tracemalloc.start()
+    found = compute(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found[0]) == 800 and batch.nbytes > 8 << 20
+    assert peak < 100 << 20
