@@ -26,6 +26,22 @@ def test_packing_round_trip():
             assert (packing.unpack(data, np.cumsum(sizes) - sizes)[:n] == ids).all()
 
 
+def _tokenizer_source() -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_words_are_encoded_once_whatever_follows_them():
+    from tokenizers import Tokenizer
+
+    # made-up text with accents, contractions, line breaks and the end marker
+    text = "one zebra, zebra. zebra\n\nzebra don't caf\u00e9s! caf\u00e9s<|endoftext|> cafe\u0301 x\u00d7y a1 \u4e2d. b_c "
+    tokenizer = Tokenizer.from_str(_tokenizer_source())
+    pieces = tokens._Pieces(tokenizer)
+    assert np.frombuffer(tokens.encode([text], pieces)[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert [p for p in pieces if p.startswith("zebra")] == ["zebra"]
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark):
     from tokenizers import Tokenizer
 
