@@ -42,6 +42,16 @@ def test_words_are_encoded_once_whatever_follows_them():
     assert [p for p in pieces if p.startswith("zebra")] == ["zebra"]
 
 
+def test_remembered_words_stay_bounded_within_one_text(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED", 50)
+    pieces = tokens._pieces(_tokenizer_source())
+    pieces.clear()
+    text = " ".join(f"word{k}" for k in range(1000))  # made up
+    ids = np.frombuffer(tokens.encode([text], pieces)[0], "<u4").tolist()
+    assert len(pieces) <= 50
+    assert ids == pieces.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark):
     from tokenizers import Tokenizer
 
