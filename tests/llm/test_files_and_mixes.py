@@ -6,6 +6,7 @@ import hashlib
 import io
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from growthlens.llm import mixing, neighbours, packing, tokens, warc
-from growthlens.llm.frames import one_task_each
+from growthlens.llm.frames import one_task_each, release_memory
 
 
 def test_packing_round_trip():
@@ -52,6 +53,13 @@ def test_remembered_words_stay_bounded_within_one_text(monkeypatch):
     assert ids == pieces.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_later_stages_do_not_keep_the_remembered_words():
+    pieces = weakref.ref(tokens._pieces(_tokenizer_source()))
+    assert pieces() is tokens._pieces(_tokenizer_source())
+    release_memory()
+    assert pieces() is None
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark):
     from tokenizers import Tokenizer
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 
 from growthlens.llm import duplicates, language, leaks, pages, substrings, toxicity
+from growthlens.llm.words import words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 DOCS = "doc_id bigint, text string, lang string, source string, n_words string"
@@ -39,6 +40,19 @@ def odd_docs(spark):
     return [(k, t, "en", f"s{k % 3}", "extra") for k, t in enumerate(texts)]
 
 
+def test_words_of_long_texts_take_little_memory():
+    texts = [b"word 12, " * 100_000, b"w" * 400_000 + b" word", b"", b"word"]  # made up
+    offsets = np.cumsum([0, *map(len, texts)])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    tracemalloc.start()
+    hashes, first = words(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert first.tolist() == [0, 200_000, 200_002, 200_002, 200_003]
+    assert len(set(hashes.tolist())) == 3 and hashes[0] == hashes[199_998] == hashes[200_001] == hashes[200_002]
+    assert peak < 32 * len(data)
+
+
 def test_benchmark_overlaps_match_brute_force(spark, odd_docs):
     draw = random.Random(6)
     items = [("b", " ".join(odd_docs[5][1].split()[:30])), ("a", "one"), ("c", prose(draw, 20)), ("d", None), ("e", "..."), (None, odd_docs[7][1]), ("a", "one")]
